@@ -3,16 +3,20 @@
 from pyspark.sql import Column, DataFrame
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash rows over all cores of the cluster (`spark.default.parallelism`).
+def cores(rows: DataFrame) -> int:
+    """The number of cores of the cluster, or `spark.default.parallelism` where that is set."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame, *keys: str | Column, per_core: int = 1) -> DataFrame:
+    """Hash rows over all cores; more partitions `per_core` even out work of unequal cost.
 
     Adaptive execution sizes partitions by bytes. It would put thousands of tasks, each a few
     kilobytes that stand for a model run, into one partition; a stated number stays as it is.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(per_core * cores(rows), *keys)
 
 
 def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort rows over all cores. Ranges hold equally many rows, so they split a hot first key."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartitionByRange(cores, *keys).sortWithinPartitions(*keys)
+    return rows.repartitionByRange(cores(rows), *keys).sortWithinPartitions(*keys)

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -38,7 +39,7 @@ def reading(path: str) -> Iterator[None]:
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet file, folder or pattern with a declared schema."""
     with reading(path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -80,6 +81,17 @@ def read_parameters(spark: SparkSession, path: str, strict: bool = False) -> Dat
     return rows.withColumn("value", F.lit(None).cast(schemas.DOUBLES))
 
 
+FIT_TABLES = ("fit_draws", "fit_dates", "sampler_steps")
+
+
+class Fits(NamedTuple):
+    """What a sampler delivers: the rows of the `FIT_TABLES`."""
+
+    draws: DataFrame
+    dates: DataFrame
+    steps: DataFrame
+
+
 def _table(name: str, schema: T.StructType) -> cached_property:
     return cached_property(lambda tables: read_parquet(tables.spark, tables.path(name), schema))
 
@@ -111,6 +123,11 @@ class Tables:
         """The version history of the distributions; see `read_parameters`."""
         return read_parameters(self.spark, self.path("parameter_pmfs"))
 
+    @property
+    def fits(self) -> Fits:
+        """The three tables of a sampler together."""
+        return Fits(self.fit_draws, self.fit_dates, self.sampler_steps)
+
     def files(self, folder: str | None = None) -> DataFrame:
         """The text files under `folder` if one is given, else those of `stored_files`."""
         return self.stored_files if folder is None else read_text_files(self.spark, folder)
