@@ -15,6 +15,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later filters read instead of repeating.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    is a loss when that expression is costly. It does not do so through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def total(values: Column, data_type: str = "double") -> Column:
     """Sum the non-null elements from left to right; 0 for an empty array."""
     zero = F.lit(0).cast(data_type)

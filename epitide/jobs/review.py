@@ -1,4 +1,7 @@
-"""Turn the review's workbooks into exclusion files."""
+"""Turn the review's workbooks into exclusion files.
+
+The workbooks are the .xlsx files under `workbook_dir`, or else the rows of `review_sheets`.
+"""
 
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
@@ -21,28 +24,37 @@ from epitide.sources.tables import Tables
 
 
 def review_exclusions_by_decision(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = False,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Write a point file and a state file for each reviewed report, going by final decisions.
 
     Existing files are replaced only with `overwrite`. Returns what the files hold.
     """
-    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).review_sheets
+    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).sheets(workbook_dir)
     decided = materialize(review.decisions(sheets))
     reviewed, _ = _reports(decided)
     files = [(POINT_FILE, reviewed), (STATE_FILE, reviewed)]
-    return _export(out, sheets, review.exclusions_by_decision(decided), files, overwrite).drop("path")
+    exclusions = review.exclusions_by_decision(decided)
+    return _export(out, sheets, exclusions, files, overwrite).drop("path")
 
 
 def review_exclusions_by_dates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overwrite: bool = True,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Write point, legacy and state files for each reviewed report, going by the dates listed.
 
     A report without points gets no point file, since that file is what sets off a rerun. Returns
     what the files hold.
     """
-    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).review_sheets
+    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).sheets(workbook_dir)
     return export_by_dates(out, sheets, [LEGACY_FILE, STATE_FILE], overwrite).drop("path")
 
 

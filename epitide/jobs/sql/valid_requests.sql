@@ -11,3 +11,4 @@ WHERE r.job_id <> ''
     AND try_cast(r.report_date AS DATE)::VARCHAR = r.report_date
     AND try_cast(r.production_date AS DATE)::VARCHAR IS NOT DISTINCT FROM r.production_date
     AND coalesce(r.facility_active_proportion, 0.94) BETWEEN 0 AND 1
+    AND isnan(r.facility_active_proportion) IS NOT TRUE

@@ -14,24 +14,19 @@ _SAME_PMF = 1e-9
 def attach_parameters(
     tasks: DataFrame, pmfs: DataFrame, as_of: Column | None = None, name: str = "lookups"
 ) -> DataFrame:
-    """Add an array with one (parameter, status, start_date, reference_date, pmf) per distribution.
+    """Add a struct that holds (status, start_date, reference_date, pmf) for each distribution.
 
-    The entries are in the order of `PARAMETERS`. `as_of` defaults to the day in the task's config.
-    A status is the first of: 'not_specified' (the config gives no path), 'wrapped_error' (no
-    readable as-of day), 'not_one_row_returned', 'not_a_pmf', 'invalid_pmf' and 'ok'. Only 'ok'
-    entries have dates and a PMF.
+    `as_of` defaults to the day in the task's config. A status is the first of: 'not_specified'
+    (the config gives no path), 'wrapped_error' (no readable as-of day), 'not_one_row_returned',
+    'not_a_pmf', 'invalid_pmf' and 'ok'. Only with 'ok' are there dates and a PMF.
     """
     if as_of is None:
         as_of = iso_date(F.substring("parameters.as_of_date", 1, 10))
     dated = tasks.withColumn("as_of", as_of)
     in_force = _versions_in_force(dated.select(_LOOKUP_KEY).distinct(), pmfs)
-    configured = ", ".join(
-        f"struct('{parameter}' AS parameter, parameters.{setting}.path AS path)"
-        for parameter, setting in PARAMETERS.items()
-    )
     return (
         dated.join(in_force, _LOOKUP_KEY, "left")
-        .withColumn(name, F.transform(F.expr(f"array({configured})"), _lookup_result))
+        .withColumn(name, F.struct(*map(_lookup_result, PARAMETERS)))
         .drop("as_of", "in_force")
     )
 
@@ -69,30 +64,54 @@ def _versions_in_force(lookups: DataFrame, pmfs: DataFrame) -> DataFrame:
     )
 
 
-def _lookup_result(setting: Column) -> Column:
-    found = F.col("in_force")[setting["parameter"]]
-    specified = setting["path"].isNotNull()
-    status = (
-        F.when(~specified, "not_specified")
-        .when(F.col("as_of").isNull(), "wrapped_error")
-        .otherwise(F.coalesce(found["status"], F.lit("not_one_row_returned")))
-    )
-    usable = F.when(specified & (found["status"] == "ok"), found)
-    return F.struct(
-        setting["parameter"].alias("parameter"),
-        status.alias("status"),
-        *(usable[field].alias(field) for field in ("start_date", "reference_date", "pmf")),
+def _lookup_result(parameter: str) -> Column:
+    path, found = f"parameters.{PARAMETERS[parameter]}.path", f"in_force['{parameter}']"
+    usable = f"if({path} IS NOT NULL AND {found}.status = 'ok', {found}, NULL)"
+    return F.expr(
+        f"""struct(
+            CASE
+                WHEN {path} IS NULL THEN 'not_specified'
+                WHEN as_of IS NULL THEN 'wrapped_error'
+                ELSE coalesce({found}.status, 'not_one_row_returned')
+            END AS status,
+            {usable}.start_date AS start_date,
+            {usable}.reference_date AS reference_date,
+            {usable}.pmf AS pmf
+        ) AS {parameter}"""
     )
 
 
 def looked_up_pmf(parameter: str) -> Column:
     """A task's PMF for one parameter, null unless its lookup was 'ok'."""
-    return F.col("lookups")[list(PARAMETERS).index(parameter)]["pmf"]
+    return F.col(f"lookups.{parameter}.pmf")
+
+
+def first_failed_lookup() -> Column:
+    """struct(parameter, status) of a task's first lookup that failed, null if none did."""
+    failures = (
+        f"""WHEN lookups.{parameter}.status NOT IN ('ok', 'not_specified')
+            THEN struct('{parameter}' AS parameter, lookups.{parameter}.status AS status)"""
+        for parameter in PARAMETERS
+    )
+    return F.expr(f"CASE {' '.join(failures)} END")
+
+
+def _by_parameter(tasks: DataFrame, *lookups: str) -> DataFrame:
+    """One row per task and `parameter`, with that parameter's part of each of `lookups`."""
+    rows = (
+        F.struct(
+            F.lit(parameter).alias("parameter"),
+            *(F.col(name)[parameter].alias(name) for name in lookups),
+        )
+        for parameter in PARAMETERS
+    )
+    return tasks.select("task_id", F.inline(F.array(*rows)))
 
 
 def lookup(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
     """The result of `attach_parameters` as three rows per task."""
-    return attach_parameters(tasks, pmfs).select("task_id", F.inline_outer("lookups"))
+    found = _by_parameter(attach_parameters(tasks, pmfs), "lookups")
+    return found.select("task_id", "parameter", "lookups.*")
 
 
 def superseded(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
@@ -100,12 +119,12 @@ def superseded(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
     newest_start = pmfs.agg(F.max("start_date")).first()[0]
     today = F.lit(newest_start).cast("date")
     both = attach_parameters(attach_parameters(tasks, pmfs, name="used"), pmfs, today, "current")
-    pairs = both.select("task_id", F.inline(F.arrays_zip("used", "current")))
     return (
-        pairs.where((F.col("used.status") == "ok") & (F.col("current.status") == "ok"))
+        _by_parameter(both, "used", "current")
+        .where((F.col("used.status") == "ok") & (F.col("current.status") == "ok"))
         .select(
             "task_id",
-            "used.parameter",
+            "parameter",
             F.col("used.start_date").alias("used_start_date"),
             F.col("current.start_date").alias("current_start_date"),
             total_variation(F.col("used.pmf"), F.col("current.pmf")).alias("distance"),

@@ -62,13 +62,15 @@ def attach_series(tasks: DataFrame, series: DataFrame) -> DataFrame:
     """Add `observed`: the task's (reference_date, confirm) points in its window, by date.
 
     A series has at most one point per calendar day, so it fits in the task's row, and everything
-    that follows for the task needs no further shuffle.
+    that follows for the task needs no further shuffle. Series that come in variants name them in
+    further columns, which the tasks must have too.
     """
+    key = series.drop("reference_date", "confirm").columns
     points = F.sort_array(F.collect_list(F.struct("reference_date", "confirm")))
-    packed = series.groupBy(SERIES_KEY).agg(points.alias("observed"))
+    packed = series.groupBy(key).agg(points.alias("observed"))
     first, last = F.col("min_reference_date"), F.col("max_reference_date")
     in_window = F.filter("observed", lambda point: point["reference_date"].between(first, last))
-    joined = tasks.join(packed, SERIES_KEY, "left")
+    joined = tasks.join(packed, key, "left")
     return joined.withColumn("observed", F.coalesce(in_window, F.array()))
 
 

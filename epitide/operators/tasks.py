@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.domain import DISEASES, PARAMETERS
-from epitide.functions.low_counts import is_low, last_two_weeks, task_threshold
+from epitide.functions.low_counts import is_low, last_two_weeks, task_is_low, task_threshold
 from epitide.functions.numbers import is_finite
 from epitide.functions.pmf import with_leading_zero
 from epitide.operators.exclusions import attach_exclusions
-from epitide.operators.parameters import attach_parameters, looked_up_pmf
+from epitide.operators.parameters import attach_parameters, first_failed_lookup, looked_up_pmf
 from epitide.operators.partitioning import spread
 from epitide.operators.series import attach_series, with_missing_dates
 from epitide.sources.schemas import SAMPLER_OPTIONS, TASK_DATES
@@ -26,15 +26,11 @@ def prepare(
     spread by task id, so tasks that share a series are not all modelled by one executor.
     """
     with_inputs = attach_exclusions(attach_series(attach_parameters(tasks, pmfs), series), points)
-    failures = F.filter("lookups", lambda found: ~found["status"].isin("ok", "not_specified"))
-    failed_lookup, input_error = F.get(failures, 0), _input_error()
+    input_error, failed_lookup = _input_error(), first_failed_lookup()
     status = F.coalesce(input_error, failed_lookup["status"], _settings_error(), F.lit(READY))
-    return spread(with_inputs, "task_id").withColumns(
-        {
-            "status": status,
-            "failed_parameter": F.when(input_error.isNull(), failed_lookup["parameter"]),
-        }
-    )
+    failed_parameter = F.when(input_error.isNull(), failed_lookup["parameter"])
+    verdict = {"status": status, "failed_parameter": failed_parameter}
+    return spread(with_inputs, "task_id").withColumns(verdict)
 
 
 def series_error(n_days: Column) -> Column:
@@ -136,6 +132,18 @@ def warnings(prepared: DataFrame) -> DataFrame:
     return found.select("task_id", "finding", "job_id", "severity", "detail")
 
 
+def job_rollup(prepared: DataFrame) -> DataFrame:
+    """Per job and status: its tasks, and how many of them lack days or have low counts."""
+    n_days = F.size("observed")
+    incomplete = n_days.between(1, F.datediff("max_reference_date", "min_reference_date"))
+    return prepared.groupBy("job_id", "status").agg(
+        F.count("*").alias("n_tasks"),
+        F.count_if(incomplete).alias("n_incomplete"),
+        F.count_if(task_is_low()).alias("n_low_count"),
+        F.min("task_id").alias("example_task_id"),
+    )
+
+
 def low_count_flags(tasks: DataFrame) -> DataFrame:
     """The last two weeks' visits and the low-count flag of each task that has `days`."""
     sums = tasks.where(F.size("observed") > 0).select(

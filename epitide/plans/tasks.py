@@ -31,6 +31,11 @@ def task_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.warnings(prepared_tasks(Tables(spark, data_dir)))
 
 
+def job_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job at a glance: its tasks by status, with those that lack days or have low counts."""
+    return tasks.job_rollup(prepared_tasks(Tables(spark, data_dir)))
+
+
 def resolve_input_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct input files that each job names, and where they come from."""
     return tasks.input_files(Tables(spark, data_dir).task_configs)

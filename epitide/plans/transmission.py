@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.functions.arrays import total
 from epitide.models import deconvolution, nowcast, weekday_trend, window_draws, window_rt
 from epitide.operators.draws import one_row_per_draw
+from epitide.operators.facilities import series_for, with_min_days
+from epitide.operators.requests import production_tasks
 from epitide.operators.scoring import nowcast_errors
-from epitide.operators.series import all_series
+from epitide.operators.series import all_series, reports_named_by
+from epitide.operators.tasks import prepare, with_model_inputs
 from epitide.plans.inputs import runnable_tasks
 from epitide.sources.tables import Tables
 
@@ -68,6 +72,37 @@ def exclusion_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_rt.exclusion_effect(_tasks(spark, data_dir))
 
 
+def activity_filter_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each production task's latest Rt would change if only its active facilities counted.
+
+    A facility is active if it reported on `min_days` days, by the request's own proportion. A
+    large change shows that the trend is an effect of facilities that join or drop out.
+    """
+    tables = Tables(spark, data_dir)
+    requested = with_min_days(production_tasks(tables.job_requests, tables.jurisdictions))
+    filtered, required = F.col("filtered"), F.col("required_days")
+    both_ways = (
+        requested.withColumnRenamed("min_days", "required_days")
+        .withColumn("filtered", F.explode(F.lit([False, True])))
+        .withColumn("min_days", F.when(filtered, required).otherwise(0))
+    )
+    series = series_for(both_ways, reports_named_by(requested, tables.facility_counts))
+    prepared = with_model_inputs(prepare(both_ways, series, None, tables.parameter_pmfs))
+    figures = {"visits": total(F.col("observed.confirm"), "long"), "rt": F.col("latest.rt_mean")}
+    sides = {"all": ~filtered, "active": filtered}
+    return (
+        window_rt.with_latest(nowcast.with_nowcast(prepared))
+        .groupBy("request_id", "geo_value", "disease", "report_date", required.alias("min_days"))
+        .agg(
+            *(
+                F.max(F.when(on_side, figure)).alias(f"{name}_{side}")
+                for name, figure in figures.items()
+                for side, on_side in sides.items()
+            )
+        )
+    )
+
+
 def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected cases on each day of a task's horizon, if Rt stays at its last value."""
     return window_rt.daily_forecasts(_tasks(spark, data_dir))

@@ -1,13 +1,18 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Session settings. They affect speed only, and one that the user has set is never overridden."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+QUERY_DEFAULTS = {
+    # Counts compress to about a byte per row. Spark sizes its tasks in bytes, and would leave
+    # millions of rows to one core.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept rows of any age, so their state belongs on disk and not on the heap.
+}
+
+# Streams accept rows of any age, so over the months their state outgrows the heap.
+LONG_RUNNING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -15,14 +20,15 @@ DEFAULTS = {
 }
 
 
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Apply those settings that neither the cluster nor the caller has made."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(app_name: str = "epitide") -> SparkSession:
-    """Start a session with `DEFAULTS` wherever the cluster or spark-submit sets nothing."""
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
+    """The session of the command line. Master, memory and checkpoint folder come from outside."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    given = SparkConf()
-    for key, value in DEFAULTS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    set_defaults(spark, QUERY_DEFAULTS)
     return spark

@@ -42,6 +42,12 @@ _FILE_LISTING = (
     "path string, modificationTime timestamp, length long, content binary, job string, task string"
 )
 _WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": "false"}}
+# On a local disk Hadoop keeps a checksum file beside each file. That doubles their number, and a
+# config or outlier list that someone has corrected by hand could no longer be read.
+NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @contextmanager
@@ -97,7 +103,7 @@ class OutputFolder:
         self, dataset: str, rows: DataFrame, by: Sequence[str], file_format: str = "parquet"
     ) -> None:
         """Replace the partitions of a dataset that `rows` has, and leave the others alone."""
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **NO_LOCAL_CHECKSUMS)
         with writing(self.path(dataset)):
             writer.option("partitionOverwriteMode", "dynamic").save(
                 self.path(dataset), mode="overwrite", partitionBy=list(by)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitide.errors import InputNotFound, NotAPmf, UnreadableInput
+from epitide.session import QUERY_DEFAULTS, set_defaults
 from epitide.sources import schemas
 from epitide.sources.storage import Storage, join
+from epitide.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -118,6 +120,9 @@ class Tables:
     fit_dates = _table("fit_dates", schemas.FIT_DATES)
     sampler_steps = _table("sampler_steps", schemas.SAMPLER_STEPS)
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, QUERY_DEFAULTS)
+
     @cached_property
     def parameter_pmfs(self) -> DataFrame:
         """The version history of the distributions; see `read_parameters`."""
@@ -132,6 +137,13 @@ class Tables:
         """The text files under `folder` if one is given, else those of `stored_files`."""
         return self.stored_files if folder is None else read_text_files(self.spark, folder)
 
+    def sheets(self, folder: str | None = None) -> DataFrame:
+        """The rows of the workbooks under `folder` if one is given, else `review_sheets`."""
+        if folder is None:
+            return self.review_sheets
+        with reading(folder):
+            return read_workbooks(self.spark, folder)
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return join(self.folder, f"{table}.parquet")

@@ -1,0 +1,77 @@
+"""Read the review's .xlsx workbooks into rows shaped like `review_sheets`.
+
+Spark lists the files and shares them out. Each is unzipped in a task, and its cells are read as the
+text they store; formats and formulas are ignored.
+"""
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Iterable, Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from epitide.functions.dates import hand_typed_date
+from epitide.sources.schemas import REVIEW_SHEETS
+
+_DATE_IN_NAME = r"([0-9]{4}-?[0-9]{2}-?[0-9]{2})[^/]*\z"
+_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all workbooks under a folder whose name has a date, such as review_20260107.xlsx.
+
+    That date is the report date. A workbook that cannot be opened gives one row on a nameless
+    sheet, so that the sheet checks report all its sheets as missing.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+    report_date = hand_typed_date(F.regexp_extract("path", _DATE_IN_NAME, 1), ("", "-"))
+    dated = files.select("path", report_date.alias("report_date"), "content").dropna()
+    schema = to_arrow_schema(REVIEW_SHEETS)
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                rows = list(_rows(zipfile.ZipFile(io.BytesIO(file["content"]))))
+            except (zipfile.BadZipFile, LookupError, ValueError, ElementTree.ParseError):
+                rows = []
+            whole = [(file["path"], file["report_date"], *row) for row in rows or [("", 1, [])]]
+            yield pa.RecordBatch.from_arrays(list(zip(*whole)), schema=schema)
+
+    return dated.mapInArrow(unpack, REVIEW_SHEETS)
+
+
+def _rows(archive: zipfile.ZipFile) -> Iterator[tuple[str, int, list[str | None]]]:
+    """(sheet, row number, cells) of every row, each as wide as the widest row of its sheet."""
+
+    def part(name: str) -> ElementTree.Element:
+        return ElementTree.fromstring(archive.read(posixpath.join("/xl", name).lstrip("/")))
+
+    has_strings = "xl/sharedStrings.xml" in archive.namelist()
+    strings = [_text(item) for item in part("sharedStrings.xml")] if has_strings else []
+    targets = {link.get("Id"): link.get("Target") for link in part("_rels/workbook.xml.rels")}
+    for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+        lines = part(targets[sheet.get(_RELATION_ID)]).iterfind("{*}sheetData/{*}row")
+        rows = {int(line.get("r", n)): _cells(line, strings) for n, line in enumerate(lines, 1)}
+        width = max((column for cells in rows.values() for column in cells), default=0)
+        for number, cells in (rows or {1: {}}).items():
+            yield sheet.get("name"), number, [cells.get(column + 1) for column in range(width)]
+
+
+def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str | None]:
+    cells, column = {}, 0
+    for cell in row.iterfind("{*}c"):
+        letters = cell.get("r", "").rstrip("0123456789")
+        named = sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(letters[::-1]))
+        column = named or column + 1
+        stored = cell.findtext("{*}v") or _text(cell)
+        cells[column] = (strings[int(stored)] if cell.get("t") == "s" else stored) or None
+    return cells
+
+
+def _text(element: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in element.iterfind(".//{*}t"))

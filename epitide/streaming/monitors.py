@@ -64,9 +64,9 @@ def _newest_configs(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     return merged.agg(newest, F.sum("n_files").alias("n_files")).select(*_TASK, "newest.*", "n_files")
 
 
-def sampler_health_job(steps: DataFrame, folder: str, tasks: DataFrame) -> StreamJob:
+def sampler_health_job(steps: DataFrame, folder: str, static: Tables) -> StreamJob:
     """Keep the acceptance, divergence and tree-depth measures of every chain, with an alert."""
-    health = diagnostics.chain_health(diagnostics.chain_tallies(steps, tasks))
+    health = diagnostics.chain_health(diagnostics.chain_tallies(steps, static.task_configs))
     return upserting(folder, health, ["task_id", "chain"], hash_bucket("task_id"))
 
 
@@ -87,4 +87,4 @@ def stream_config_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sampler_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every chain, watched while its steps arrive so failing fits show early."""
     tables = Tables(spark, data_dir)
-    return replay(partial(sampler_health_job, tasks=tables.task_configs), tables.sampler_steps)
+    return replay(partial(sampler_health_job, static=tables), tables.sampler_steps)
