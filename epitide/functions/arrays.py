@@ -1,6 +1,8 @@
 """Arithmetic on short arrays, such as the days of one task or one distribution."""
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,9 +32,9 @@ def total(values: Column, data_type: str = "double") -> Column:
     return F.aggregate(values, zero, lambda so_far, value: so_far + F.coalesce(value, zero))
 
 
-def mean(values: Column) -> Column:
-    """The mean of the non-null elements, null if there are none."""
-    return bind(F.array_compact(values), lambda known: F.try_divide(total(known), F.size(known)))
+def finite_values(values: Column) -> Column:
+    """The elements that are not null, NaN or infinite, in their order."""
+    return reduce(F.array_remove, (math.nan, math.inf, -math.inf), F.array_compact(values))
 
 
 def median(values: Column) -> Column:
@@ -55,9 +57,3 @@ def length_or_zero(values: Column) -> Column:
 def positions(length: Column) -> Column:
     """The array 0, 1, ..., length - 1, which is empty unless `length` is positive."""
     return F.when(length > 0, F.sequence(F.lit(0), length - 1)).otherwise(F.array())
-
-
-def trailing(values: Column, position: Column, length: Column | int) -> Column:
-    """The up to `length` elements that end at `position`, which counts from 0."""
-    first = F.greatest(position - length + 1, F.lit(0))
-    return F.slice(values, first + 1, position - first + 1)

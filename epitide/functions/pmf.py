@@ -4,17 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epitide.functions.arrays import bind, length_or_zero, total
+from epitide.functions.curves import summed
 
 SUM_TOLERANCE = 1e-10
 
 
-def pmf_status(pmf: Column) -> Column:
+def pmf_status(pmf: str) -> Column:
     """'not_a_pmf' if null or empty, 'invalid_pmf' unless probabilities that sum to 1, else 'ok'."""
-    improbable = F.exists(pmf, lambda p: p.isNull() | ~p.between(0.0, 1.0))
-    return (
-        F.when(length_or_zero(pmf) == 0, "not_a_pmf")
-        .when(improbable | (F.abs(total(pmf) - 1.0) > SUM_TOLERANCE), "invalid_pmf")
-        .otherwise("ok")
+    return F.expr(
+        f"""CASE
+            WHEN {pmf} IS NULL OR size({pmf}) = 0 THEN 'not_a_pmf'
+            WHEN exists({pmf}, p -> p IS NULL OR p < 0 OR p > 1) THEN 'invalid_pmf'
+            WHEN abs({summed(pmf)} - 1) > {SUM_TOLERANCE} THEN 'invalid_pmf'
+            ELSE 'ok'
+        END"""
     )
 
 
@@ -38,12 +41,6 @@ def without_day_zero(pmf: Column) -> Column:
     return bind(total(F.slice(pmf, 2, length_or_zero(pmf))), rescaled)
 
 
-def share_reported(right_truncation: Column, lag: Column) -> Column:
-    """The share of a day's visits known after `lag` days; 1 beyond the PMF or without one."""
-    known = total(F.slice(right_truncation, 1, lag + 1))
-    return F.when(lag < F.array_size(right_truncation), known).otherwise(1.0)
-
-
 def total_variation(left: Column, right: Column) -> Column:
     """Half the summed absolute differences, the shorter PMF padded with zeros."""
     zero = F.lit(0.0)

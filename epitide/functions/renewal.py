@@ -1,88 +1,51 @@
-"""The renewal equation on a task's daily arrays, in which null marks a day without a count.
+"""The renewal equation, as SQL over the `curves` and settings in a task's row.
 
 New cases are Rt times the infection pressure, the recent cases weighted by the generation
 interval. With a gamma prior and Poisson counts, Rt over a trailing window has a gamma posterior
-(Cori et al., Am J Epidemiol 178(9), 2013). Days are positions in the arrays, from 0.
-"""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from epitide.functions.arrays import positions
-
+(Cori et al., Am J Epidemiol 178(9), 2013).
 
-def pressure_on(day: Column, cases: Column, generation_interval: Column) -> Column:
-    """struct(weight, pressure) of one day; the generation interval must start with 0.
-
-    Days without a count are left out and the weights of the others rescaled, so a gap in the
-    series does not read as a fall in transmission.
-    """
-
-    def add(sums: Column, lag: Column) -> Column:
-        count, weight = F.get(cases, day - lag), F.get(generation_interval, lag)
-        added = F.struct(
-            (sums["weight"] + weight).alias("weight"),
-            (sums["cases"] + weight * count).alias("cases"),
-        )
-        return F.when(count.isNull(), sums).otherwise(added)
+`recent` stands for a day's own count followed by those of the days before, so that it lines up
+with the `generation_interval`, whose first element is 0.
+"""
 
-    return F.aggregate(
-        F.sequence(F.lit(0), F.least(day, F.size(generation_interval) - 1)),
-        F.expr("struct(0D AS weight, 0D AS cases)"),
-        add,
-        lambda sums: F.struct(
-            sums["weight"].alias("weight"),
-            F.try_divide(sums["cases"], sums["weight"]).alias("pressure"),
-        ),
-    )
+from epitide.functions.curves import summed, trailing
 
+# Part of a posterior -> the curve whose sum it takes in.
+EVIDENCE = {"days_used": "used_days", "shape": "used_cases", "rate": "used_pressure"}
 
-def posterior_on(
-    day: Column,
-    window: Column | int,
-    cases: Column,
-    pressure: Column,
-    prior_mean: Column,
-    prior_sd: Column,
-) -> Column:
-    """struct(days_used, shape, rate, rt_mean, rt_sd) of Rt over the `window` days up to `day`.
 
-    Only days with both a count and a pressure are used; without any, this is the prior.
-    """
+def weight_of(recent: str) -> str:
+    """The share of the generation interval that falls on days with a count."""
+    return summed(f"zip_with({recent}, generation_interval, (n, p) -> if(n IS NULL, 0D, p))")
 
-    def gamma(days_used: Column, shape: Column, rate: Column, *moments: Column) -> Column:
-        return F.struct(
-            days_used.alias("days_used"), shape.alias("shape"), rate.alias("rate"), *moments
-        )
 
-    def update(belief: Column, earlier: Column) -> Column:
-        count, force = F.get(cases, earlier), F.get(pressure, earlier)
-        updated = gamma(belief["days_used"] + 1, belief["shape"] + count, belief["rate"] + force)
-        return F.when(count.isNull() | force.isNull(), belief).otherwise(updated)
+def pressure_of(recent: str, weight: str) -> str:
+    """The infection pressure. Dividing by the weight keeps a gap from reading as a fall in cases."""
+    cases = summed(f"zip_with({recent}, generation_interval, (n, p) -> coalesce(n * p, 0D))")
+    return f"try_divide({cases}, {weight})"
 
-    def with_moments(belief: Column) -> Column:
-        shape, rate = belief["shape"], belief["rate"]
-        mean, sd = F.try_divide(shape, rate), F.try_divide(F.sqrt(shape), rate)
-        return gamma(belief["days_used"], shape, rate, mean.alias("rt_mean"), sd.alias("rt_sd"))
 
-    prior = gamma(
-        F.lit(0).cast("long"),
-        F.pow(F.try_divide(prior_mean, prior_sd), 2),
-        F.try_divide(prior_mean, prior_sd * prior_sd),
-    )
-    return F.aggregate(F.sequence(day - window + 1, day), prior, update, with_moments)
+def posterior_on(day: str, window: int | str, prior_sd: str = "priors.rt.sd") -> dict[str, str]:
+    """Rt's gamma posterior from the `EVIDENCE` of the `window` days that end on `day`."""
+    sums = {name: summed(trailing(curve, day, window)) for name, curve in EVIDENCE.items()}
+    return {
+        "days_used": f"bigint({sums['days_used']})",
+        "shape": f"pow(try_divide(priors.rt.mean, {prior_sd}), 2) + {sums['shape']}",
+        "rate": f"try_divide(priors.rt.mean, {prior_sd} * {prior_sd}) + {sums['rate']}",
+    }
 
 
-def project(cases: Column, generation_interval: Column, rt: Column, horizon: Column) -> Column:
-    """Expected cases of the `horizon` days after `cases`, each building on those before it."""
+def moments(shape: str = "shape", rate: str = "rate") -> dict[str, str]:
+    """Mean and standard deviation of such a posterior."""
+    return {"rt_mean": f"try_divide({shape}, {rate})", "rt_sd": f"try_divide(sqrt({shape}), {rate})"}
 
-    def next_day(so_far: Column, _: Column) -> Column:
-        pressure = pressure_on(F.size(so_far), so_far, generation_interval)["pressure"]
-        return F.concat(so_far, F.array(rt * pressure))
 
-    return F.aggregate(
-        positions(horizon),
-        cases,
-        next_day,
-        lambda days: F.slice(days, F.size(days) - horizon + 1, horizon),
-    )
+def projected(cases: str, rt_by_day: str) -> str:
+    """Expected cases after a curve, one day for each Rt given, each building on those before."""
+    recent = "array_prepend(slice(so_far, 1, size(generation_interval) - 1), NULL)"
+    return f"""aggregate(
+        {rt_by_day},
+        reverse({cases}),
+        (so_far, rt) -> array_prepend(so_far, rt * {pressure_of(recent, weight_of(recent))}),
+        newest_first -> reverse(slice(newest_first, 1, size(newest_first) - size({cases})))
+    )"""

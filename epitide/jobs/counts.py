@@ -64,8 +64,9 @@ def latest_counts_table(out: OutputFolder) -> StandingTable:
 
 def merge_reports(table: StandingTable, counts: DataFrame) -> None:
     """Merge whole reports into the table as one load."""
-    touched = table.partitions_of(counts.select("reference_date").distinct())
-    table.merge(revisions.facility_day_totals(counts), revisions.keep_latest_report, touched=touched)
+    touched = table.partitions_of(counts) if table.version() else []
+    totals = revisions.facility_day_totals(counts)
+    table.merge(totals, revisions.keep_latest_report, touched=touched)
 
 
 def upsert_latest_counts(

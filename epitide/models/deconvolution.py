@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide.functions.curves import by_day
 from epitide.functions.numbers import snap_to_zero
-from epitide.models.kernels import Result, expand_rows
-from epitide.models.nowcast import date_of, with_nowcast
-from epitide.sources.schemas import DOUBLE, INT, record
+from epitide.models.kernels import Arrays, sliding_sums, with_computed
+from epitide.models.nowcast import with_nowcast
+from epitide.sources.schemas import DOUBLES, record
 
+_CURVES = record(seen_share=DOUBLES, infections=DOUBLES)
 _INFECTION_DUST = 1e-9
 
 
@@ -20,34 +22,33 @@ def infections(tasks: DataFrame, iterations: int = 20) -> DataFrame:
     `seen_share` is the share of a day's infections whose visit would fall on a day with a count.
     The smaller it is, as for the most recent days, the less the data say about that day.
     """
-    rows = expand_rows(
-        with_nowcast(tasks),
-        partial(_deconvolve, iterations=iterations),
-        arguments=["nowcast", "delay"],
-        keep=["task_id", "min_reference_date"],
-        returns=record(day=INT, seen_share=DOUBLE, infections=DOUBLE),
-    )
-    return rows.select(
+    kernel = partial(_deconvolve, iterations=iterations)
+    solved = with_computed(with_nowcast(tasks), kernel, ["nowcast", "delay"], _CURVES)
+    seen = by_day(solved, *_CURVES.names).where(F.col("seen_share") > 0)
+    return seen.select(
         "task_id",
-        date_of("day").alias("infection_date"),
+        F.date_sub("reference_date", F.size("delay") - 1).alias("infection_date"),
         "seen_share",
         snap_to_zero(F.col("infections"), _INFECTION_DUST).alias("infections"),
     )
 
 
-def _deconvolve(visits: np.ndarray, delay: np.ndarray, iterations: int) -> Result | None:
-    counted = ~np.isnan(visits)
-    if not counted.any():
-        return None
-    # Infections start len(delay) - 1 days before the first visit.
-    backwards = delay[::-1]
-    seen_share = np.convolve(counted, backwards)
-    seen = seen_share > 0
-    estimate = np.where(seen, visits[counted].mean(), 0.0)
+def _deconvolve(visits: np.ndarray, delay: np.ndarray, iterations: int) -> Arrays:
+    """Both curves start before the visits, by the longest delay."""
+    longest = delay.shape[1] - 1
+    counted, oldest_first = ~np.isnan(visits), delay[:, ::-1].copy()
+
+    def traced_back(by_visit_day: np.ndarray) -> np.ndarray:
+        return sliding_sums(np.pad(by_visit_day, [(0, 0), (longest, longest)]), delay)
+
+    visits, seen_share = np.where(counted, visits, 0.0), traced_back(counted.astype(float))
+    mean = _ratio(visits.sum(axis=1, keepdims=True), counted.sum(axis=1, keepdims=True))
+    estimate = np.where(seen_share > 0, mean, 0.0)
     for _ in range(iterations):
-        expected = np.convolve(estimate, delay, "valid")
-        usable = counted & (expected > 0)
-        ratio = np.divide(visits, expected, out=np.zeros_like(visits), where=usable)
-        estimate[seen] *= np.convolve(ratio, backwards)[seen] / seen_share[seen]
-    days = np.flatnonzero(seen) - (len(delay) - 1)
-    return days.astype(np.int32), seen_share[seen], estimate[seen]
+        shortfall = _ratio(visits, sliding_sums(estimate, oldest_first))
+        estimate *= _ratio(traced_back(shortfall), seen_share)
+    return seen_share, estimate
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros_like(part), where=whole > 0)

@@ -1,81 +1,54 @@
-"""Correct recent counts for the visits that are not reported yet, and smooth the result.
+"""Correct recent counts for the visits that are not reported yet, and smooth the result."""
 
-A task's curves are arrays in its row, with one element per day of its window. `by_day` turns them
-into rows.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitide.functions.arrays import bind, mean, trailing
-from epitide.functions.dates import every_day
-from epitide.functions.numbers import snap_to_zero
-from epitide.functions.pmf import share_reported
-from epitide.operators.tasks import is_ready
+from epitide.functions.arrays import bind
+from epitide.functions.curves import LAST_DAY, by_day, derive, summed, trailing
+from epitide.operators.tasks import IS_READY
 
 SMOOTHING_DAYS = 7
 _GROWTH_DUST = 1e-9
 
 
-def last_day() -> Column:
-    """The position, from 0, of the last day of a task's window."""
-    return F.datediff("max_reference_date", "min_reference_date")
-
-
-def date_of(day: Column | str) -> Column:
-    """The `reference_date` of a position in a task's curves."""
-    return F.date_add("min_reference_date", day).alias("reference_date")
-
-
 def with_nowcast(tasks: DataFrame, counts: str = "confirm") -> DataFrame:
     """Add the curves `confirm`, `reported_share` and `nowcast` to tasks with model inputs.
 
-    `counts` is the field of `days` to use: 'confirm', or 'reported' to ignore exclusions. A
-    negative count is taken as 0. The curves are null for tasks that are not ready.
+    `counts` is the field of `days` to use: 'confirm', or 'reported' to ignore exclusions. A day is
+    fully reported if it lies beyond the right truncation, and a negative count is taken as 0. The
+    curves are null for tasks that are not ready.
     """
-    last = F.col("max_reference_date")
-    window = F.when(is_ready(), every_day(F.col("min_reference_date"), last))
+    dates = F.expr(f"if({IS_READY}, sequence(min_reference_date, max_reference_date), NULL)")
     by_date = F.map_from_arrays("days.reference_date", f"days.{counts}")
-
-    def share(date: Column) -> Column:
-        return share_reported(F.col("right_truncation"), F.datediff(last, date))
-
-    def corrected(count: Column, reported: Column) -> Column:
-        return F.try_divide(F.when(count < 0, 0).otherwise(count), reported)
-
+    share = f"""transform(
+        if({IS_READY}, sequence({LAST_DAY}, 0), NULL),
+        lag -> if(
+            lag < array_size(right_truncation), {summed("slice(right_truncation, 1, lag + 1)")}, 1D
+        )
+    )"""
     curves = {
-        "confirm": bind(by_date, lambda known: F.transform(window, lambda date: known[date])),
-        "reported_share": F.transform(window, share),
+        "confirm": bind(by_date, lambda known: F.transform(dates, lambda date: known[date])),
+        "reported_share": F.expr(share),
     }
-    nowcast = F.zip_with("confirm", "reported_share", corrected)
-    return tasks.withColumns(curves).withColumn("nowcast", nowcast)
+    nowcast = "zip_with(confirm, reported_share, (n, share) -> try_divide(if(n < 0, 0, n), share))"
+    return derive(tasks.withColumns(curves), nowcast=nowcast)
 
 
 def with_smoothing(tasks: DataFrame) -> DataFrame:
     """Add the curves `smoothed` (trailing weekly mean), `expected_obs` and `growth_rate`."""
-    nowcast, smoothed = F.col("nowcast"), F.col("smoothed")
-
-    def growth(today: Column, day: Column) -> Column:
-        # Spark's logarithm of anything but a positive number is null.
-        return snap_to_zero(F.log(today) - F.log(F.get(smoothed, day - 1)), _GROWTH_DUST)
-
-    weekly_mean = F.transform(nowcast, lambda _, day: mean(trailing(nowcast, day, SMOOTHING_DAYS)))
-    return tasks.withColumn("smoothed", weekly_mean).withColumns(
-        {
-            "expected_obs": F.zip_with(smoothed, "reported_share", lambda x, share: x * share),
-            "growth_rate": F.transform(smoothed, growth),
-        }
+    week = f"array_compact({trailing('nowcast', 'day', SMOOTHING_DAYS)})"
+    weeks = f"transform(nowcast, (_, day) -> {week})"
+    smoothed = f"transform({weeks}, week -> try_divide({summed('week')}, size(week)))"
+    # Spark's logarithm of anything but a positive number is null.
+    changes = "transform(smoothed, (level, day) -> ln(level) - ln(get(smoothed, day - 1)))"
+    return derive(
+        derive(tasks, smoothed=smoothed),
+        expected_obs="zip_with(smoothed, reported_share, (level, share) -> level * share)",
+        growth_rate=f"transform({changes}, rate -> if(abs(rate) < {_GROWTH_DUST}, 0D, rate))",
     )
 
 
-def by_day(tasks: DataFrame, *curves: str) -> DataFrame:
-    """One row per task and day, with `day`, `reference_date` and each curve's element."""
-    rows = tasks.select("*", F.posexplode(F.arrays_zip(*curves)).alias("day", "point"))
-    elements = {name: F.col("point")[name] for name in curves}
-    return rows.withColumns({**elements, "reference_date": date_of("day")}).drop("point")
-
-
 def daily_nowcasts(tasks: DataFrame) -> DataFrame:
     """The curves of `with_nowcast` as rows, with `lag_days` counted back from the window's end."""
     days = by_day(with_nowcast(tasks), "confirm", "reported_share", "nowcast")
-    return days.withColumn("lag_days", last_day() - F.col("day"))
+    return derive(days, lag_days=f"{LAST_DAY} - day")

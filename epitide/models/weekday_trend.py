@@ -1,24 +1,25 @@
 """A Poisson regression of each task's nowcasts on weekday and time, and the noise around it."""
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide.functions.curves import by_day
 from epitide.models.distributions import log_gamma, log_rising_ratio
-from epitide.models.kernels import Result, expand_rows
-from epitide.models.nowcast import date_of, with_nowcast
-from epitide.sources.schemas import DOUBLE, DOUBLES, INT, LONG, record
+from epitide.models.kernels import Arrays, with_computed
+from epitide.models.nowcast import with_nowcast
+from epitide.sources.schemas import DOUBLE, DOUBLES, LONG, record
 
 MAX_DISPERSION = 10.0
-_MIN_DISPERSION = 1e-12
-
 
-class _Trend(NamedTuple):
-    fitted: np.ndarray
-    weekday_effect: np.ndarray
-    growth_factor: float
+_TREND = record(fitted=DOUBLES, weekday_effect=DOUBLES, growth_factor=DOUBLE)
+_NOISE = record(
+    n_days=LONG, log_likelihood=DOUBLE, poisson_log_likelihood=DOUBLE, dispersion=DOUBLE
+)
+# The likelihood need not have one peak, so the search for a dispersion starts on a wide grid.
+_DISPERSION_GRID = np.geomspace(1e-12, MAX_DISPERSION, 40)
+_REFINEMENTS = 9
+_NEWTON_STEPS = 200
 
 
 def trends(tasks: DataFrame) -> DataFrame:
@@ -28,10 +29,9 @@ def trends(tasks: DataFrame) -> DataFrame:
     average day, and the current daily growth factor exp(b). Tasks with too few positive counts
     to determine all nine coefficients give no rows.
     """
-    returns = record(day=INT, fitted=DOUBLE, weekday_effect=DOUBLE, growth_factor=DOUBLE)
-    keep = ["task_id", "min_reference_date"]
-    rows = expand_rows(with_nowcast(tasks), _trend_by_day, ["nowcast"], keep, returns)
-    return rows.select("task_id", date_of("day"), *_Trend._fields)
+    curves = with_computed(with_nowcast(tasks), _fit_trends, ["nowcast"], _TREND)
+    days = by_day(curves, "fitted", "weekday_effect").where(F.col("fitted").isNotNull())
+    return days.select("task_id", "reference_date", *_TREND.names)
 
 
 def overdispersion(tasks: DataFrame) -> DataFrame:
@@ -39,73 +39,89 @@ def overdispersion(tasks: DataFrame) -> DataFrame:
 
     The variance is mean + dispersion * mean^2, so 0 stands for Poisson noise.
     """
-    returns = record(
-        n_days=LONG, log_likelihood=DOUBLE, poisson_log_likelihood=DOUBLE, dispersion=DOUBLE
-    )
     arguments = ["nowcast", F.col("confirm").cast(DOUBLES), "reported_share"]
-    return expand_rows(with_nowcast(tasks), _dispersion, arguments, ["task_id"], returns)
-
-
-def _trend_by_day(nowcast: np.ndarray) -> Result | None:
-    trend = _fit_trend(nowcast)
-    if trend is None:
-        return None
-    days = np.arange(len(nowcast), dtype=np.int32)
-    return days, trend.fitted, trend.weekday_effect, np.full(len(days), trend.growth_factor)
+    fitted = with_computed(with_nowcast(tasks), _fit_dispersions, arguments, _NOISE)
+    return fitted.where(F.col("dispersion").isNotNull()).select("task_id", *_NOISE.names)
 
 
-def _fit_trend(nowcast: np.ndarray) -> _Trend | None:
-    day = np.arange(len(nowcast))
-    weekday, counted, positive = day % 7, ~np.isnan(nowcast), nowcast > 0
-    positives = np.bincount(weekday[positive], minlength=7)
-    if positives.min() < 1 or positives.max() < 3:
-        return None
+def _fit_trends(nowcast: np.ndarray) -> Arrays:
+    """The fields of `_TREND`, NaN for the tasks that cannot be fitted."""
+    day = np.arange(nowcast.shape[1])
+    weekdays = np.eye(7)[day % 7]
+    positives = (nowcast > 0) @ weekdays
+    fittable = (positives.min(axis=1) >= 1) & (positives.max(axis=1) >= 3)
+    counts = nowcast[fittable]
     # Time is standardised for the sake of conditioning; the growth rate is mapped back below.
-    scale = day[positive].std()
-    time = (day - day[positive].mean()) / scale
-    design = np.column_stack([np.eye(7)[weekday], time, time**2])
-    with np.errstate(over="ignore"):
-        coefficients = _poisson_regression(design[counted], nowcast[counted])
-        levels, (linear, quadratic) = coefficients[:7], coefficients[7:]
-        effects = np.exp(levels - levels.max())
-        growth = np.exp((linear + 2 * quadratic * time[-1]) / scale)
-        return _Trend(np.exp(design @ coefficients), (effects / effects.mean())[weekday], growth)
-
-
-def _poisson_regression(design: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method from a flat start, halving any step that would lower the likelihood."""
-    coefficients = np.append(np.full(7, np.log(counts.mean())), [0.0, 0.0])
-    for _ in range(200):
-        mean = np.exp(design @ coefficients)
-        information = design.T @ (design * mean[:, None])
-        step = np.linalg.lstsq(information, design.T @ (counts - mean), rcond=None)[0]
-        change = design @ step
-        if np.abs(change).max() < 1e-9:
+    informative = np.where(counts > 0, day, np.nan)
+    scale = np.nanstd(informative, axis=1)
+    time = (day - np.nanmean(informative, axis=1)[:, None]) / scale[:, None]
+    design = np.dstack([np.broadcast_to(weekdays, (*time.shape, 7)), time, time**2])
+    fitted, effects = np.full((2, *nowcast.shape), np.nan)
+    growth = np.full(len(nowcast), np.nan)
+    with np.errstate(over="ignore", invalid="ignore"):
+        coefficients = _poisson_regressions(design, counts)
+        levels, (linear, quadratic) = coefficients[:, :7], coefficients[:, 7:].T
+        factors = np.exp(levels - levels.max(axis=1, keepdims=True))
+        fitted[fittable] = np.exp(np.matvec(design, coefficients))
+        effects[fittable] = (factors / factors.mean(axis=1, keepdims=True))[:, day % 7]
+        growth[fittable] = np.exp((linear + 2 * quadratic * time[:, -1]) / scale)
+    return fitted, effects, growth
+
+
+def _poisson_regressions(design: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method from a flat start; each task stops when it has converged."""
+    coefficients = np.zeros((len(counts), design.shape[2]))
+    coefficients[:, :7] = np.log(np.nanmean(counts, axis=1, keepdims=True))
+    design, counts = design * ~np.isnan(counts)[:, :, None], np.nan_to_num(counts)
+    moving = np.arange(len(counts))
+    for _ in range(_NEWTON_STEPS):
+        if not len(moving):
             break
-        while np.abs(change).max() > 1e-3 and not counts @ change > mean @ np.expm1(change):
-            step, change = step / 2, change / 2
-        coefficients += step
+        step, change = _newton_step(design[moving], counts[moving], coefficients[moving])
+        coefficients[moving] += step
+        moving = moving[change > 1e-8]
     return coefficients
 
 
-def _dispersion(nowcast: np.ndarray, confirm: np.ndarray, share: np.ndarray) -> Result | None:
-    trend = _fit_trend(nowcast)
-    if trend is None:
-        return None
-    counted = ~np.isnan(nowcast)
-    count, mean = np.maximum(confirm[counted], 0), trend.fitted[counted] * share[counted]
+def _newton_step(design: np.ndarray, counts: np.ndarray, coefficients: np.ndarray) -> Arrays:
+    """The step, halved while it would lower the likelihood, and the most it moves a log mean."""
+    mean = np.exp(np.matvec(design, coefficients))
+    information = design.mT @ (design * mean[:, :, None])
+    # A trifle more on the diagonal keeps the matrix invertible and does not move the maximum.
+    information *= 1 + 1e-13 * np.eye(design.shape[2])
+    step = np.linalg.solve(information, np.vecmat(counts - mean, design)[:, :, None])[:, :, 0]
+    while True:
+        change = np.matvec(design, step)
+        largest = np.abs(change).max(axis=1)
+        gains = np.vecdot(counts, change) > np.vecdot(mean, np.expm1(change))
+        overshoots = ~gains & (largest > 1e-3) & np.isfinite(largest)
+        if not overshoots.any():
+            return step, largest
+        step[overshoots] /= 2
+
+
+def _fit_dispersions(nowcast: np.ndarray, confirm: np.ndarray, share: np.ndarray) -> Arrays:
+    """The fields of `_NOISE`. A day without a count gets count and mean 0, which adds nothing."""
+    fitted, _, growth = _fit_trends(nowcast)
+    counted = ~np.isnan(nowcast + fitted)
+    count, mean = np.where(counted, [np.maximum(confirm, 0), fitted * share], 0.0)
     log_mean = np.log(mean, out=np.zeros_like(mean), where=count > 0)
-    shared = np.sum(count * log_mean - log_gamma(count + 1))
-    poisson = shared - mean.sum()
-    # The likelihood need not have one peak, so search a wide grid first and then zoom in.
-    grid = np.geomspace(_MIN_DISPERSION, MAX_DISPERSION, 53)
-    for _ in range(3):
-        size = 1 / grid[:, None]
-        terms = log_rising_ratio(size, count) - (count + size) * np.log1p(mean / size)
-        likelihoods = shared + terms.sum(axis=1)
-        peak = likelihoods.argmax()
-        best, dispersion = likelihoods[peak], grid[peak]
-        grid = np.geomspace(grid[max(peak - 1, 0)], grid[min(peak + 1, len(grid) - 1)], 17)
-    if not best > poisson + 1e-6:
-        best, dispersion = poisson, 0.0
-    return [np.array([value]) for value in (len(count), best, poisson, dispersion)]
+    poisson = (count * log_mean - log_gamma(count + 1) - mean).sum(axis=1)
+    best_gain, best = np.full(len(count), -np.inf), np.zeros(len(count))
+
+    def attempt(dispersion: np.ndarray) -> None:
+        size = 1 / dispersion[:, None]
+        terms = log_rising_ratio(size, count) - (count + size) * np.log1p(mean / size) + mean
+        gain = terms.sum(axis=1)
+        better = gain > best_gain
+        best_gain[better], best[better] = gain[better], dispersion[better]
+
+    for dispersion in _DISPERSION_GRID:
+        attempt(np.full(len(count), dispersion))
+    for refinement in range(1, _REFINEMENTS + 1):
+        factor = (_DISPERSION_GRID[1] / _DISPERSION_GRID[0]) ** (0.5**refinement)
+        for neighbour in (best / factor, best * factor):
+            attempt(np.minimum(neighbour, MAX_DISPERSION))
+    overdispersed = best_gain > 1e-6
+    dispersion = np.where(np.isnan(growth), np.nan, best * overdispersed)
+    return counted.sum(axis=1), poisson + np.where(overdispersed, best_gain, 0), poisson, dispersion

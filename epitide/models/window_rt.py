@@ -6,15 +6,22 @@ All of it is array arithmetic inside each task's row, so nothing here shuffles.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitide.functions.arrays import positions
+from epitide.functions.curves import LAST_DAY, by_day, derive, trailing
 from epitide.functions.low_counts import is_low, last_two_weeks, task_is_low, task_threshold
 from epitide.functions.pmf import mean_days
-from epitide.functions.renewal import posterior_on, pressure_on, project
+from epitide.functions.renewal import (
+    EVIDENCE,
+    moments,
+    posterior_on,
+    pressure_of,
+    projected,
+    weight_of,
+)
 from epitide.models import distributions
-from epitide.models.nowcast import date_of, last_day, with_nowcast
+from epitide.models.nowcast import with_nowcast
 from epitide.operators.exclusions import excluded_days
 from epitide.operators.posterior import interval_widths
 from epitide.sources.schemas import DOUBLE, record
@@ -29,63 +36,56 @@ _INTERVAL = record(rt_median=DOUBLE, rt_lower=DOUBLE, rt_upper=DOUBLE, p_growing
 def with_pressure(tasks: DataFrame, last_days: int | None = None) -> DataFrame:
     """Add the curves `weight` and `pressure` to tasks that have a nowcast.
 
-    With `last_days`, earlier days stay null, which saves work when only the latest Rt is wanted.
+    A day tells about Rt if it has both a nowcast and a pressure. On such days the curves
+    `used_days`, `used_cases` and `used_pressure` hold 1 and these two; on the others, 0.
+    With `last_days`, earlier days are skipped, which saves work when only the latest Rt is wanted.
     """
-    nowcast = F.col("nowcast")
+    recent = f"reverse({trailing('nowcast', 'day', 'size(generation_interval)')})"
+    wanted = "true" if last_days is None else f"day > {LAST_DAY} - {last_days}"
+    weight = f"transform(nowcast, (_, day) -> if({wanted}, {weight_of(recent)}, NULL))"
+    pressure = f"transform(weight, (w, day) -> if(w > 0, {pressure_of(recent, 'w')}, NULL))"
 
-    def on_day(_: Column, day: Column) -> Column:
-        found = pressure_on(day, nowcast, F.col("generation_interval"))
-        return found if last_days is None else F.when(day > last_day() - last_days, found)
-
-    return (
-        tasks.withColumn("pressures", F.transform(nowcast, on_day))
-        .withColumns({name: F.col("pressures")[name] for name in ("weight", "pressure")})
-        .drop("pressures")
-    )
+    def used(term: str) -> str:
+        return f"zip_with(nowcast, pressure, (n, p) -> if(n IS NULL OR p IS NULL, 0D, {term}))"
 
-
-def _posterior_on(
-    day: Column, window: Column | int = WINDOW_DAYS, prior_sd: str = "priors.rt.sd"
-) -> Column:
-    inputs = map(F.col, ("nowcast", "pressure", "priors.rt.mean", prior_sd))
-    return posterior_on(day, window, *inputs)
+    weighted = derive(derive(tasks, weight=weight), pressure=pressure)
+    return derive(weighted, used_days=used("1D"), used_cases=used("n"), used_pressure=used("p"))
 
 
 def with_posteriors(tasks: DataFrame) -> DataFrame:
-    """Add `posteriors`, Rt's gamma posterior on each day from `FIRST_ESTIMATED_DAY`."""
-    estimated = positions(F.array_size("nowcast") - FIRST_ESTIMATED_DAY)
-    posteriors = F.transform(estimated, lambda day: _posterior_on(day + FIRST_ESTIMATED_DAY))
-    return with_pressure(tasks).withColumn("posteriors", posteriors)
+    """Add the curves `days_used`, `shape` and `rate`, null before the `FIRST_ESTIMATED_DAY`."""
+    # Each loops over the curve it sums. Spark would recompute a curve that only a lambda names.
+    estimated = f"day >= {FIRST_ESTIMATED_DAY}"
+    curves = {
+        name: f"transform({EVIDENCE[name]}, (_, day) -> if({estimated}, {formula}, NULL))"
+        for name, formula in posterior_on("day", WINDOW_DAYS).items()
+    }
+    return derive(with_pressure(tasks), **curves)
 
 
 def with_latest(tasks: DataFrame) -> DataFrame:
-    """Add `latest`, Rt's posterior on the last day of the window; null if that is too short."""
-    estimable = F.col("nowcast").isNotNull() & (last_day() >= FIRST_ESTIMATED_DAY)
-    latest = F.when(estimable, _posterior_on(last_day()))
-    return with_pressure(tasks, WINDOW_DAYS).withColumn("latest", latest)
+    """Add `rt_mean` and `rt_sd` on the last day of the window; null if that is too short."""
+    estimable = f"nowcast IS NOT NULL AND {LAST_DAY} >= {FIRST_ESTIMATED_DAY}"
+    posterior = posterior_on(LAST_DAY, WINDOW_DAYS)
+    latest = moments(f"if({estimable}, {posterior['shape']}, NULL)", posterior["rate"])
+    return derive(with_pressure(tasks, WINDOW_DAYS), **latest)
 
 
 def with_forecast(tasks: DataFrame) -> DataFrame:
-    """Add `latest` and `forecast`, the expected cases on the days of the task's horizon."""
-    rt = F.col("latest.rt_mean")
-    ahead = project(F.col("nowcast"), F.col("generation_interval"), rt, F.col("horizon"))
-    return with_latest(tasks).withColumn("forecast", F.when(rt.isNotNull(), ahead))
+    """Add the latest Rt and `forecast`, the expected cases on the days of the task's horizon."""
+    ahead = projected("nowcast", "array_repeat(rt_mean, if(rt_mean IS NULL, 0, horizon))")
+    return derive(with_latest(tasks), forecast=ahead)
 
 
 def daily_estimates(tasks: DataFrame) -> DataFrame:
-    """One row per runnable task and estimated day, with the fields of the posterior.
+    """One row per runnable task and estimated day, with Rt's posterior and its moments.
 
     Visits follow infections, so `infection_date` dates an estimate back by the mean delay.
     """
     delay = F.floor(mean_days(F.col("delay")) + 0.5).cast("int")
-    return (
-        with_posteriors(with_nowcast(tasks))
-        .withColumn("delay_days", delay)
-        .select("*", F.posexplode_outer("posteriors").alias("position", "posterior"))
-        .where(F.col("position").isNotNull())
-        .select("*", "posterior.*", date_of(F.col("position") + FIRST_ESTIMATED_DAY))
-        .withColumn("infection_date", F.date_sub("reference_date", "delay_days"))
-    )
+    curves = with_posteriors(with_nowcast(tasks)).withColumn("delay_days", delay)
+    days = by_day(curves, "days_used", "shape", "rate").where(f"day >= {FIRST_ESTIMATED_DAY}")
+    return derive(days, infection_date="date_sub(reference_date, delay_days)", **moments())
 
 
 def credible_intervals(estimates: DataFrame) -> DataFrame:
@@ -107,18 +107,12 @@ def credible_intervals(estimates: DataFrame) -> DataFrame:
 
 def daily_forecasts(tasks: DataFrame) -> DataFrame:
     """One row per runnable task and day of its horizon."""
-    ahead = F.col("position") + 1
-    return (
-        with_forecast(with_nowcast(tasks))
-        .select("*", F.posexplode_outer("forecast").alias("position", "expected_cases"))
-        .where(F.col("position").isNotNull())
-        .select(
-            "task_id",
-            ahead.alias("days_ahead"),
-            F.date_add("max_reference_date", ahead).alias("reference_date"),
-            F.col("latest.rt_mean").alias("rt"),
-            "expected_cases",
-        )
+    return by_day(with_forecast(with_nowcast(tasks)), "forecast").selectExpr(
+        "task_id",
+        "day + 1 AS days_ahead",
+        "date_add(max_reference_date, day + 1) AS reference_date",
+        "rt_mean AS rt",
+        "forecast AS expected_cases",
     )
 
 
@@ -128,25 +122,22 @@ def sensitivity_sweep(
     prior_sds: Sequence[float] = (0.1, 0.2, 0.5, 1.0),
 ) -> DataFrame:
     """The latest Rt of every runnable task for each smoothing length and prior spread."""
-    setting = ["task_id", "window_days", "prior_sd"]
-    posterior = _posterior_on(last_day(), F.col("window_days"), "prior_sd")
-    return (
+    grid = (
         with_pressure(with_nowcast(tasks), max(window_days))
         .withColumn("window_days", F.explode(F.lit(list(window_days))))
         .withColumn("prior_sd", F.explode(F.lit(list(prior_sds))))
-        .select(*setting, posterior.alias("posterior"))
-        .select(*setting, "posterior.days_used", "posterior.rt_mean", "posterior.rt_sd")
     )
+    posteriors = derive(grid, **posterior_on(LAST_DAY, "window_days", "prior_sd"))
+    estimates = derive(posteriors, **moments())
+    return estimates.select("task_id", "window_days", "prior_sd", "days_used", "rt_mean", "rt_sd")
 
 
 def exclusion_effect(tasks: DataFrame) -> DataFrame:
     """The latest Rt and the low-count flag with and without exclusions, where any applied."""
     affected = tasks.withColumn("n_excluded", F.size(excluded_days()).cast("long")).where(
-        F.col("exclusions.path").isNotNull()
-        & (F.col("n_excluded") > 0)
-        & (last_day() >= FIRST_ESTIMATED_DAY)
+        f"exclusions.path IS NOT NULL AND n_excluded > 0 AND {LAST_DAY} >= {FIRST_ESTIMATED_DAY}"
     )
-    rt = F.col("latest.rt_mean")
+    rt = F.col("rt_mean")
     reviewed = with_latest(with_nowcast(affected)).withColumn("rt_with", rt)
     return with_latest(with_nowcast(reviewed, counts="reported")).select(
         "task_id",

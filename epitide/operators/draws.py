@@ -13,9 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitide.functions.arrays import length_or_zero, positions
+from epitide.functions.arrays import finite_values, length_or_zero, positions
 from epitide.functions.numbers import is_finite
-from epitide.operators.partitioning import spread
 
 
 class Quantity(NamedTuple):
@@ -45,6 +44,16 @@ CALENDARS = list(dict.fromkeys(quantity.calendar for quantity in QUANTITIES.valu
 BLOCK_DRAWS = 256
 BLOCK_KEY = ["task_id", "_chain", "block"]
 CELL_KEY = ["task_id", "_variable", "time"]
+# What a strip holds besides the columns of its task.
+STRIP_COLUMNS = [
+    "_variable",
+    "time",
+    "reference_date",
+    "_chain",
+    "first_draw",
+    "iterations",
+    "values",
+]
 
 
 def draw_counts(draws: DataFrame) -> DataFrame:
@@ -92,6 +101,15 @@ def block_index(draws: DataFrame, dates: DataFrame, tasks: DataFrame | None = No
     return index.join(calendars(dates), "task_id", "left")
 
 
+def with_index(blocked: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the columns of a `block_index` to rows with `BLOCK_KEY`.
+
+    The hint keeps the rows where they are. Draws compress well, and Spark could otherwise choose
+    to broadcast them and unpack them all beside the much smaller index.
+    """
+    return blocked.join(index.hint("shuffle_hash"), BLOCK_KEY)
+
+
 def strips(
     draws: DataFrame, index: DataFrame | None = None, variables: Sequence[str] = tuple(QUANTITIES)
 ) -> DataFrame:
@@ -102,9 +120,9 @@ def strips(
     """
     vectors = [QUANTITIES[variable].vector for variable in variables]
     rows = F.sort_array(F.collect_list(F.struct("iteration", *vectors)))
-    blocks = spread(in_blocks(draws), *BLOCK_KEY).groupBy(BLOCK_KEY).agg(rows.alias("rows"))
+    blocks = in_blocks(draws).repartition(*BLOCK_KEY).groupBy(BLOCK_KEY).agg(rows.alias("rows"))
     if index is not None:
-        blocks = blocks.join(index, BLOCK_KEY)
+        blocks = with_index(blocks, index)
 
     def quantity(variable: str) -> Column:
         matrix = F.col("rows")[QUANTITIES[variable].vector]
@@ -116,29 +134,35 @@ def strips(
             calendar.alias("calendar"),
         )
 
-    def strip(position: Column) -> Column:
-        reaching = F.zip_with("lengths", "iterations", lambda n, i: F.when(position < n, i))
-        iterations = F.when(position < F.array_min("lengths"), F.col("iterations"))
-        return F.struct(
+    def values_at(position: Column) -> Column:
+        return F.transform("matrix", lambda vector: F.get(vector, position))
+
+    def reaching(position: Column) -> Column:
+        return F.zip_with("lengths", "iterations", lambda length, i: F.when(position < length, i))
+
+    kept = [name for name in blocks.columns if name not in ("rows", "calendars")]
+    longest, position = F.array_max("lengths"), F.col("position")
+    ragged = F.when(F.array_min("lengths") < longest, F.transform(positions(longest), reaching))
+    return (
+        blocks.withColumn("iterations", F.col("rows.iteration"))
+        .select(*kept, "iterations", F.inline(F.array(*map(quantity, variables))))
+        .withColumns({"by_time": F.transform(positions(longest), values_at), "ragged": ragged})
+        .select("*", F.posexplode_outer("by_time").alias("position", "values"))
+        .where(position.isNotNull())
+        .select(
+            *kept,
+            "_variable",
             (position + 1).alias("time"),
             F.col("calendar")[position + 1].alias("reference_date"),
-            iterations.otherwise(reaching).alias("iterations"),
-            F.transform("matrix", lambda vector: F.get(vector, position)).alias("values"),
+            F.coalesce(F.get("ragged", position), "iterations").alias("iterations"),
+            "values",
         )
-
-    kept = [name for name in blocks.columns if name not in ("rows", "calendars")]
-    matrices = blocks.select(
-        *kept,
-        F.col("rows.iteration").alias("iterations"),
-        F.inline(F.array(*map(quantity, variables))),
     )
-    transposed = F.transform(positions(F.array_max("lengths")), strip)
-    return matrices.select(*kept, "_variable", F.inline(transposed))
 
 
 def finite_only(strip_rows: DataFrame) -> DataFrame:
     """Strips without their null, NaN and infinite values."""
-    return strip_rows.withColumn("values", F.filter("values", is_finite)).drop("iterations")
+    return strip_rows.withColumn("values", finite_values(F.col("values"))).drop("iterations")
 
 
 def one_row_per_draw(strip_rows: DataFrame) -> DataFrame:
@@ -154,17 +178,42 @@ def one_row_per_draw(strip_rows: DataFrame) -> DataFrame:
     )
 
 
-def gather(draws: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every number of every draw as a row, with its public name, draw number and date."""
-    rows = one_row_per_draw(strips(draws, block_index(draws, dates)))
-    return rows.select(*CELL_KEY, "_draw", "_chain", "_iteration", "value", "reference_date")
+def gather(draws: DataFrame, index: DataFrame) -> DataFrame:
+    """Every number of the indexed draws as a row, with its public name, draw number and date."""
+    in_block = Window.partitionBy(BLOCK_KEY).orderBy("iteration")
+    quantities = (
+        F.struct(
+            F.lit(variable).alias("_variable"),
+            F.col(quantity.vector).alias("vector"),
+            calendar_of(variable).alias("calendar"),
+        )
+        for variable, quantity in QUANTITIES.items()
+    )
+    time = F.col("position") + 1
+    return (
+        with_index(in_blocks(draws).withColumn("rank", F.row_number().over(in_block)), index)
+        .select("*", F.inline(F.array(*quantities)))
+        .select("*", F.posexplode("vector").alias("position", "value"))
+        .select(
+            "task_id",
+            "_variable",
+            time.alias("time"),
+            (F.col("first_draw") + F.col("rank") - 1).alias("_draw"),
+            "_chain",
+            F.col("iteration").alias("_iteration"),
+            "value",
+            F.col("calendar")[time].alias("reference_date"),
+            *index.drop(*BLOCK_KEY, "first_draw", "calendars").columns,
+        )
+    )
 
 
 def approx_summaries(draws: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Medians and 95% intervals from mergeable sketches: one pass, in bounded memory."""
     vectors = (F.col(quantity.vector).alias(name) for name, quantity in QUANTITIES.items())
     numbers = (
-        spread(in_blocks(draws), *BLOCK_KEY)
+        in_blocks(draws)
+        .repartition(*BLOCK_KEY)
         .select("task_id", *vectors)
         .unpivot("task_id", list(QUANTITIES), "_variable", "vector")
         .select("task_id", "_variable", F.posexplode("vector").alias("position", "value"))

@@ -75,20 +75,19 @@ def usable_points(parsed_files: DataFrame) -> DataFrame:
 
 
 def attach_exclusions(tasks: DataFrame, points: DataFrame | None) -> DataFrame:
-    """Apply to each task's `observed` series the outlier file that it names.
+    """Look up the outlier file that each task names.
 
-    Adds `exclusions_found`, `listed_dates` (what the file lists for the task's series) and `days`,
-    the series as (reference_date, confirm, reported, excluded). An excluded day stays, with null
-    `confirm`; `reported` is its count before. With `points` None, no file is found.
+    Adds `exclusions_found` and `listed_dates`, the distinct days that the file lists for the
+    task's series. With `points` None, no file is found.
     """
     if points is None:
         nothing = {"listed_dates": F.array().cast("array<date>"), "exclusions_found": F.lit(False)}
-        return _blank_listed_days(tasks.withColumns(nothing))
+        return tasks.withColumns(nothing)
     points = points.withColumnsRenamed({"path": "exclusions_file", "state": "geo_value"})
     key = ["exclusions_file", *SERIES_KEY]
     listed = points.groupBy(key).agg(F.collect_set("reference_date").alias("listed_dates"))
     files = points.groupBy("exclusions_file").agg(F.lit(True).alias("exclusions_found"))
-    joined = (
+    return (
         tasks.withColumn("exclusions_file", F.col("exclusions.path"))
         .join(files, "exclusions_file", "left")
         .join(listed, key, "left")
@@ -98,21 +97,23 @@ def attach_exclusions(tasks: DataFrame, points: DataFrame | None) -> DataFrame:
                 "exclusions_found": F.col("exclusions_found").isNotNull(),
             }
         )
+        .drop("exclusions_file")
     )
-    return _blank_listed_days(joined.drop("exclusions_file"))
 
 
-def _blank_listed_days(tasks: DataFrame) -> DataFrame:
-    def reviewed(point: Column) -> Column:
-        excluded = F.array_contains("listed_dates", point["reference_date"])
-        return F.struct(
-            point["reference_date"].alias("reference_date"),
-            F.when(~excluded, point["confirm"]).alias("confirm"),
-            point["confirm"].alias("reported"),
-            excluded.alias("excluded"),
-        )
+def apply_exclusions(tasks: DataFrame) -> DataFrame:
+    """Add `days`: the `observed` series as (reference_date, confirm, reported, excluded).
 
-    return tasks.withColumn("days", F.transform("observed", reviewed))
+    A day among the `listed_dates` stays, with null `confirm`; `reported` is its count before.
+    """
+    excluded = "array_contains(listed_dates, day.reference_date)"
+    reviewed = f"""struct(
+        day.reference_date AS reference_date,
+        if({excluded}, NULL, day.confirm) AS confirm,
+        day.confirm AS reported,
+        {excluded} AS excluded
+    )"""
+    return tasks.withColumn("days", F.expr(f"transform(observed, day -> {reviewed})"))
 
 
 def excluded_days() -> Column:
@@ -121,7 +122,7 @@ def excluded_days() -> Column:
 
 
 def reviewed_series(tasks: DataFrame) -> DataFrame:
-    """One row per task and observed day after exclusions, for tasks from `attach_exclusions`."""
+    """One row per task and observed day after exclusions, for tasks from `apply_exclusions`."""
     days = tasks.select("task_id", *SERIES_KEY, F.inline_outer("days"))
     return days.where(F.col("reference_date").isNotNull())
 

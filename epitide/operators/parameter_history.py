@@ -22,7 +22,7 @@ def _with_history(rows: DataFrame) -> DataFrame:
 def validity(pmfs: DataFrame) -> DataFrame:
     """Every stored version with its length, its status as a PMF and, if valid, its mean."""
     value = F.col("value")
-    checked = pmfs.withColumns({"n_elements": length_or_zero(value), "status": pmf_status(value)})
+    checked = pmfs.withColumns({"n_elements": length_or_zero(value), "status": pmf_status("value")})
     mean = F.when(F.col("status") == "ok", mean_days(value))
     return checked.withColumn("mean_days", mean).drop("value")
 
@@ -30,7 +30,7 @@ def validity(pmfs: DataFrame) -> DataFrame:
 def left_truncated_generation_intervals(pmfs: DataFrame) -> DataFrame:
     """The valid generation intervals without same-day transmission, and the mass that removes."""
     value = F.col("value")
-    valid = pmfs.where((F.col("parameter") == "generation_interval") & (pmf_status(value) == "ok"))
+    valid = pmfs.where((F.col("parameter") == "generation_interval") & (pmf_status("value") == "ok"))
     return valid.select(
         "geo_value",
         "disease",
@@ -76,7 +76,7 @@ def screen_updates(pmfs: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(F.max("start_date").alias("last_start"), F.max("end_date").alias("last_end"))
     )
     late = F.when(F.expr("start_date <= last_start OR start_date < last_end"), "late")
-    reason = F.coalesce(F.nullif(pmf_status(F.col("value")), F.lit("ok")), late)
+    reason = F.coalesce(F.nullif(pmf_status("value"), F.lit("ok")), late)
     return (
         _with_history(updates.dropDuplicates(["update_id"]))
         .join(recorded, "history", "left")

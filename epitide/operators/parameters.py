@@ -7,7 +7,9 @@ from epitide.domain import PARAMETERS, SERIES_KEY
 from epitide.functions.dates import iso_date
 from epitide.functions.pmf import pmf_status, total_variation
 
-_LOOKUP_KEY = [*SERIES_KEY, "as_of"]
+# Right truncation is kept per place and report; the other two hold for a disease everywhere.
+_LOCAL, _LOCAL_KEY = "right_truncation", [*SERIES_KEY, "as_of"]
+_SHARED, _SHARED_KEY = ("generation_interval", "delay"), ["disease", "as_of"]
 _SAME_PMF = 1e-9
 
 
@@ -23,56 +25,66 @@ def attach_parameters(
     if as_of is None:
         as_of = iso_date(F.substring("parameters.as_of_date", 1, 10))
     dated = tasks.withColumn("as_of", as_of)
-    in_force = _versions_in_force(dated.select(_LOOKUP_KEY).distinct(), pmfs)
     return (
-        dated.join(in_force, _LOOKUP_KEY, "left")
+        dated.join(_shared_versions(dated, pmfs), _SHARED_KEY, "left")
+        .join(_local_versions(dated, pmfs), _LOCAL_KEY, "left")
         .withColumn(name, F.struct(*map(_lookup_result, PARAMETERS)))
-        .drop("as_of", "in_force")
+        .drop("as_of", *PARAMETERS)
     )
 
 
-def _versions_in_force(lookups: DataFrame, pmfs: DataFrame) -> DataFrame:
-    """Per lookup key, `in_force`: a map from parameter to the version found and its status.
+def _candidates(lookups: DataFrame, pmfs: DataFrame, scope: list[str]) -> DataFrame:
+    """Each distinct lookup with every `version` of its scope that is in force on its as-of day.
 
-    Tasks with equal keys and copies of a version are both collapsed before the range join, so
-    neither a popular series nor a much repeated row multiplies its work.
+    Equal lookups and `copies` of a version are both collapsed before the range join, so neither a
+    popular series nor a much repeated row multiplies its work.
     """
-    parameter = F.col("parameter")
-    by_place = parameter == "right_truncation"
-    # Right truncation is kept per place and the others for no place. Wrapped in a struct, a null
-    # place equals a null place and can be part of an equi-join key.
-    scope = F.struct(F.when(by_place, F.col("geo_value")).alias("place")).alias("scope")
-    versions = (
-        pmfs.where(by_place == F.col("geo_value").isNotNull())
-        .groupBy(parameter, "disease", scope, "start_date", "end_date", "reference_date")
-        .agg(F.count("*").alias("copies"), F.max("value").alias("pmf"))
+    versions = pmfs.groupBy(*scope, "parameter", "start_date", "end_date", "reference_date").agg(
+        F.expr("count(*) AS copies"),
+        F.expr("struct(reference_date, start_date, max(value) AS pmf) AS version"),
     )
-    wanted = lookups.withColumn("parameter", F.explode(F.lit(list(PARAMETERS)))).select("*", scope)
-    candidates = wanted.join(versions, ["parameter", "disease", "scope"]).where(
-        F.expr("start_date <= as_of AND (end_date > as_of OR end_date IS NULL)")
-        & (~by_place | F.expr("reference_date <= report_date OR reference_date IS NULL"))
-    )
-    chosen = candidates.groupBy(*_LOOKUP_KEY, parameter).agg(
-        F.sum("copies").alias("n_candidates"),
-        F.max(F.struct("reference_date", "start_date", "pmf")).alias("newest"),
+    in_force = "start_date <= as_of AND (end_date > as_of OR end_date IS NULL)"
+    return lookups.distinct().join(versions, scope).where(in_force)
+
+
+def _shared_versions(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
+    """A column per shared distribution: its checked version, if exactly one is in force."""
+    stored = pmfs.where(F.col("parameter").isin(*_SHARED) & F.col("geo_value").isNull())
+    only = F.expr("if(sum(copies) = 1, first(version, true), NULL)")
+    return (
+        _candidates(tasks.select(_SHARED_KEY), stored, ["disease"])
+        .withColumn("version", _checked_version())
+        .groupBy(_SHARED_KEY)
+        .pivot("parameter", list(_SHARED))
+        .agg(only)
     )
-    # Among several right-truncation estimates the newest wins; elsewhere they are an error.
-    status = F.when(by_place | (F.col("n_candidates") == 1), pmf_status(F.col("newest.pmf")))
-    entry = F.struct(parameter, F.col("newest").withField("status", status))
-    return chosen.groupBy(_LOOKUP_KEY).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("in_force")
+
+
+def _local_versions(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
+    """The checked version of the newest right-truncation estimate that a report can know."""
+    stored = pmfs.where(F.col("parameter") == _LOCAL)
+    return (
+        _candidates(tasks.select(_LOCAL_KEY), stored, ["disease", "geo_value"])
+        .where("reference_date <= report_date OR reference_date IS NULL")
+        .groupBy(_LOCAL_KEY)
+        .agg(F.max("version").alias("version"))
+        .select(*_LOCAL_KEY, _checked_version().alias(_LOCAL))
     )
 
 
+def _checked_version() -> Column:
+    return F.col("version").withField("status", pmf_status("version.pmf"))
+
+
 def _lookup_result(parameter: str) -> Column:
-    path, found = f"parameters.{PARAMETERS[parameter]}.path", f"in_force['{parameter}']"
-    usable = f"if({path} IS NOT NULL AND {found}.status = 'ok', {found}, NULL)"
+    path = f"parameters.{PARAMETERS[parameter]}.path"
+    usable = f"if({path} IS NOT NULL AND {parameter}.status = 'ok', {parameter}, NULL)"
     return F.expr(
         f"""struct(
             CASE
                 WHEN {path} IS NULL THEN 'not_specified'
                 WHEN as_of IS NULL THEN 'wrapped_error'
-                ELSE coalesce({found}.status, 'not_one_row_returned')
+                ELSE coalesce({parameter}.status, 'not_one_row_returned')
             END AS status,
             {usable}.start_date AS start_date,
             {usable}.reference_date AS reference_date,

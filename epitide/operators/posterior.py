@@ -10,6 +10,8 @@ from epitide.operators.order_statistics import group_size, quantile, sorted_slic
 from epitide.sources.schemas import SAMPLES, SUMMARIES
 
 LABELS = ["geo_value", "model", "disease"]
+# The columns of a task that its strips carry into the outputs; see `interval_widths`.
+TASK_LABELS = ["task_id", "job_id", *LABELS, "widths"]
 
 _SUMMARY_DUST = 1e-12
 _RESIDUAL_DUST = 1e-9
@@ -20,16 +22,12 @@ def interval_widths() -> Column:
     return F.array_distinct(F.filter("quantile_width", lambda width: (width > 0) & (width < 1)))
 
 
-def task_labels() -> list[Column | str]:
-    """The columns of a task that its strips carry into the outputs."""
-    return ["task_id", "job_id", *LABELS, interval_widths().alias("widths")]
-
-
 def labelled_strips(
     tasks: DataFrame, draws: DataFrame, dates: DataFrame, *variables: str
 ) -> DataFrame:
-    """The dated strips of `tasks` with `task_labels`, for the given quantities or for all."""
-    index = reshape.block_index(draws, dates, tasks.select(task_labels()))
+    """The dated strips of `tasks` with `TASK_LABELS`, for the given quantities or for all."""
+    labels = tasks.withColumn("widths", interval_widths()).select(TASK_LABELS)
+    index = reshape.block_index(draws, dates, labels)
     return reshape.strips(draws, index, variables or tuple(reshape.QUANTITIES))
 
 
@@ -72,9 +70,11 @@ def with_observations(strips: DataFrame, observed: DataFrame) -> DataFrame:
     return strips.drop("widths").unionByName(single, allowMissingColumns=True)
 
 
-def samples(strips: DataFrame, observed: DataFrame) -> DataFrame:
-    """Every draw beside the observations, in the schema `SAMPLES`."""
-    return reshape.one_row_per_draw(with_observations(strips, observed)).select(SAMPLES.names)
+def samples(tasks: DataFrame, draws: DataFrame, dates: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every draw of `tasks` beside the observations, in the schema `SAMPLES`."""
+    index = reshape.block_index(draws, dates, tasks.select("task_id", *LABELS))
+    both = reshape.gather(draws, index).unionByName(observed, allowMissingColumns=True)
+    return both.select(SAMPLES.names)
 
 
 def intervals(strips: DataFrame, most_draws: int) -> DataFrame:
@@ -137,9 +137,7 @@ def weekly_totals(tasks: DataFrame, draws: DataFrame, dates: DataFrame) -> DataF
     date = reshape.calendar_of(reshape.PREDICTED_NOWCAST)[F.col("position") + 1]
     week = ["task_id", "weeks_ahead", "week_end"]
     totals = (
-        reshape.in_blocks(draws)
-        .repartition(*reshape.BLOCK_KEY)
-        .join(index, reshape.BLOCK_KEY)
+        reshape.with_index(reshape.in_blocks(draws), index)
         .select("*", F.posexplode(vector).alias("position", "value"))
         .withColumn("weeks_ahead", F.ceil(F.datediff(date, "max_reference_date") / 7).cast("int"))
         .withColumn("week_end", F.date_add("max_reference_date", 7 * F.col("weeks_ahead")))

@@ -1,8 +1,8 @@
 """Daily case series of places, the nation and tasks, summed from facility counts.
 
-Facility rows are summed per place before anything else happens to them. The nation and every
-task are served from those sums, so neither a very large place nor a very popular series costs
-more than one scan with map-side aggregation.
+Facility rows are summed before anything else happens to them, and every task is served from those
+sums. So neither a very large place nor a very popular series costs more than one scan with
+map-side aggregation.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,9 @@ from epitide.functions.labels import is_place, recode
 
 def visit_rows(counts: DataFrame) -> DataFrame:
     """Emergency visits of the modelled diseases, relabelled with their public names."""
-    disease = F.col("disease")
-    wanted = (F.col("metric") == VISITS_METRIC) & disease.isin(*DISEASE_BY_FEED_LABEL)
-    return counts.where(wanted).withColumn("disease", recode(disease, DISEASE_BY_FEED_LABEL))
+    wanted = (F.col("metric") == VISITS_METRIC) & F.col("disease").isin(*DISEASE_BY_FEED_LABEL)
+    renamed = {feed: public for feed, public in DISEASE_BY_FEED_LABEL.items() if feed != public}
+    return counts.where(wanted).replace(renamed, subset="disease")
 
 
 def reports_named_by(tasks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -53,25 +53,25 @@ def national_series(counts: DataFrame) -> DataFrame:
 
 
 def all_series(counts: DataFrame) -> DataFrame:
-    """`place_series` and `national_series` together, from a single scan."""
-    totals = for_place_and_nation(point_totals(visit_rows(counts)))
-    return totals.groupBy(POINT_KEY).agg(F.sum("confirm").alias("confirm"))
+    """`place_series` and `national_series` together, from one scan and one shuffle."""
+    return point_totals(for_place_and_nation(visit_rows(counts)))
 
 
 def attach_series(tasks: DataFrame, series: DataFrame) -> DataFrame:
-    """Add `observed`: the task's (reference_date, confirm) points in its window, by date.
+    """Add `observed`: the task's (reference_date, confirm) points in its window, in any order.
 
     A series has at most one point per calendar day, so it fits in the task's row, and everything
     that follows for the task needs no further shuffle. Series that come in variants name them in
     further columns, which the tasks must have too.
     """
     key = series.drop("reference_date", "confirm").columns
-    points = F.sort_array(F.collect_list(F.struct("reference_date", "confirm")))
+    points = F.collect_list(F.struct("reference_date", "confirm"))
     packed = series.groupBy(key).agg(points.alias("observed"))
-    first, last = F.col("min_reference_date"), F.col("max_reference_date")
-    in_window = F.filter("observed", lambda point: point["reference_date"].between(first, last))
-    joined = tasks.join(packed, key, "left")
-    return joined.withColumn("observed", F.coalesce(in_window, F.array()))
+    in_window = """filter(
+        coalesce(observed, array()),
+        day -> day.reference_date >= min_reference_date AND day.reference_date <= max_reference_date
+    )"""
+    return tasks.join(packed, key, "left").withColumn("observed", F.expr(in_window))
 
 
 def task_series(tasks: DataFrame) -> DataFrame:

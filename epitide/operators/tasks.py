@@ -5,63 +5,98 @@ from pyspark.sql import functions as F
 
 from epitide.domain import DISEASES, PARAMETERS
 from epitide.functions.low_counts import is_low, last_two_weeks, task_is_low, task_threshold
-from epitide.functions.numbers import is_finite
 from epitide.functions.pmf import with_leading_zero
-from epitide.operators.exclusions import attach_exclusions
+from epitide.operators.exclusions import apply_exclusions, attach_exclusions
 from epitide.operators.parameters import attach_parameters, first_failed_lookup, looked_up_pmf
-from epitide.operators.partitioning import spread
 from epitide.operators.series import attach_series, with_missing_dates
 from epitide.sources.schemas import SAMPLER_OPTIONS, TASK_DATES
 
 READY = "ready"
+IS_READY = f"status = '{READY}'"
+
+# What stops a task, as status -> condition, in the order in which a run meets it. The lookups of
+# the distributions come between the inputs and the settings.
+_SERIES_ERRORS = {
+    "unknown_disease": f"disease NOT IN {DISEASES}",
+    "empty_return": "size(observed) = 0",
+}
+_INPUT_ERRORS = _SERIES_ERRORS | {
+    "file_not_found": "exclusions.path IS NOT NULL AND NOT exclusions_found",
+    "Missing_GI": "parameters.generation_interval.path IS NULL",
+}
+_SETTINGS_ERRORS = {
+    "missing_sampler_keys": " OR ".join(f"sampler_opts.{n} IS NULL" for n in SAMPLER_OPTIONS.names),
+    "failing_fit": """(
+        priors.rt.mean > 0 AND priors.rt.mean < double('inf')
+        AND priors.rt.sd > 0 AND priors.rt.sd < double('inf')
+        AND horizon >= 0 AND sampler_opts.iter_warmup >= 0
+        AND sampler_opts.chains >= 1 AND sampler_opts.iter_sampling >= 1
+    ) IS NOT TRUE""",
+}
+# What a task that runs has to tell, by severity, as finding -> (condition, detail).
+_FINDINGS = {
+    "warning": {
+        "incomplete_return": (
+            "size(missing_dates) > 0",
+            "'No counts for ' || array_join(missing_dates::array<string>, ', ')",
+        ),
+        "gi_first_not_zero": (
+            "get(lookups.generation_interval.pmf, 0) != 0",
+            "'The generation interval allows same-day transmission; a 0 was put in front'",
+        ),
+        "right_trunc_too_long": (
+            "array_size(lookups.right_truncation.pmf) > size(observed)",
+            "'Right truncation was cut to the ' || size(observed) || ' days of the series'",
+        ),
+    },
+    "info": {
+        "no_delay": ("parameters.delay_interval.path IS NULL", "'Visits follow infection at once'"),
+        "no_right_truncation": ("parameters.right_truncation.path IS NULL", "'Counts are final'"),
+        "no_exclusions": ("exclusions.path IS NULL", "'No outlier file is named; all days count'"),
+    },
+}
 
 
 def prepare(
     tasks: DataFrame, series: DataFrame, points: DataFrame | None, pmfs: DataFrame
 ) -> DataFrame:
-    """One self-contained row per task: its config, series, exclusions, distributions and status.
+    """One self-contained row per task: its config, series, exclusions, distributions and status."""
+    return with_series_and_status(with_static_inputs(tasks, points, pmfs), series)
+
+
+def with_static_inputs(tasks: DataFrame, points: DataFrame | None, pmfs: DataFrame) -> DataFrame:
+    """Add what a task needs besides counts: its distributions and the days to exclude."""
+    return attach_exclusions(attach_parameters(tasks, pmfs), points)
+
+
+def with_series_and_status(tasks: DataFrame, series: DataFrame) -> DataFrame:
+    """Add to tasks `with_static_inputs` their series and the verdict on them.
 
     `status` is the first error that would stop the task, in the order in which a run meets them,
     or 'ready'. `failed_parameter` names the distribution if its lookup is that error. Rows are
-    spread by task id, so tasks that share a series are not all modelled by one executor.
+    partitioned by task, so tasks that share a series are not all modelled by one executor.
     """
-    with_inputs = attach_exclusions(attach_series(attach_parameters(tasks, pmfs), series), points)
-    input_error, failed_lookup = _input_error(), first_failed_lookup()
-    status = F.coalesce(input_error, failed_lookup["status"], _settings_error(), F.lit(READY))
+    with_inputs = apply_exclusions(attach_series(tasks, series).repartition("task_id"))
+    input_error, failed_lookup = _first_error(_INPUT_ERRORS), first_failed_lookup()
+    settings_error = _first_error(_SETTINGS_ERRORS)
+    status = F.coalesce(input_error, failed_lookup["status"], settings_error, F.lit(READY))
     failed_parameter = F.when(input_error.isNull(), failed_lookup["parameter"])
-    verdict = {"status": status, "failed_parameter": failed_parameter}
-    return spread(with_inputs, "task_id").withColumns(verdict)
-
+    return with_inputs.withColumns({"status": status, "failed_parameter": failed_parameter})
 
-def series_error(n_days: Column) -> Column:
-    """The first two checks of a task, which need only its disease and its number of days."""
-    unknown = ~F.col("disease").isin(*DISEASES)
-    return F.when(unknown, "unknown_disease").when(n_days == 0, "empty_return")
 
-
-def _input_error() -> Column:
-    return (
-        series_error(F.size("observed"))
-        .when(F.expr("exclusions.path IS NOT NULL AND NOT exclusions_found"), "file_not_found")
-        .when(F.col("parameters.generation_interval.path").isNull(), "Missing_GI")
-    )
+def status_without_counts(tasks: DataFrame) -> DataFrame:
+    """Add the `status` that tasks have for as long as no count of their series is known."""
+    return tasks.withColumn("observed", F.array()).withColumn("status", _first_error(_SERIES_ERRORS))
 
 
-def _settings_error() -> Column:
-    unset = " OR ".join(f"sampler_opts.{option} IS NULL" for option in SAMPLER_OPTIONS.names)
-    prior = F.array("priors.rt.mean", "priors.rt.sd")
-    usable = F.forall(prior, lambda number: (number > 0) & is_finite(number)) & F.expr(
-        """horizon >= 0 AND sampler_opts.iter_warmup >= 0
-           AND sampler_opts.chains >= 1 AND sampler_opts.iter_sampling >= 1"""
-    )
-    return F.when(F.expr(unset), "missing_sampler_keys").when(
-        ~usable.eqNullSafe(True), "failing_fit"
-    )
+def _first_error(conditions: dict[str, str]) -> Column:
+    cases = (f"WHEN {condition} THEN '{status}'" for status, condition in conditions.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def is_ready() -> Column:
     """Whether a prepared task can run."""
-    return F.col("status") == READY
+    return F.expr(IS_READY)
 
 
 def with_model_inputs(prepared: DataFrame) -> DataFrame:
@@ -88,41 +123,19 @@ def runnable(prepared: DataFrame) -> DataFrame:
 
 def with_findings(prepared: DataFrame) -> DataFrame:
     """Add `findings`, an array of what a ready task warns of: (finding, severity, detail)."""
-
-    def finding(name: str, severity: str, applies: Column, detail: Column | str) -> Column:
-        fields = {"finding": name, "severity": severity, "detail": detail}
-        return F.when(applies, F.struct(*(F.lit(v).alias(k) for k, v in fields.items())))
-
-    def skipped(name: str, setting: str, detail: str) -> Column:
-        return finding(name, "info", F.col(f"{setting}.path").isNull(), detail)
-
-    n_days, missing = F.size("days"), F.col("missing_dates")
-    truncation_days = F.array_size(looked_up_pmf("right_truncation"))
-    findings = F.array(
-        finding(
-            "incomplete_return",
-            "warning",
-            F.size(missing) > 0,
-            F.concat(F.lit("No counts for "), F.array_join(missing.cast("array<string>"), ", ")),
-        ),
-        finding(
-            "gi_first_not_zero",
-            "warning",
-            F.get(looked_up_pmf("generation_interval"), 0) != 0,
-            "The generation interval allows same-day transmission; a 0 was put in front",
-        ),
-        finding(
-            "right_trunc_too_long",
-            "warning",
-            truncation_days > n_days,
-            F.format_string("Right truncation was cut from %d to %d days", truncation_days, n_days),
-        ),
-        skipped("no_delay", "parameters.delay_interval", "Visits are taken to follow at once"),
-        skipped("no_right_truncation", "parameters.right_truncation", "Counts are taken as final"),
-        skipped("no_exclusions", "exclusions", "No outlier file is named; all days are used"),
+    findings = (
+        F.expr(
+            f"""if(
+                {IS_READY} AND {condition},
+                struct('{name}' AS finding, '{severity}' AS severity, {detail} AS detail),
+                NULL
+            )"""
+        )
+        for severity, kinds in _FINDINGS.items()
+        for name, (condition, detail) in kinds.items()
     )
-    applicable = F.when(is_ready(), F.array_compact(findings)).otherwise(F.array())
-    return with_missing_dates(prepared).withColumn("findings", applicable).drop("missing_dates")
+    found = with_missing_dates(prepared).withColumn("findings", F.array_compact(F.array(*findings)))
+    return found.drop("missing_dates")
 
 
 def warnings(prepared: DataFrame) -> DataFrame:

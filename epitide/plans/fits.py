@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import diagnostics, draws, estimates, posterior, scoring
 from epitide.operators.series import all_series
-from epitide.plans.inputs import current_estimates, reviewed_tasks
+from epitide.plans.inputs import current_estimates, fitted_tasks
 from epitide.sources.tables import Tables
 
 
 def gather_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws as a long table, with public names, draw numbers and calendar dates."""
     tables = Tables(spark, data_dir)
-    return draws.gather(tables.fit_draws, tables.fit_dates)
+    return draws.gather(tables.fit_draws, draws.block_index(tables.fit_draws, tables.fit_dates))
 
 
-def _strips_and_observations(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    fit = tables.fit_draws, tables.fit_dates
-    strips = posterior.labelled_strips(tables.task_configs, *fit)
-    return strips, posterior.fitted_observations(reviewed_tasks(tables), *fit)
+def _observations(tables: Tables) -> DataFrame:
+    tasks = fitted_tasks(tables, tables.fit_draws)
+    return posterior.fitted_observations(tasks, tables.fit_draws, tables.fit_dates)
 
 
 def posterior_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard samples table: every draw beside the observations that the model saw."""
-    return posterior.samples(*_strips_and_observations(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    fit = tables.fit_draws, tables.fit_dates
+    return posterior.samples(tables.task_configs, *fit, _observations(tables))
 
 
 def posterior_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard summaries table: exact medians and intervals beside the observations."""
     tables = Tables(spark, data_dir)
-    strips, observed = _strips_and_observations(tables)
-    return posterior.summaries(strips, observed, draws.most_draws(tables.fit_draws)).drop("job_id")
+    strips = posterior.labelled_strips(tables.task_configs, tables.fit_draws, tables.fit_dates)
+    most_draws = draws.most_draws(tables.fit_draws)
+    return posterior.summaries(strips, _observations(tables), most_draws).drop("job_id")
 
 
 def approx_posterior_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +58,14 @@ def split_rhat(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard diagnostics table: eight checks of each fitted task."""
     tables = Tables(spark, data_dir)
-    tasks = reviewed_tasks(tables)
+    tasks = fitted_tasks(tables, tables.fit_draws)
     return diagnostics.fit_diagnostics(tasks, tables.fit_draws, tables.sampler_steps)
 
 
 def observed_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's reported visits beside the visits that the fit expected to be reported."""
     tables = Tables(spark, data_dir)
-    tasks = reviewed_tasks(tables)
+    tasks = fitted_tasks(tables, tables.fit_draws)
     return posterior.observed_versus_expected(tasks, tables.fit_draws, tables.fit_dates)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from epitide.operators import estimates
-from epitide.operators.exclusions import attach_exclusions
+from epitide.operators.draws import draw_counts
+from epitide.operators.exclusions import apply_exclusions, attach_exclusions
 from epitide.operators.series import all_series, attach_series
 from epitide.operators.tasks import prepare, runnable
 from epitide.sources.tables import Tables
@@ -14,9 +15,17 @@ def observed_tasks(tables: Tables) -> DataFrame:
     return attach_series(tables.task_configs, all_series(tables.facility_counts))
 
 
-def reviewed_tasks(tables: Tables) -> DataFrame:
-    """Every task with its series after exclusions."""
-    return attach_exclusions(observed_tasks(tables), tables.point_exclusions)
+def reviewed_tasks(tables: Tables, tasks: DataFrame | None = None) -> DataFrame:
+    """Every task, or each of `tasks`, with its series after exclusions."""
+    chosen = tables.task_configs if tasks is None else tasks
+    listed = attach_exclusions(chosen, tables.point_exclusions)
+    return apply_exclusions(attach_series(listed, all_series(tables.facility_counts)))
+
+
+def fitted_tasks(tables: Tables, draws: DataFrame) -> DataFrame:
+    """The `reviewed_tasks` that have draws."""
+    fitted = tables.task_configs.join(draw_counts(draws), "task_id", "left_semi")
+    return reviewed_tasks(tables, fitted)
 
 
 def prepared_tasks(tables: Tables) -> DataFrame:

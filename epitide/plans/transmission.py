@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.functions.arrays import total
+from epitide.functions.curves import by_day
 from epitide.models import deconvolution, nowcast, weekday_trend, window_draws, window_rt
-from epitide.operators.draws import one_row_per_draw
+from epitide.operators.draws import PREDICTED_NOWCAST, RT, one_row_per_draw
 from epitide.operators.facilities import series_for, with_min_days
 from epitide.operators.requests import production_tasks
 from epitide.operators.scoring import nowcast_errors
@@ -22,7 +23,7 @@ def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curves(tasks: DataFrame, *names: str) -> DataFrame:
-    return nowcast.by_day(tasks, *names).select(*_TASK_DAY, *names)
+    return by_day(tasks, *names).select(*_TASK_DAY, *names)
 
 
 def truncation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def activity_filter_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFram
     )
     series = series_for(both_ways, reports_named_by(requested, tables.facility_counts))
     prepared = with_model_inputs(prepare(both_ways, series, None, tables.parameter_pmfs))
-    figures = {"visits": total(F.col("observed.confirm"), "long"), "rt": F.col("latest.rt_mean")}
+    figures = {"visits": total(F.col("observed.confirm"), "long"), "rt": F.col("rt_mean")}
     sides = {"all": ~filtered, "active": filtered}
     return (
         window_rt.with_latest(nowcast.with_nowcast(prepared))
@@ -110,14 +111,16 @@ def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rt_posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible posterior draws of Rt for every task and day."""
-    strips = window_draws.rt_strips(window_draws.with_curves(_tasks(spark, data_dir)))
-    return one_row_per_draw(strips).select(*_TASK_DAY, F.col("_draw").cast("int"), "value")
+    curves = window_rt.with_posteriors(nowcast.with_nowcast(_tasks(spark, data_dir)))
+    rows = one_row_per_draw(window_draws.strips(curves, RT))
+    return rows.select(*_TASK_DAY, F.col("_draw").cast("int"), "value")
 
 
 def predictive_case_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible draws of each day's final count, over the window and the horizon."""
-    strips = window_draws.case_strips(window_draws.with_curves(_tasks(spark, data_dir)))
-    rows = one_row_per_draw(strips)
+    curves = window_draws.with_expected_nowcast(nowcast.with_nowcast(_tasks(spark, data_dir)))
+    strips = window_draws.strips(curves, PREDICTED_NOWCAST)
+    rows = one_row_per_draw(strips.withColumn("expected", F.get("expected_nowcast", "day")))
     return rows.select(*_TASK_DAY, F.col("_draw").cast("int"), "expected", "value")
 
 

@@ -45,7 +45,7 @@ class StandingTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition.cast("string")
+        self._partition = partition
         self._storage = Storage(spark)
 
     def version(self) -> int:
@@ -58,8 +58,9 @@ class StandingTable:
         return self._rows(self._open(version), partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that rows would fall in."""
-        return rows.agg(F.collect_set(self._partition)).first()[0]
+        """The partitions that rows would fall in; at most one per calendar day or bucket."""
+        found = rows.select(self._partition.alias("part")).distinct()
+        return [str(row.part) for row in found.collect()]
 
     def merge(
         self,

@@ -1,7 +1,10 @@
 """Running a stream: its source, its checkpoint, and the replay of a stored table through it."""
 
+import math
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,26 +74,28 @@ def replay(
 ) -> DataFrame:
     """Feed stored tables to a streaming job in several deliveries, and return its result.
 
-    This shows what a job makes of past data before it goes live. Rows are dealt out by hash, so
-    they arrive in no useful order, and the job stops and restarts between deliveries.
+    This shows what a job makes of past data before it goes live. Rows land in the order in which
+    they are stored, cut anywhere, and the job stops and restarts between deliveries.
     """
     spark = tables[0].sparkSession
     storage = Storage(spark)
-    waiting = [_deal_out(table, deliveries) for table in tables]
+    waiting = [_cut_into_files(table, deliveries) for table in tables]
     landings = [scratch_folder(spark, "landing") for _ in tables]
     streams = [read_landing(spark, at, table.schema) for at, table in zip(landings, tables)]
     job = define(*streams, scratch_folder(spark, "stream"))
-    for number in range(deliveries):
-        for source, landing in zip(waiting, landings):
-            delivery = join(source, f"delivery={number}")
-            if storage.exists(delivery):
-                storage.move(delivery, join(landing, str(number)))
+    for delivery in zip(*waiting):
+        for files, landing in zip(delivery, landings):
+            for file in files:
+                storage.move(file, join(landing, posixpath.basename(file)))
         job.catch_up()
     return job.result()
 
 
-def _deal_out(table: DataFrame, deliveries: int) -> str:
-    folder = join(scratch_folder(table.sparkSession, "deliveries"), "rows")
-    delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
-    table.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
-    return folder
+def _cut_into_files(table: DataFrame, deliveries: int) -> list[list[str]]:
+    """Copy a table to scratch files, and give the paths that make up each delivery."""
+    spark = table.sparkSession
+    folder = join(scratch_folder(spark, "deliveries"), "rows")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / deliveries)).parquet(folder)
+    files = [join(folder, name) for name in Storage(spark).names(folder)]
+    cuts = [len(files) * number // deliveries for number in range(deliveries + 1)]
+    return [files[start:end] for start, end in pairwise(cuts)]

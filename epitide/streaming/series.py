@@ -17,15 +17,22 @@ from epitide.domain import (
     TEST_DISEASE,
     TEST_LOW_COUNT_THRESHOLD,
 )
+from epitide.functions.curves import derive
 from epitide.functions.dates import in_modelling_period
 from epitide.functions.labels import recode
 from epitide.functions.low_counts import is_low, last_two_weeks
 from epitide.models.nowcast import with_nowcast
 from epitide.models.window_rt import with_latest
 from epitide.operators.merging import replace_by, tagged_union
-from epitide.operators.series import for_place_and_nation, place_series, point_totals, visit_rows
-from epitide.operators.tasks import prepare, series_error, with_model_inputs
+from epitide.operators.series import all_series, for_place_and_nation, place_series, visit_rows
+from epitide.operators.tasks import (
+    status_without_counts,
+    with_model_inputs,
+    with_series_and_status,
+    with_static_inputs,
+)
 from epitide.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, array_of, record
+from epitide.sources.scratch import materialize
 from epitide.sources.standing_table import StandingTable
 from epitide.sources.storage import join
 from epitide.sources.tables import Tables
@@ -139,40 +146,33 @@ def _refreshed_flags(stored: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def rt_updates_job(counts: DataFrame, folder: str, static: Tables) -> StreamJob:
-    """Keep the status and latest Rt of the tasks in `static`, redoing those that get new counts."""
-    spark, report = counts.sparkSession, F.col("report_date")
-    points = point_totals(for_place_and_nation(visit_rows(counts)))
+    """Keep the status and latest Rt of the tasks in `static`, redoing those that get new counts.
+
+    The tasks' distributions and exclusions are looked up once, when the job is defined.
+    """
+    spark, report, points = counts.sparkSession, F.col("report_date"), all_series(counts)
     series = StandingTable(spark, join(folder, "series"), points.schema, report)
     estimates = StandingTable(spark, join(folder, "table"), _ESTIMATES, report)
+    tasks = with_static_inputs(static.task_configs, static.point_exclusions, static.parameter_pmfs)
+    tasks = materialize(tasks)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         reports = series.partitions_of(changed)
         series.merge(changed, replace_by(POINT_KEY), batch_id, reports)
-        moved = changed.select(SERIES_KEY).distinct()
-        touched = static.task_configs.join(moved, SERIES_KEY, "left_semi")
-        prepared = prepare(
-            touched, series.read(reports), static.point_exclusions, static.parameter_pmfs
-        )
-        refreshed = with_latest(with_nowcast(with_model_inputs(prepared))).select(
-            "task_id",
-            report,
-            "status",
-            F.size("observed").cast("long").alias("n_days"),
-            "latest.rt_mean",
-            "latest.rt_sd",
-        )
+        touched = tasks.join(changed.select(SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+        prepared = with_model_inputs(with_series_and_status(touched, series.read(reports)))
+        refreshed = derive(with_latest(with_nowcast(prepared)), n_days="bigint(size(observed))")
 
         def replace_touched(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             return stored.join(touched, "task_id", "left_anti").unionByName(incoming)
 
-        estimates.merge(refreshed, replace_touched, batch_id, reports)
+        estimates.merge(refreshed.select(_ESTIMATES.names), replace_touched, batch_id, reports)
 
     def every_task() -> DataFrame:
-        n_days = F.coalesce("n_days", F.lit(0))
-        status = F.coalesce("status", series_error(n_days))
-        return static.task_configs.join(estimates.read(), "task_id", "left").select(
-            "task_id", status.alias("status"), n_days.alias("n_days"), "rt_mean", "rt_sd"
-        )
+        known = estimates.read().drop("report_date")
+        waiting = status_without_counts(tasks.join(known, "task_id", "left_anti"))
+        unseen = waiting.selectExpr("task_id", "status", "0L AS n_days")
+        return known.unionByName(unseen, allowMissingColumns=True)
 
     return StreamJob(folder, points, apply, every_task)
 
