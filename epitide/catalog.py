@@ -4,7 +4,16 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
-from epitide.jobs import configs, counts, fitting, learning, publishing, release, runs
+from epitide.jobs import (
+    configs,
+    counts,
+    fitting,
+    learning,
+    publishing,
+    release,
+    runs,
+    stored_configs,
+)
 from epitide.jobs import parameters as parameter_jobs
 from epitide.jobs import review as review_jobs
 from epitide.plans import fits, parameters, reporting, review, series, tasks, transmission
@@ -24,9 +33,9 @@ def _entry_points(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-JOBS = _entry_points(
-    runs, configs, review_jobs, fitting, publishing, release, counts, parameter_jobs, learning
-)
+_RUNS = _entry_points(runs, stored_configs, fitting, publishing, release)
+_UPKEEP = _entry_points(configs, review_jobs, counts, parameter_jobs, learning)
+JOBS = _RUNS | _UPKEEP
 QUERIES = _entry_points(tasks, review, series, reporting, parameters, transmission, fits)
 REPLAYS = _entry_points(series_streams, monitors)
 EVERYTHING = JOBS | QUERIES | REPLAYS

@@ -47,6 +47,7 @@ _JOB_OPTIONS = {
     "active_only": {"action": "store_true", "help": "count only steadily reporting facilities"},
     "overwrite": {"action": argparse.BooleanOptionalAction, "help": "replace existing files"},
     "config_dir": {"help": "folder of JSON configs and outlier files, instead of stored_files"},
+    "named_inputs": {"action": "store_true", "help": "read the files that each config names"},
     "workbook_dir": {"help": "folder of .xlsx workbooks, instead of review_sheets"},
     "fit_dir": {"help": "folder of the sampler's tables, if not the data folder"},
     "job_id": {"help": "run only the configs whose path contains this"},

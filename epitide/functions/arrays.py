@@ -37,15 +37,15 @@ def finite_values(values: Column) -> Column:
     return reduce(F.array_remove, (math.nan, math.inf, -math.inf), F.array_compact(values))
 
 
-def median(values: Column) -> Column:
-    """The median of an array without nulls; the mean of the middle two if its length is even."""
+def middle(ordered: Column) -> Column:
+    """The middle of a sorted array; the mean of the middle two if its length is even."""
+    length = F.size(ordered)
+    below, above = F.shiftright(length - 1, 1), F.shiftright(length, 1)
+    return (F.get(ordered, below) + F.get(ordered, above)) / 2
 
-    def middle(ordered: Column) -> Column:
-        length = F.size(ordered)
-        below = F.get(ordered, F.shiftright(length - 1, 1))
-        above = F.get(ordered, F.shiftright(length, 1))
-        return (below + above) / 2
 
+def median(values: Column) -> Column:
+    """The median of an array without nulls."""
     return bind(F.sort_array(values), middle)
 
 

@@ -18,5 +18,5 @@ def spread(rows: DataFrame, *keys: str | Column, per_core: int = 1) -> DataFrame
 
 
 def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort rows over all cores. Ranges hold equally many rows, so they split a hot first key."""
-    return rows.repartitionByRange(cores(rows), *keys).sortWithinPartitions(*keys)
+    """Sort rows across partitions. Ranges hold equally many rows, so they split a hot first key."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

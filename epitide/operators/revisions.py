@@ -3,11 +3,11 @@
 The windows here run over summed series, whose partitions are bounded by the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.domain import DAY_KEY, PERIOD_DAYS, POINT_KEY, SERIES_KEY
-from epitide.functions.arrays import bind, median
+from epitide.functions.arrays import computed_once, median, middle
 from epitide.functions.dates import report_lag
 from epitide.functions.labels import is_place
 from epitide.functions.numbers import sum_or_zero
@@ -81,32 +81,29 @@ def _reports_with_last_week(counts: DataFrame) -> DataFrame:
     return calendar.select(F.explode(F.array_intersect("all", a_week_on)).alias("report_date"))
 
 
-def anomaly_scores(series: DataFrame) -> DataFrame:
-    """Add `baseline`, the median of the two weeks before a count, and its robust z-`score`.
+def anomaly_candidates(series: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
+    """The spikes and dips whose robust z-score against the two weeks before exceeds `min_score`.
 
-    The spread is the median absolute deviation, but at least Poisson noise and at least 1, so
-    that flat or tiny series raise no alarms. Both are null with too short a history.
+    The `baseline` is the median of these weeks. The spread is their median absolute deviation, but
+    at least Poisson noise and at least 1, so that flat or tiny series raise no alarms. That floor
+    alone clears nearly all counts, and only the others have their deviation worked out.
     """
     by_day = Window.partitionBy(SERIES_KEY).orderBy(F.unix_date("reference_date"))
-    history = F.col("history")
-
-    def judged(baseline: Column) -> Column:
-        deviation = median(F.transform(history, lambda count: F.abs(count - baseline)))
-        spread = F.greatest(deviation, F.sqrt(F.greatest(baseline, F.lit(1.0))))
-        score = (F.col("confirm") - baseline) / spread
-        return F.array(F.struct(baseline.alias("baseline"), score.alias("score")))
-
-    verdict = F.when(F.size(history) >= MIN_HISTORY, bind(median(history), judged))
     earlier = F.collect_list("confirm").over(by_day.rangeBetween(-HISTORY_DAYS, -1))
-    known = series.where(F.col("confirm").isNotNull())
-    return known.withColumn("history", earlier).select(*series.columns, F.inline_outer(verdict))
-
-
-def anomaly_candidates(series: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
-    """The spikes and dips whose score is beyond `min_score`."""
-    score = F.col("score")
-    unusual = anomaly_scores(series).where(F.abs(score) > min_score)
-    return unusual.withColumn("direction", F.when(score > 0, "spike").otherwise("dip"))
+    history, baseline, score = F.col("history"), F.col("baseline"), F.col("score")
+    excess, noise = F.col("confirm") - baseline, F.sqrt(F.greatest(baseline, F.lit(1.0)))
+    deviation = median(F.transform(history, lambda count: F.abs(count - baseline)))
+    return (
+        series.where(F.col("confirm").isNotNull())
+        .withColumn("history", earlier)
+        .where(F.size(history) >= MIN_HISTORY)
+        .withColumn("baseline", computed_once(middle(F.sort_array(history))))
+        .where(F.abs(excess) / noise > min_score)
+        .withColumn("score", computed_once(excess / F.greatest(deviation, noise)))
+        .where(F.abs(score) > min_score)
+        .withColumn("direction", F.when(score > 0, "spike").otherwise("dip"))
+        .drop("history")
+    )
 
 
 def latest_known(series: DataFrame) -> DataFrame:

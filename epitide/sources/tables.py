@@ -51,9 +51,10 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, shaped like `stored_files`, with paths relative to that folder."""
+    """The JSON and CSV files under a folder, shaped like `stored_files`, with relative paths."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{json,csv}")
     with reading(folder):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        files = reader.load(folder, "binaryFile")
     root = Storage(spark).qualified(folder)
     return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("path"),
