@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from epitide.sources import schemas
@@ -198,17 +197,3 @@ def calendar(first: date, times: int, task_id: str = "t") -> list[dict]:
         for name in ("imputed_reports", "R", "r")
         for day in range(times)
     ]
-
-
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns as tuples, sorted with nulls first."""
-    return [tuple(row) for row in frame.select(*columns).orderBy(*columns).collect()]
-
-
-def files_under(folder: Path) -> dict[str, int]:
-    """The visible files under a folder with their modification times."""
-    return {
-        str(path.relative_to(folder)): path.stat().st_mtime_ns
-        for path in folder.rglob("*")
-        if path.is_file() and not any(p[0] in "._" for p in path.relative_to(folder).parts)
-    }

@@ -31,19 +31,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """Realistic tables with a few hundred tasks."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.001")
+def large_sample_dir() -> str:
+    """Ten times as much, which the learned models need."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +53,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+def make_data(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Makes a data folder from lists of rows by table name; the other tables are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
 
