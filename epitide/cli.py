@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(function)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+        command.add_argument("--data", dest="data_dir", required=True, help="input folder")
         if name in catalog.JOBS:
             _add_job_options(command, function)
             command.set_defaults(run=partial(_run_job, function))
@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", nargs="+", required=True, help="one folder per input stream")
     stream.add_argument("--output", required=True, help="folder for the checkpoint and the tables")
     stream.add_argument("--data", dest="data_dir", help="folder of the static tables, if needed")
-    stream.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     stream.set_defaults(run=_run_stream)
     return parser
 

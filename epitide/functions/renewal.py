@@ -20,7 +20,7 @@ def weight_of(recent: str) -> str:
 
 
 def pressure_of(recent: str, weight: str) -> str:
-    """The infection pressure. Dividing by the weight keeps a gap from reading as a fall in cases."""
+    """The infection pressure. Dividing by the weight keeps a gap from reading as no cases."""
     cases = summed(f"zip_with({recent}, generation_interval, (n, p) -> coalesce(n * p, 0D))")
     return f"try_divide({cases}, {weight})"
 
@@ -37,7 +37,10 @@ def posterior_on(day: str, window: int | str, prior_sd: str = "priors.rt.sd") ->
 
 def moments(shape: str = "shape", rate: str = "rate") -> dict[str, str]:
     """Mean and standard deviation of such a posterior."""
-    return {"rt_mean": f"try_divide({shape}, {rate})", "rt_sd": f"try_divide(sqrt({shape}), {rate})"}
+    return {
+        "rt_mean": f"try_divide({shape}, {rate})",
+        "rt_sd": f"try_divide(sqrt({shape}), {rate})",
+    }
 
 
 def projected(cases: str, rt_by_day: str) -> str:

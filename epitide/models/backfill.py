@@ -109,7 +109,7 @@ def _with_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def _corrections() -> list[Column]:
-    """The features: what filling up would add, by count and by level, and what undoes an anomaly."""
+    """The features: what late visits would add, and what would undo an anomaly of the place."""
     count, share, level = F.col("first_count"), F.col("share"), F.col("level")
     place_count, usual = F.col("place_count"), F.col("place_level") * share
     noise = F.sqrt(usual + 1)
@@ -119,7 +119,8 @@ def _corrections() -> list[Column]:
 
     spike = degree((place_count - _SPIKE * usual - noise) / (usual / 2 + noise))
     dip = degree((_DIP * usual - place_count) / (usual / 10 + noise))
-    return [count / share - count, level * (1 - share), spike * (level - count / share), dip * level]
+    late_by_count, late_by_level = count / share - count, level * (1 - share)
+    return [late_by_count, late_by_level, spike * (level - count / share), dip * level]
 
 
 def _fit(training: DataFrame, corrections: list[Column]) -> list[float]:

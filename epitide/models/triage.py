@@ -34,12 +34,12 @@ def examples(decided: DataFrame, series: DataFrame) -> DataFrame:
         F.collect_list(counts_from(0)).alias("recent"),
         F.min(counts_from(_INCOMPLETE_DAYS)).alias("lowest"),
     )
-    features = bind(median(F.col("recent")), _features)
-    return labels.join(recent, SERIES_KEY).select(*SERIES_KEY, "dropped", features.alias("features"))
+    features = bind(median(F.col("recent")), _features).alias("features")
+    return labels.join(recent, SERIES_KEY).select(*SERIES_KEY, "dropped", features)
 
 
 def _features(usual: Column) -> Column:
-    """How far the highest and lowest recent count stand from the usual, as ratio and beyond noise."""
+    """How far the extreme recent counts stand from the usual, as a ratio and beyond noise."""
     highest, lowest = F.array_max("recent"), F.col("lowest")
 
     def beyond_noise(larger: Column, smaller: Column) -> Column:

@@ -67,11 +67,14 @@ def most_draws(draws: DataFrame) -> int:
 
 
 def calendars(dates: DataFrame) -> DataFrame:
-    """Per task, `calendars`: for each of `CALENDARS` a map from time index to date."""
+    """Per task, `calendars`: for each of `CALENDARS` a map with one entry per modelled day."""
     parameter, entry = F.col("parameter"), F.struct("time", "date")
-    maps = (F.map_from_entries(F.collect_set(F.when(parameter == name, entry))) for name in CALENDARS)
+
+    def dates_by_time(name: str) -> Column:
+        return F.map_from_entries(F.sort_array(F.collect_set(F.when(parameter == name, entry))))
+
     known = dates.where(parameter.isin(CALENDARS)).where("time IS NOT NULL AND date IS NOT NULL")
-    return known.groupBy("task_id").agg(F.array(*maps).alias("calendars"))
+    return known.groupBy("task_id").agg(F.array(*map(dates_by_time, CALENDARS)).alias("calendars"))
 
 
 def calendar_of(variable: str) -> Column:

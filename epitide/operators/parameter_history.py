@@ -30,8 +30,8 @@ def validity(pmfs: DataFrame) -> DataFrame:
 def left_truncated_generation_intervals(pmfs: DataFrame) -> DataFrame:
     """The valid generation intervals without same-day transmission, and the mass that removes."""
     value = F.col("value")
-    valid = pmfs.where((F.col("parameter") == "generation_interval") & (pmf_status("value") == "ok"))
-    return valid.select(
+    intervals = pmfs.where(F.col("parameter") == "generation_interval")
+    return intervals.where(pmf_status("value") == "ok").select(
         "geo_value",
         "disease",
         "start_date",

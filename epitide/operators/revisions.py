@@ -76,7 +76,8 @@ def largest_facility_revisions(counts: DataFrame, top: int = 3) -> DataFrame:
 
 
 def _reports_with_last_week(counts: DataFrame) -> DataFrame:
-    calendar = counts.select("report_date").distinct().agg(F.collect_set("report_date").alias("all"))
+    reports = counts.select("report_date").distinct()
+    calendar = reports.agg(F.collect_list("report_date").alias("all"))
     a_week_on = F.transform("all", lambda date: F.date_add(date, 7))
     return calendar.select(F.explode(F.array_intersect("all", a_week_on)).alias("report_date"))
 

@@ -86,7 +86,8 @@ def with_series_and_status(tasks: DataFrame, series: DataFrame) -> DataFrame:
 
 def status_without_counts(tasks: DataFrame) -> DataFrame:
     """Add the `status` that tasks have for as long as no count of their series is known."""
-    return tasks.withColumn("observed", F.array()).withColumn("status", _first_error(_SERIES_ERRORS))
+    unobserved = tasks.withColumn("observed", F.array())
+    return unobserved.withColumn("status", _first_error(_SERIES_ERRORS))
 
 
 def _first_error(conditions: dict[str, str]) -> Column:

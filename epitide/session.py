@@ -27,8 +27,16 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply the `QUERY_DEFAULTS`. On a single machine, also shuffle into a partition per core."""
+    set_defaults(spark, QUERY_DEFAULTS)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+
+
 def build_session(app_name: str = "epitide") -> SparkSession:
     """The session of the command line. Master, memory and checkpoint folder come from outside."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    set_defaults(spark, QUERY_DEFAULTS)
+    tune(spark)
     return spark

@@ -44,7 +44,7 @@ _FILE_LISTING = (
 _WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": "false"}}
 # On a local disk Hadoop keeps a checksum file beside each file. That doubles their number, and a
 # config or outlier list that someone has corrected by hand could no longer be read.
-NO_LOCAL_CHECKSUMS = {
+_NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -103,11 +103,10 @@ class OutputFolder:
         self, dataset: str, rows: DataFrame, by: Sequence[str], file_format: str = "parquet"
     ) -> None:
         """Replace the partitions of a dataset that `rows` has, and leave the others alone."""
-        writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format], **NO_LOCAL_CHECKSUMS)
+        writer = rows.write.options(**_WRITE_OPTIONS[file_format], **_NO_LOCAL_CHECKSUMS)
+        writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         with writing(self.path(dataset)):
-            writer.option("partitionOverwriteMode", "dynamic").save(
-                self.path(dataset), mode="overwrite", partitionBy=list(by)
-            )
+            writer.save(self.path(dataset), file_format, mode="overwrite")
 
     def read(self, dataset: str) -> DataFrame:
         """All tasks' rows of a dataset. Filters on `TASK_FOLDERS` skip the other tasks' files."""

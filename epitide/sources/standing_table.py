@@ -53,7 +53,9 @@ class StandingTable:
         names = self._storage.names(join(self.path, "versions"))
         return int(names[-1].removesuffix(".json")) if names else 0
 
-    def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[str] | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows of some or all partitions, as of the latest or an earlier version."""
         return self._rows(self._open(version), partitions)
 
@@ -120,7 +122,8 @@ class StandingTable:
             for name in self._storage.names(folder):
                 partition = name.removeprefix("part=")
                 loads[partition] = [*loads.get(partition, ()), load]
-            after = _Version(base.number + 1, base.batch_id if batch_id is None else batch_id, loads)
+            last_batch = base.batch_id if batch_id is None else batch_id
+            after = _Version(base.number + 1, last_batch, loads)
             draft = join(folder, "_version.json")
             self._storage.write_text(draft, json.dumps(asdict(after)))
             self._storage.move(draft, self._version_file(after.number))

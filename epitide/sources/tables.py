@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitide.errors import InputNotFound, NotAPmf, UnreadableInput
-from epitide.session import QUERY_DEFAULTS, set_defaults
+from epitide.session import tune
 from epitide.sources import schemas
 from epitide.sources.storage import Storage, join
 from epitide.sources.workbooks import read_workbooks
@@ -122,7 +122,7 @@ class Tables:
     sampler_steps = _table("sampler_steps", schemas.SAMPLER_STEPS)
 
     def __post_init__(self) -> None:
-        set_defaults(self.spark, QUERY_DEFAULTS)
+        tune(self.spark)
 
     @cached_property
     def parameter_pmfs(self) -> DataFrame:

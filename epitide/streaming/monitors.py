@@ -60,8 +60,12 @@ def quarantine_table(spark: SparkSession, folder: str) -> StandingTable:
 def _newest_configs(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     config = F.struct(*stored.drop(*_TASK, "n_files").columns)
     newest = F.max_by(config, F.struct("modified_at", "path")).alias("newest")
-    merged = stored.unionByName(arrivals).groupBy(_TASK)
-    return merged.agg(newest, F.sum("n_files").alias("n_files")).select(*_TASK, "newest.*", "n_files")
+    return (
+        stored.unionByName(arrivals)
+        .groupBy(_TASK)
+        .agg(newest, F.sum("n_files").alias("n_files"))
+        .select(*_TASK, "newest.*", "n_files")
+    )
 
 
 def sampler_health_job(steps: DataFrame, folder: str, static: Tables) -> StreamJob:

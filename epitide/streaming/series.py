@@ -88,7 +88,8 @@ def cleaned_series_job(counts: DataFrame, exclusions: DataFrame, folder: str) ->
         excluded.alias("excluded"),
         F.bool_or(~F.col("excludes")).alias("counted"),
     )
-    return upserting(folder, points.where("counted").drop("counted"), POINT_KEY, F.col("report_date"))
+    counted = points.where("counted").drop("counted")
+    return upserting(folder, counted, POINT_KEY, F.col("report_date"))
 
 
 def latest_series_job(counts: DataFrame, folder: str) -> StreamJob:
@@ -134,7 +135,8 @@ def _refreshed_flags(stored: DataFrame, points: DataFrame) -> DataFrame:
         F.collect_list(F.struct("reference_date", "confirm")).alias("changed")
     )
     old, new = (F.coalesce(name, F.array()) for name in ("days", "changed"))
-    same = F.filter(old, lambda day: ~F.array_contains(new["reference_date"], day["reference_date"]))
+    new_dates = new["reference_date"]
+    same = F.filter(old, lambda day: ~F.array_contains(new_dates, day["reference_date"]))
     thresholds = LOW_COUNT_THRESHOLDS | {TEST_DISEASE: TEST_LOW_COUNT_THRESHOLD}
     low = is_low(F.col("weeks"), recode(F.col("disease"), thresholds))
     return (

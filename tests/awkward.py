@@ -110,7 +110,9 @@ def _task(dice: Dice, task_id: str) -> dict:
             "right_truncation": named(),
         },
         priors={
-            "rt": number({"mean": number(1.2, None, 0.0), "sd": dice.choice([0.1, 1.0, 9.0])}, None),
+            "rt": number(
+                {"mean": number(1.2, None, 0.0), "sd": dice.choice([0.1, 1.0, 9.0])}, None
+            ),
             "gp": dice.mostly({"alpha_sd": 0.01}, None, {"alpha_sd": 0.0}, {"alpha_sd": 50.0}),
         },
         sampler_opts=make.sampler(
@@ -157,7 +159,8 @@ def _stored_files(dice: Dice) -> list[dict]:
             note = dice.choice(["", '"a, ""b""\nc"', '""'])
             day = dice.mostly(ago(dice.randint(1, 8), report), "", "soon", "a,b", odds=0.03)
             lines += [f'"{place}",{note},{disease},{report},{day}', *dice.mostly([], [""])]
-        files.append(make.stored(f"outliers-v2/{report}.csv", dice.choice(["\n", "\r\n"]).join(lines)))
+        text = dice.choice(["\n", "\r\n"]).join(lines)
+        files.append(make.stored(f"outliers-v2/{report}.csv", text))
     for number in range(40):
         task = _task(dice, f"task-{number % 8}")
         edits = {"seed": "17"}, {"horizon": 7.5}, {"model": None}, {"Model": 1}, {"data": {"x": 1}}
@@ -219,7 +222,9 @@ def _update(dice: Dice, update_id: int) -> dict:
 
 def _draws(dice: Dice, task: dict) -> list[dict]:
     def vector(length: int, scale: float) -> list[float | None] | None:
-        values = [dice.mostly(scale * dice.randint(0, 9), *BAD_NUMBERS, odds=0.02) for _ in range(length)]
+        values = [
+            dice.mostly(scale * dice.randint(0, 9), *BAD_NUMBERS, odds=0.02) for _ in range(length)
+        ]
         return dice.mostly([0.1, *values], None, [], values[:3], odds=0.05)
 
     return [
@@ -245,8 +250,8 @@ def _dates(dice: Dice, task: dict) -> list[dict]:
         for time in dice.mostly([None, *range(30)], []):
             day = ago(first + 1 - (time or 0), task["report_date"])
             dated = dice.mostly(day, None, ago(1, day), odds=0.04)
-            rows.append({"task_id": task["task_id"], "parameter": parameter, "time": time, "date": dated})
-    return rows
+            rows.append({"parameter": parameter, "time": time, "date": dated})
+    return [row | {"task_id": task["task_id"]} for row in rows]
 
 
 def _steps(dice: Dice, task: dict) -> list[dict]:

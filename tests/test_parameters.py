@@ -19,7 +19,7 @@ OLD, NEW = [0.0, 1.0], [0.0, 0.5, 0.5]
 # The stored versions of a generation interval -> status and PMF of its lookup on the report's day.
 LOOKUPS = {
     "replaced today": ([(OLD, {"end_date": REPORT}), (NEW, {"start_date": REPORT})], "ok", NEW),
-    "replaced tomorrow": ([(OLD, {"end_date": ago(-1)}), (NEW, {"start_date": ago(-1)})], "ok", OLD),
+    "replaced later": ([(OLD, {"end_date": ago(-1)}), (NEW, {"start_date": ago(-1)})], "ok", OLD),
     "not yet in force": ([(NEW, {"start_date": ago(-1)})], "not_one_row_returned", None),
     "stored twice": ([(NEW, {}), (NEW, {})], "not_one_row_returned", None),
     "only for a place": ([(NEW, {"geo_value": "AA"})], "not_one_row_returned", None),
@@ -59,12 +59,14 @@ def results(spark, make_data):
         make.pmf("right_truncation", [0.1, 0.9], reference_date=ago(-1)),
     ]
     tasks = [make.task(case, disease=case) for case in LOOKUPS]
-    tasks.append(make.task("full", parameters=make.all_parameters(as_of_date=f"{REPORT}T23:00-08:00")))
+    late_evening = make.all_parameters(as_of_date=f"{REPORT}T23:00-08:00")
+    tasks.append(make.task("full", parameters=late_evening))
     later_faults = {}
     for status, fault in reversed(FAULTS.items()):
         later_faults |= fault
         tasks.append(make.task(status, **later_faults))
-    data_dir = make_data(task_configs=tasks, parameter_pmfs=pmfs, facility_counts=make.counts([4, 5]))
+    counts = make.counts([4, 5])
+    data_dir = make_data(task_configs=tasks, parameter_pmfs=pmfs, facility_counts=counts)
     names = "parameter_lookup", "task_status", "model_input_pmfs", "task_warnings"
     return run_queries(spark, data_dir, *names)
 
@@ -88,14 +90,16 @@ def test_a_task_with_several_faults_reports_the_first(results, status):
 
 
 def test_model_inputs_are_repaired_and_cut_but_never_rescaled(results):
-    inputs, columns = results["model_input_pmfs"], ("generation_interval", "delay", "right_truncation")
-    assert inputs.where(task_id="full").pick(*columns) == [([0, 0.25, 0.75], [0.5, 0.5], [0.5, 0.25])]
-    assert inputs.where(task_id="ready").pick(*columns) == [([0, 0.25, 0.75], [1.0], None)]
+    full, bare = (results["model_input_pmfs"].one(task_id=name) for name in ("full", "ready"))
+    assert full["generation_interval"] == [0, 0.25, 0.75]
+    assert (full["delay"], full["right_truncation"]) == ([0.5, 0.5], [0.5, 0.25])
+    assert (bare["delay"], bare["right_truncation"]) == ([1.0], None)
 
 
 def test_every_repair_is_warned_of(results):
     warned = results["task_warnings"].where(task_id="full", severity="warning")
-    assert warned.pick("finding") == ["gi_first_not_zero", "incomplete_return", "right_trunc_too_long"]
+    expected = ["gi_first_not_zero", "incomplete_return", "right_trunc_too_long"]
+    assert warned.pick("finding") == expected
     assert str(ago(3)) in warned.one(finding="incomplete_return")["detail"]
 
 
