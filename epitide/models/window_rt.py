@@ -21,7 +21,7 @@ from epitide.functions.renewal import (
     weight_of,
 )
 from epitide.models import distributions
-from epitide.models.nowcast import with_nowcast
+from epitide.models.nowcast import with_nowcast, with_smoothing
 from epitide.operators.exclusions import excluded_days
 from epitide.operators.posterior import interval_widths
 from epitide.sources.schemas import DOUBLE, record
@@ -106,13 +106,17 @@ def credible_intervals(estimates: DataFrame) -> DataFrame:
 
 
 def daily_forecasts(tasks: DataFrame) -> DataFrame:
-    """One row per runnable task and day of its horizon."""
-    return by_day(with_forecast(with_nowcast(tasks)), "forecast").selectExpr(
-        "task_id",
-        "day + 1 AS days_ahead",
-        "date_add(max_reference_date, day + 1) AS reference_date",
-        "rt_mean AS rt",
-        "forecast AS expected_cases",
+    """One row per runnable task and day of its horizon, with `rt` and the `expected_cases`.
+
+    `baseline`, the mean of the last week, is what a forecast without any trend would say.
+    """
+    curves = with_forecast(with_smoothing(with_nowcast(tasks)))
+    return derive(
+        by_day(derive(curves, baseline=f"get(smoothed, {LAST_DAY})"), "forecast"),
+        days_ahead="day + 1",
+        reference_date="date_add(max_reference_date, day + 1)",
+        rt="rt_mean",
+        expected_cases="forecast",
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.functions.arrays import finite_values, length_or_zero, positions
-from epitide.functions.numbers import is_finite
 
 
 class Quantity(NamedTuple):
@@ -41,6 +40,8 @@ QUANTITIES = {
 }
 CALENDARS = list(dict.fromkeys(quantity.calendar for quantity in QUANTITIES.values()))
 
+_APPROX_LEVELS = {"q_lower": 0.025, "q_median": 0.5, "q_upper": 0.975}
+
 BLOCK_DRAWS = 256
 BLOCK_KEY = ["task_id", "_chain", "block"]
 CELL_KEY = ["task_id", "_variable", "time"]
@@ -61,9 +62,22 @@ def draw_counts(draws: DataFrame) -> DataFrame:
     return draws.groupBy("task_id").agg(F.count("*").alias("n_draws"))
 
 
+class Volume(NamedTuple):
+    """The number of draws of the largest fit, and of all fits together."""
+
+    largest: int
+    total: int
+
+
+def volume_of(fits: DataFrame, n_draws: str = "n_draws") -> Volume:
+    """The `Volume` of a table with one row per fit."""
+    largest, total = fits.agg(F.max(n_draws), F.sum(n_draws)).first()
+    return Volume(largest or 0, total or 0)
+
+
 def most_draws(draws: DataFrame) -> int:
     """The number of draws of the largest fit, which tells whether its groups need splitting."""
-    return draw_counts(draws).agg(F.max("n_draws")).first()[0] or 0
+    return volume_of(draw_counts(draws)).largest
 
 
 def calendars(dates: DataFrame) -> DataFrame:
@@ -168,6 +182,18 @@ def finite_only(strip_rows: DataFrame) -> DataFrame:
     return strip_rows.withColumn("values", finite_values(F.col("values"))).drop("iterations")
 
 
+def in_pieces(strip_rows: DataFrame, length: int) -> DataFrame:
+    """Cut indexed strips into strips of at most `length` draws."""
+    skipped = F.col("skipped")
+    starts = F.sequence(F.lit(0), F.size("values") - 1, F.lit(length))
+    cut = {name: F.slice(name, skipped + 1, length) for name in ("values", "iterations")}
+    return (
+        strip_rows.withColumn("skipped", F.explode(starts))
+        .withColumns({**cut, "first_draw": F.col("first_draw") + skipped})
+        .drop("skipped")
+    )
+
+
 def one_row_per_draw(strip_rows: DataFrame) -> DataFrame:
     """Explode indexed strips into rows with `_draw`, `_iteration` and `value`."""
     position = F.col("position")
@@ -211,25 +237,33 @@ def gather(draws: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def approx_summaries(draws: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Medians and 95% intervals from mergeable sketches: one pass, in bounded memory."""
-    vectors = (F.col(quantity.vector).alias(name) for name, quantity in QUANTITIES.items())
-    numbers = (
-        in_blocks(draws)
-        .repartition(*BLOCK_KEY)
-        .select("task_id", *vectors)
-        .unpivot("task_id", list(QUANTITIES), "_variable", "vector")
-        .select("task_id", "_variable", F.posexplode("vector").alias("position", "value"))
-        .withColumn("time", F.col("position") + 1)
-        .where(is_finite(F.col("value")))
+def approx_summaries(draws: DataFrame, accuracy: int = 500) -> DataFrame:
+    """Medians and 95% intervals within a rank error of 1 / `accuracy`, in bounded memory.
+
+    Large fits go through mergeable sketches. Of a fit with at most `accuracy` draws a sketch would
+    keep every value, and sorting these is three times cheaper.
+    """
+    large_fits = draw_counts(draws).where(F.col("n_draws") > accuracy)
+    small, large = (
+        finite_only(strips(draws.join(large_fits, "task_id", kind)))
+        for kind in ("left_anti", "left_semi")
+    )
+    levels, n_draws = list(_APPROX_LEVELS.values()), F.size("values")
+    ranked = (F.get("values", F.floor(n_draws * level).cast("int")) for level in levels)
+    by_sorting = (
+        small.groupBy(CELL_KEY)
+        .agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
+        .select(*CELL_KEY, n_draws.alias("n_draws"), F.array(*ranked).alias("found"))
+        .where("n_draws > 0")
     )
-    levels = {"q_lower": 0.025, "q_median": 0.5, "q_upper": 0.975}
-    sketched = numbers.groupBy(CELL_KEY).agg(
-        F.count("*").alias("n_draws"),
-        F.percentile_approx("value", list(levels.values()), int(1 / rank_error)).alias("found"),
+    sketch = F.percentile_approx("value", levels, accuracy)
+    by_sketch = (
+        large.withColumn("value", F.explode("values"))
+        .groupBy(CELL_KEY)
+        .agg(F.count("*").alias("n_draws"), sketch.alias("found"))
     )
-    found = (F.col("found")[position].alias(name) for position, name in enumerate(levels))
-    return sketched.select(*CELL_KEY, "n_draws", *found)
+    found = (F.col("found")[position].alias(name) for position, name in enumerate(_APPROX_LEVELS))
+    return by_sketch.unionByName(by_sorting).select(*CELL_KEY, "n_draws", *found)
 
 
 def thin(draws: DataFrame, keep: int = 20, seed: int = 0) -> DataFrame:

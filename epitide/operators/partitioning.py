@@ -15,8 +15,3 @@ def spread(rows: DataFrame, *keys: str | Column, per_core: int = 1) -> DataFrame
     kilobytes that stand for a model run, into one partition; a stated number stays as it is.
     """
     return rows.repartition(per_core * cores(rows), *keys)
-
-
-def spread_in_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort rows across partitions. Ranges hold equally many rows, so they split a hot first key."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -1,4 +1,4 @@
-"""Score nowcasts and forecasts against what later reports showed."""
+"""Score nowcasts and forecasts against later reports, and fits against the closed-form Rt."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from epitide.domain import DAY_KEY, POINT_KEY, SERIES_KEY
 from epitide.functions.arrays import total
 from epitide.functions.numbers import share_true, snap_to_zero
 from epitide.operators import posterior
-from epitide.operators.draws import PREDICTED_NOWCAST, most_draws
-from epitide.operators.order_statistics import group_size
+from epitide.operators.draws import PREDICTED_NOWCAST, RT, draw_counts, most_draws
+from epitide.operators.order_statistics import group_size, quantile
 from epitide.operators.revisions import latest_known
 
 _COUNT_DUST = 1e-6
@@ -68,6 +68,40 @@ def crps(tasks: DataFrame, draws: DataFrame, dates: DataFrame, series: DataFrame
     )
 
 
+def forecast_errors(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """Mean errors of `expected_cases` and of a `baseline` by days ahead, where both are given."""
+    error = F.col("expected_cases") - F.col("truth")
+    return (
+        _with_later_truth(forecasts.dropna(subset=["expected_cases", "baseline"]), series)
+        .groupBy("disease", "days_ahead")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("forecast_error"),
+            F.avg(F.abs(F.col("baseline") - F.col("truth"))).alias("baseline_error"),
+        )
+    )
+
+
+def rt_agreement(estimates: DataFrame, draws: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per task, how far a fit's median Rt lies from closed-form `estimates`, by infection date."""
+    key = ["task_id", "reference_date"]
+    slices = posterior.daily_slices(draw_counts(draws).select("task_id"), draws, dates, RT)
+    medians = slices.groupBy(key).agg(quantile(0.5).alias("rt_median"))
+    closed_form = estimates.selectExpr("task_id", "infection_date AS reference_date", "rt_mean")
+    difference = F.col("rt_median") - F.col("rt_mean")
+    return (
+        medians.join(closed_form, key)
+        .groupBy("task_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg(difference).alias("mean_difference"),
+            F.avg(F.abs(difference)).alias("mean_abs_difference"),
+            F.max(F.abs(difference)).alias("max_abs_difference"),
+        )
+    )
+
+
 def nowcast_errors(nowcasts: DataFrame, series: DataFrame, days_later: int = 28) -> DataFrame:
     """Mean error of raw and of corrected counts against the report `days_later`, by lag."""
     truths = series.where(F.col("confirm").isNotNull()).select(

@@ -7,6 +7,7 @@ from epitide.operators.draws import draw_counts
 from epitide.operators.exclusions import apply_exclusions, attach_exclusions
 from epitide.operators.series import all_series, attach_series
 from epitide.operators.tasks import prepare, runnable
+from epitide.sources.scratch import materialize
 from epitide.sources.tables import Tables
 
 
@@ -39,6 +40,13 @@ def runnable_tasks(tables: Tables) -> DataFrame:
     return runnable(prepared_tasks(tables))
 
 
+def runnable_tasks_and_series(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The `runnable_tasks` and the series of all reports to score them by, from one scan."""
+    series = materialize(all_series(tables.facility_counts))
+    prepared = prepare(tables.task_configs, series, tables.point_exclusions, tables.parameter_pmfs)
+    return runnable(prepared), series
+
+
 def current_estimates(tables: Tables) -> DataFrame:
     """Daily Rt of the task that currently stands for each released series."""
     candidates = estimates.release_tasks(tables.task_configs)

@@ -1,4 +1,4 @@
--- For each fitted task and day, the last count reported for it, if that came after the task.
+-- For each task and day, the last count reported for it, if that came after the task.
 -- uses: tasks, all_series
 WITH latest AS (
     FROM all_series
@@ -9,4 +9,4 @@ SELECT
     task_id, reference_date, (reference_date - max_reference_date)::INT AS days_ahead,
     confirm AS truth
 FROM tasks t JOIN latest USING (geo_value, disease)
-WHERE latest.report_date > t.report_date AND task_id IN (SELECT task_id FROM fit_draws)
+WHERE latest.report_date > t.report_date

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from epitide.functions.arrays import total
 from epitide.functions.curves import by_day
 from epitide.models import deconvolution, nowcast, weekday_trend, window_draws, window_rt
-from epitide.operators.draws import PREDICTED_NOWCAST, RT, one_row_per_draw
+from epitide.operators.draws import PREDICTED_NOWCAST, RT, draw_counts, one_row_per_draw
 from epitide.operators.facilities import series_for, with_min_days
 from epitide.operators.requests import production_tasks
-from epitide.operators.scoring import nowcast_errors
-from epitide.operators.series import all_series, reports_named_by
+from epitide.operators.scoring import forecast_errors, nowcast_errors, rt_agreement
+from epitide.operators.series import reports_named_by
 from epitide.operators.tasks import prepare, with_model_inputs
-from epitide.plans.inputs import runnable_tasks
+from epitide.plans.inputs import runnable_tasks, runnable_tasks_and_series
 from epitide.sources.tables import Tables
 
 _TASK_DAY = ["task_id", "reference_date"]
@@ -34,9 +34,8 @@ def truncation_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nowcast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether that correction brings counts closer to what was reported four weeks later."""
-    tables = Tables(spark, data_dir)
-    days = nowcast.daily_nowcasts(runnable_tasks(tables))
-    return nowcast_errors(days, all_series(tables.facility_counts))
+    tasks, series = runnable_tasks_and_series(Tables(spark, data_dir))
+    return nowcast_errors(nowcast.daily_nowcasts(tasks), series)
 
 
 def smoothed_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +105,21 @@ def activity_filter_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFram
 
 def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected cases on each day of a task's horizon, if Rt stays at its last value."""
-    return window_rt.daily_forecasts(_tasks(spark, data_dir))
+    forecasts = window_rt.daily_forecasts(_tasks(spark, data_dir))
+    return forecasts.select("task_id", "days_ahead", "reference_date", "rt", "expected_cases")
+
+
+def renewal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days ahead that forecast beats repeating the last week's mean, by later reports."""
+    tasks, series = runnable_tasks_and_series(Tables(spark, data_dir))
+    return forecast_errors(window_rt.daily_forecasts(tasks), series)
+
+
+def rt_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sampler fit lies from the closed-form Rt, which shows up fits gone astray."""
+    tables = Tables(spark, data_dir)
+    fitted = runnable_tasks(tables).join(draw_counts(tables.fit_draws), "task_id", "left_semi")
+    return rt_agreement(window_rt.daily_estimates(fitted), tables.fit_draws, tables.fit_dates)
 
 
 def rt_posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:

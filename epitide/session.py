@@ -28,11 +28,16 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
 
 
 def tune(spark: SparkSession) -> None:
-    """Apply the `QUERY_DEFAULTS`. On a single machine, also shuffle into a partition per core."""
-    set_defaults(spark, QUERY_DEFAULTS)
+    """Apply the `QUERY_DEFAULTS`, and on a single machine those that suit one."""
     context = spark.sparkContext
+    single_machine = {
+        "spark.sql.shuffle.partitions": str(context.defaultParallelism),
+        # Starting a task takes far longer than listing a folder of the local disk.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    }
+    set_defaults(spark, QUERY_DEFAULTS)
     if context.master.startswith("local"):
-        set_defaults(spark, {"spark.sql.shuffle.partitions": str(context.defaultParallelism)})
+        set_defaults(spark, single_machine)
 
 
 def build_session(app_name: str = "epitide") -> SparkSession:

@@ -45,8 +45,9 @@ class ExclusionFile:
     ) -> None:
         """Write the sorted file of each of `reports`, just a header if it has no exclusions.
 
-        Spark writes the files side by side into a staging folder; each then takes its final name
-        in one step.
+        A file is meant to be opened and corrected by hand, so it is a single one, made from one
+        week's spreadsheet rows. Spark writes the files side by side into a staging folder; each
+        then takes its final name in one step.
         """
         storage = Storage(out.spark)
         rows = (

@@ -4,11 +4,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epitide.domain import PARAMETERS
-from epitide.errors import InputNotFound
+from epitide.errors import InputNotFound, UnreadableInput
 from epitide.sources.schemas import FACILITY_COUNTS, PARAMETER_PMFS
-from epitide.sources.tables import no_rows, read_parameters, read_parquet
+from epitide.sources.tables import no_rows, read_parameters, read_parquet, stored_type
 
 
 def locations(root: str) -> Column:
@@ -28,10 +29,14 @@ def locations(root: str) -> Column:
 
 
 def read_counts(spark: SparkSession, files: Row) -> DataFrame:
-    """The facility counts at one value of `locations`."""
-    if files["data"] is None:
+    """The counts at one value of `locations`, stored as any kind of number."""
+    path = files["data"]
+    if path is None:
         raise InputNotFound("the config has no data.path")
-    return read_parquet(spark, files["data"], FACILITY_COUNTS)
+    found = stored_type(spark, path, "value")
+    if not isinstance(found, T.NumericType):
+        raise UnreadableInput(f"value in {path} is {found.simpleString()}, not a number")
+    return read_parquet(spark, path, FACILITY_COUNTS, value=found)
 
 
 def read_pmfs(spark: SparkSession, files: Row) -> DataFrame:

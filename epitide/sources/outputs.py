@@ -10,7 +10,7 @@ others. Logs and quarantined inputs only ever grow.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -65,6 +65,11 @@ def with_task_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: folder_name(F.col(f"{name}_id")) for name in TASK_FOLDERS})
 
 
+def job_folders(tasks: DataFrame) -> set[str]:
+    """The names under which the jobs of `tasks` are stored."""
+    return {row.job for row in with_task_folders(tasks).select("job").distinct().collect()}
+
+
 class OutputFolder:
     """One run's access to an output folder; without `root`, to a new scratch folder."""
 
@@ -108,13 +113,21 @@ class OutputFolder:
         with writing(self.path(dataset)):
             writer.save(self.path(dataset), file_format, mode="overwrite")
 
-    def read(self, dataset: str) -> DataFrame:
-        """All tasks' rows of a dataset. Filters on `TASK_FOLDERS` skip the other tasks' files."""
+    def read(self, dataset: str, jobs: Collection[str] | None = None) -> DataFrame:
+        """The rows of a dataset with their `TASK_FOLDERS`; filters on these skip other tasks.
+
+        Given `job_folders`, the folders of all other jobs are not even listed.
+        """
         file_format, schema = _DATASETS[dataset]
-        schema = T.StructType([*schema, *_FOLDERS])
-        if not self.holds(dataset):
+        schema, root = T.StructType([*schema, *_FOLDERS]), self.path(dataset)
+        folders = [
+            join(root, name)
+            for name in Storage(self.spark).names(root)
+            if jobs is None or name.removeprefix("job=") in jobs
+        ]
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.load(self.path(dataset), file_format, schema)
+        return self.spark.read.load(folders, file_format, schema, basePath=root)
 
     def tasks_with(self, dataset: str) -> DataFrame:
         """The `TASK_FOLDERS` that hold files of a dataset, readable or not."""

@@ -22,7 +22,12 @@ from epitide.sources.workbooks import read_workbooks
 log = logging.getLogger(__name__)
 
 # Spark's error conditions for a file that is there but cannot be read as declared.
-_UNREADABLE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "CANNOT_MERGE_SCHEMAS")
+_UNREADABLE = (
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+    "CANNOT_MERGE_SCHEMAS",
+    "UNABLE_TO_INFER_SCHEMA",
+)
 
 
 @contextmanager
@@ -38,10 +43,26 @@ def reading(path: str) -> Iterator[None]:
         raise
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet file, folder or pattern with a declared schema."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: T.StructType, **stored_as: T.DataType
+) -> DataFrame:
+    """Read a Parquet file, folder or pattern with a declared schema.
+
+    Columns that are `stored_as` another type are converted to the declared one.
+    """
+    declared = {field.name: field.dataType for field in schema}
+    with reading(path):
+        rows = spark.read.schema(schemas.record(**declared | stored_as)).parquet(path)
+    for name in stored_as:
+        rows = rows.withColumn(name, F.col(name).cast(declared[name]))
+    return rows.select(schema.names)
+
+
+def stored_type(spark: SparkSession, path: str, column: str) -> T.DataType:
+    """The type that the footers of Parquet files give a column; the null type if they lack it."""
     with reading(path):
-        return spark.read.schema(schema).parquet(path).select(schema.names)
+        footers = spark.read.option("mergeSchema", True).parquet(path).schema
+    return footers[column].dataType if column in footers.names else T.NullType()
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -69,19 +90,15 @@ def read_parameters(spark: SparkSession, path: str, strict: bool = False) -> Dat
     If the file's `value` is not a list of numbers, no value is used: each reads as null, so the
     tasks that need one fail as 'not_a_pmf'. With `strict`, `NotAPmf` is raised instead.
     """
-    with reading(path):
-        footers = spark.read.option("mergeSchema", True).parquet(path).schema
-    found = footers["value"].dataType if "value" in footers.names else T.NullType()
-    others = [field for field in schemas.PARAMETER_PMFS if field.name != "value"]
+    found = stored_type(spark, path, "value")
     if isinstance(found, T.ArrayType) and isinstance(found.elementType, T.NumericType):
-        rows = read_parquet(spark, path, T.StructType([*others, T.StructField("value", found)]))
-        return rows.withColumn("value", F.col("value").cast(schemas.DOUBLES))
+        return read_parquet(spark, path, schemas.PARAMETER_PMFS, value=found)
     problem = NotAPmf(f"value in {path} is {found.simpleString()}, not a list of numbers")
     if strict:
         raise problem
     log.warning("%s", problem)
-    rows = read_parquet(spark, path, T.StructType(others))
-    return rows.withColumn("value", F.lit(None).cast(schemas.DOUBLES))
+    others = T.StructType([field for field in schemas.PARAMETER_PMFS if field.name != "value"])
+    return read_parquet(spark, path, others).withColumn("value", F.lit(None).cast(schemas.DOUBLES))
 
 
 FIT_TABLES = ("fit_draws", "fit_dates", "sampler_steps")

@@ -23,6 +23,7 @@ SPIKE_AGE = 3
 STORED = {
     "good": ({"exclusions": make.file("out.csv")}, "success", "ready"),
     "pattern": ({"data": make.file("count*.parquet")}, "success", "ready"),
+    "doubles": ({"data": make.file("doubles.parquet")}, "success", "ready"),
     "absent": ({"data": make.file("absent.parquet")}, "Run_failed", "file_not_found"),
     "corrupt": ({"data": make.file("corrupt.parquet")}, "Run_failed", "wrapped_invalid_query"),
     "mistyped": ({"horizon": "3"}, "Bad_config", None),
@@ -55,6 +56,9 @@ def input_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("input")
     shutil.copy(Path(data_dir, "facility_counts.parquet"), folder / "counts.parquet")
     shutil.copy(Path(data_dir, "parameter_pmfs.parquet"), folder / "pmfs.parquet")
+    counts = pq.read_table(folder / "counts.parquet")
+    bare, doubles = counts.drop(["facility_id", "value"]), counts["value"].cast("double")
+    pq.write_table(bare.append_column("value", doubles), folder / "doubles.parquet")
     (folder / "corrupt.parquet").write_text("this is not a Parquet file")
     header = "reference_date,report_date,state,disease"
     (folder / "out.csv").write_text(f"{header}\n{ago(SPIKE_AGE)},{REPORT},AA,RSV\n")
