@@ -1,11 +1,14 @@
-"""Jobs that keep the current Rt estimates and release them."""
+"""Jobs that keep the current Rt estimates and release them.
+
+They start from a sampler's tables, which lie in `fit_dir` or else among the other data.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitide.operators import estimates, review
 from epitide.operators.tasks import low_count_flags
-from epitide.plans.inputs import current_estimates, reviewed_tasks
+from epitide.plans.inputs import candidate_estimates, current_estimates, reviewed_tasks
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.scratch import materialize
 from epitide.sources.standing_table import StandingTable
@@ -13,7 +16,7 @@ from epitide.sources.tables import Tables
 
 
 def upsert_current_estimates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_dir: str | None = None
 ) -> DataFrame:
     """Keep a standing table of daily Rt in which a rerun replaces the first run of its series.
 
@@ -21,8 +24,7 @@ def upsert_current_estimates(
     other order, or loading again, gives the same table. Returns the table.
     """
     tables, out = Tables(spark, data_dir), OutputFolder(spark, output_dir)
-    candidates = estimates.release_tasks(tables.task_configs)
-    daily = materialize(estimates.daily_estimates(candidates, tables.fit_draws, tables.fit_dates))
+    daily = materialize(candidate_estimates(tables, fit_dir))
     table = StandingTable(spark, out.path("current_estimates"), daily.schema, F.col("report_date"))
     for load in (daily.where(~F.col("is_rerun")), daily.where(F.col("is_rerun"))):
         table.merge(load, estimates.keep_current)
@@ -30,7 +32,7 @@ def upsert_current_estimates(
 
 
 def released_estimates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_dir: str | None = None
 ) -> DataFrame:
     """Write the public release of each report: the latest Rt and growth category per series.
 
@@ -39,7 +41,7 @@ def released_estimates(
     tables, out = Tables(spark, data_dir), OutputFolder(spark, output_dir)
     flags = low_count_flags(reviewed_tasks(tables))
     exclusions = review.exclusions_by_decision(review.decisions(tables.review_sheets))
-    released = estimates.release(current_estimates(tables), flags, exclusions)
+    released = estimates.release(current_estimates(tables, fit_dir), flags, exclusions)
     table = StandingTable(spark, out.path("release"), released.schema, F.col("report_date"))
     # A report whose series have all been excluded since is touched too: its release is withdrawn.
     reports = table.partitions_of(estimates.release_tasks(tables.task_configs))

@@ -47,8 +47,13 @@ def runnable_tasks_and_series(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return runnable(prepared), series
 
 
-def current_estimates(tables: Tables) -> DataFrame:
-    """Daily Rt of the task that currently stands for each released series."""
+def candidate_estimates(tables: Tables, fit_dir: str | None = None) -> DataFrame:
+    """Daily Rt of all fitted tasks that are meant for release, from `fit_dir` if one is given."""
+    fits = tables if fit_dir is None else Tables(tables.spark, fit_dir)
     candidates = estimates.release_tasks(tables.task_configs)
-    daily = estimates.daily_estimates(candidates, tables.fit_draws, tables.fit_dates)
-    return estimates.current(daily)
+    return estimates.daily_estimates(candidates, fits.fit_draws, fits.fit_dates)
+
+
+def current_estimates(tables: Tables, fit_dir: str | None = None) -> DataFrame:
+    """The `candidate_estimates` of the task that currently stands for each series."""
+    return estimates.current(candidate_estimates(tables, fit_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epitide.errors import InputNotFound
 from epitide.sources.outputs import writing
 from epitide.sources.storage import Storage, join
 from epitide.sources.tables import no_rows
@@ -24,10 +25,42 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class _Version:
+    """The content of a file in `versions/`."""
+
+    schema: dict
     number: int = 0
     batch_id: int = -1
     loads_by_partition: dict[str, list[str]] = field(default_factory=dict)
 
+    def rows(self, spark: SparkSession, path: str, partitions: Iterable[str] | None) -> DataFrame:
+        stored, schema = self.loads_by_partition, T.StructType.fromJson(self.schema)
+        folders = [
+            join(path, "loads", load, f"part={partition}")
+            for partition in (stored if partitions is None else partitions)
+            for load in stored.get(partition, ())
+        ]
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+
+def _version_file(path: str, number: int) -> str:
+    return join(path, "versions", f"{number:010d}.json")
+
+
+def _find_version(storage: Storage, path: str, number: int | None = None) -> _Version | None:
+    numbers = [int(name.removesuffix(".json")) for name in storage.names(join(path, "versions"))]
+    number = max(numbers, default=None) if number is None else number
+    if number not in numbers:
+        return None
+    return _Version(**json.loads(storage.read_text(_version_file(path, number))))
+
+
+def read_standing_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The table at `path` as it is now, or as it was after its first `version` loads."""
+    found = _find_version(Storage(spark), path, version)
+    if found is None:
+        raise InputNotFound(f"no such version of a table at {path}")
+    return found.rows(spark, path, None)
+
 
 def hash_bucket(*columns: str, buckets: int = 8) -> Column:
     """A partition for tables without a date. Large partitions are still written as many files."""
@@ -35,7 +68,7 @@ def hash_bucket(*columns: str, buckets: int = 8) -> Column:
 
 
 class StandingTable:
-    """The table at `path`, partitioned by an expression that gives a date or a small number.
+    """The writer's view of a table, partitioned by an expression that gives a date or a bucket.
 
     Loads from a stream pass their `batch_id`. A batch that the table has already taken is then
     skipped, which makes the replay after a restart harmless.
@@ -50,14 +83,11 @@ class StandingTable:
 
     def version(self) -> int:
         """The number of loads so far."""
-        names = self._storage.names(join(self.path, "versions"))
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return self._latest().number
 
-    def read(
-        self, partitions: Iterable[str] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The rows of some or all partitions, as of the latest or an earlier version."""
-        return self._rows(self._open(version), partitions)
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions."""
+        return self._latest().rows(self.spark, self.path, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows would fall in; at most one per calendar day or bucket."""
@@ -75,39 +105,23 @@ class StandingTable:
 
         Passing `touched` saves evaluating `incoming` once more to find these partitions.
         """
-        base = self._open()
+        base = self._latest()
         if batch_id is not None and batch_id <= base.batch_id:
             return
         if touched is None:
             touched = self.partitions_of(incoming) if base.loads_by_partition else []
         untouched = {p: loads for p, loads in base.loads_by_partition.items() if p not in touched}
-        self._load(combine(self._rows(base, touched), incoming), base, untouched, batch_id)
+        merged = combine(base.rows(self.spark, self.path, touched), incoming)
+        self._load(merged, base, untouched, batch_id)
 
     def append(self, incoming: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without reading or rewriting any that are there."""
-        base = self._open()
+        base = self._latest()
         if batch_id is None or batch_id > base.batch_id:
             self._load(incoming, base, base.loads_by_partition, batch_id)
 
-    def _open(self, number: int | None = None) -> _Version:
-        number = self.version() if number is None else number
-        if number == 0:
-            return _Version()
-        return _Version(**json.loads(self._storage.read_text(self._version_file(number))))
-
-    def _version_file(self, number: int) -> str:
-        return join(self.path, "versions", f"{number:010d}.json")
-
-    def _rows(self, version: _Version, partitions: Iterable[str] | None) -> DataFrame:
-        stored = version.loads_by_partition
-        folders = [
-            join(self.path, "loads", load, f"part={partition}")
-            for partition in (stored if partitions is None else partitions)
-            for load in stored.get(partition, ())
-        ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _latest(self) -> _Version:
+        return _find_version(self._storage, self.path) or _Version(self.schema.jsonValue())
 
     def _load(
         self, rows: DataFrame, base: _Version, kept: dict[str, list[str]], batch_id: int | None
@@ -123,7 +137,7 @@ class StandingTable:
                 partition = name.removeprefix("part=")
                 loads[partition] = [*loads.get(partition, ()), load]
             last_batch = base.batch_id if batch_id is None else batch_id
-            after = _Version(base.number + 1, last_batch, loads)
+            after = _Version(self.schema.jsonValue(), base.number + 1, last_batch, loads)
             draft = join(folder, "_version.json")
             self._storage.write_text(draft, json.dumps(asdict(after)))
-            self._storage.move(draft, self._version_file(after.number))
+            self._storage.move(draft, _version_file(self.path, after.number))

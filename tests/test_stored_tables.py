@@ -9,7 +9,7 @@ from epitide.jobs.parameters import estimate_right_truncation, merge_parameter_v
 from epitide.operators import estimates
 from epitide.operators.merging import replace_by
 from epitide.sources.outputs import OutputFolder
-from epitide.sources.standing_table import StandingTable
+from epitide.sources.standing_table import StandingTable, read_standing_table
 from epitide.sources.tables import Tables, read_parameters
 from tests import builders as make
 from tests.builders import REPORT, ago
@@ -37,7 +37,9 @@ def test_a_load_is_all_or_nothing_and_rewrites_only_its_partitions(spark, tmp_pa
     table.merge(rows.where("id = 1").withColumn("value", F.lit("new")), replace_by(["id"]))
     assert Rows(table.read()).curve("value", by="id") == ["old", "new", "old", "old"]
     assert table.read(["0"]).inputFiles() == untouched
-    assert Rows(table.read(version=1)).pick("value") == ["old"] * 4
+    assert Rows(read_standing_table(spark, table.path, version=1)).pick("value") == ["old"] * 4
+    with pytest.raises(InputNotFound):
+        read_standing_table(spark, table.path, version=3)
 
 
 def test_latest_counts_do_not_depend_on_the_order_of_loads(spark, two_reports, tmp_path):
