@@ -121,6 +121,7 @@ class Tables:
     """A folder that holds each input table as a file or dataset named `<table>.parquet`.
 
     A table is opened when it is first used, so a folder needs only those that its jobs read.
+    Every job starts here, so this is also where the session gets its defaults; see `tune`.
     """
 
     spark: SparkSession
