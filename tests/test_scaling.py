@@ -3,16 +3,21 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide import catalog
 from epitide.jobs.concurrency import together
+from epitide.jobs.publishing import fit_results, write_samples
 from epitide.operators.order_statistics import SLICE_LIMIT_SETTING, sorted_slices
 from epitide.operators.series import reports_named_by
+from epitide.plans.inputs import fitted_tasks
+from epitide.sources.outputs import OutputFolder
 from epitide.sources.scratch import materialize
 from epitide.sources.tables import Tables
+from tests import builders as make
 from tests.comparison import assert_same_rows, sql_result
 from tests.results import Rows
 
@@ -74,6 +79,24 @@ def test_split_fits_and_shuffled_joins_change_no_result(spark, awkward_dir, sett
     together(spark, *map(comparison, (*names, "rt_revisions")))
 
 
+def test_a_dominant_fit_is_shared_among_writers_and_stays_in_order(spark, make_data, tmp_path):
+    sizes = {"hot": 12_000} | {f"small {number}": 16 for number in range(20)}
+    draws = [
+        make.draw(1, iteration + 1, task_id, rt=[1.0] * (2 if task_id == "hot" else 20))
+        for task_id, size in sizes.items()
+        for iteration in range(size)
+    ]
+    data_dir = make_data(fit_draws=draws, task_configs=[make.task(task_id) for task_id in sizes])
+    tables = Tables(spark, data_dir)
+    results = fit_results(fitted_tasks(tables, tables.fit_draws), tables.fits)
+    write_samples(OutputFolder(spark, str(tmp_path)), results)
+    files = sorted((tmp_path / "samples/job=job/task=hot").glob("*.parquet"))
+    parts = [pq.ParquetFile(file).read(["time", "_draw"]).to_pylist() for file in files]
+    assert max(map(len, parts)) < 0.4 * sum(map(len, parts))
+    in_order = [{"time": time, "_draw": draw + 1} for time in (1, 2) for draw in range(12_000)]
+    assert [row for part in parts for row in part] == in_order
+
+
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1).select(F.lit(1)).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

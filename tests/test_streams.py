@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epitide.sources import schemas
+from epitide.sources.tables import Tables
 from epitide.streaming import monitors, series
 from epitide.streaming.job import StreamJob, read_landing
 from tests import builders as make
@@ -89,6 +90,19 @@ def test_a_late_row_clears_a_low_count_flag(counts, tmp_path):
     assert not after_catching_up(job).one()["low_case_count"]
 
 
+def test_new_counts_refresh_their_place_and_the_nation(spark, make_data, counts, tmp_path):
+    data_dir = make_data(
+        task_configs=[make.task(place, geo_value=place) for place in ("AA", "BB", "US")],
+        parameter_pmfs=[make.pmf("generation_interval", [0.0, 1.0])],
+    )
+    job = series.rt_updates_job(counts.stream, str(tmp_path / "job"), Tables(spark, data_dir))
+    counts.receive(*make.counts([25] * 14))
+    table = after_catching_up(job)
+    assert table.curve("status", by="task_id") == ["ready", "empty_return", "ready"]
+    counts.receive(make.count(1, 100, geo_value="BB"))
+    assert after_catching_up(job).curve("rt_mean", by="task_id") == pytest.approx([1.0, 1.0, 1.5])
+
+
 def test_a_facility_is_announced_once_in_the_batch_that_makes_it_active(counts, tmp_path):
     job = monitors.facility_activity_job(counts.stream, str(tmp_path / "job"))
     counts.receive(*make.counts([1] * 53), *make.counts([1] * 52, facility_id=2))
