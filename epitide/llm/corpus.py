@@ -21,6 +21,11 @@ def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def valid_text(column: str = "text") -> Column:
+    """`text_or_empty` for Python workers, where bytes that are not UTF-8 must read as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(column)).alias(column)
+
+
 def words(text: Column) -> Column:
     """The stretches of a text between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -65,8 +65,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         shingle = (F.get(tokens, start + offset) for offset in range(shingle_words))
         return F.xxhash64(F.concat_ws(" ", *shingle))
 
-    lowered = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
-    split = docs.select(row_key(docs).alias("row_key"), computed_once(words(lowered)).alias("words"))
+    lowered = words(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase))
+    split = docs.select(row_key(docs).alias("row_key"), computed_once(lowered).alias("words"))
     hashes = computed_once(F.transform(positions(count), shingle_hash))
     majority = F.arrow_udf(_majority_bits, "long")
     hashed = split.select("row_key", hashes.alias("hashes"))
