@@ -5,15 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitide.llm import quality_rules, secret_scan, simhash
+from epitide.llm import (
+    bpe,
+    decontamination,
+    pii,
+    quality_classifier,
+    quality_rules,
+    quotations,
+    secret_scan,
+    simhash,
+    token_store,
+    warc,
+)
 from epitide.llm.corpus import read_table
+from epitide.llm.encoders import LibraryEncoder, tokenizer_file
+from epitide.llm.pii_examples import starter_examples
 from epitide.llm.spans import of_kinds, spelled
+from epitide.sources.scratch import scratch_folder
 
+GOOD_FROM_SCORE = 0.7
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words, symbols and repeats, and say whether the rules keep it."""
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from three quarters of the labels, and score every document."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return quality_rules.judge_quality(docs, labels).drop("row_key")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = quality_classifier.train_classifier(docs, labels.filter(~held_out))
+    return quality_classifier.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted"),
+        F.size("attention").alias("n_passages"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as a WARC archive, and list the records that are read back from it."""
+    folder = output_dir or scratch_folder(spark, "archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id",
+        F.coalesce(F.octet_length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def bpe_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document with the automaton, and digest both results."""
+    return token_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+
+
+def stored_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the documents as a token store, and say where each one is found in it."""
+    folder = output_dir or scratch_folder(spark, "tokens")
+    encoder = LibraryEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    token_store.write_token_store(read_table(spark, data_dir, "documents"), folder, encoder, END_ID)
+    return token_store.read_token_store(spark, folder).select(
+        "doc_id", "start", bpe.id_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +84,50 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, list(secret_scan.BASE_PATTERNS))
 
 
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data of each document."""
+    tagger = pii.train_tagger(starter_examples(spark))
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"), tagger)
+    return _span_report(found, pii.BASE_KINDS)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words, symbols and repeats, and say whether the rules keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_rules.judge_quality(docs, labels).drop("row_key")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id of its group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it holds benchmark items, and which."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, items)
+
+
+def reply_ordered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each conversation's messages in reply order and take their quotes out."""
+    return quotations.build_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's packed `ids`, with their number and digests of them and of their decoding."""
+    codec = bpe.AutomatonCodec(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return bpe.round_trip(docs, codec).select(
+        "doc_id",
+        bpe.id_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """A count for each kind that a pattern finds, a digest of those spans, and all spans as text."""
+    """A count for each kind that a pattern finds, a digest of those, and all spans as text."""
     spans = F.col("spans")
     return found.select(
         "doc_id",
