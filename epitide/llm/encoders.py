@@ -62,6 +62,8 @@ class Encoder:
         cuts = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[:-2] = cuts == _CUT_BEFORE
+        # The last byte of a text and the first of the next are no pair.
+        is_bound[offsets - 1] = False
         is_bound[1:-1] |= cuts == _CUT_BETWEEN
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
