@@ -28,6 +28,23 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+# What `archived_pages` returns, in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT
+        page_id,
+        strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM pages
+)
+SELECT
+    page_id, payload_bytes, payload_digest,
+    if(payload_bytes >= 100 AND first_id < page_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from three quarters of the labels, and score every document."""
