@@ -9,14 +9,14 @@ from epitide.operators.series import place_series
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.schemas import PARAMETER_PMFS
 from epitide.sources.scratch import materialize
-from epitide.sources.standing_table import StandingTable, hash_bucket
+from epitide.sources.standing_table import StandingTable
 from epitide.sources.tables import Tables, read_parameters
 
 
 def history_table(out: OutputFolder) -> StandingTable:
     """The standing version history of the distributions."""
-    bucket = hash_bucket("parameter", "disease")
-    return StandingTable(out.spark, out.path("parameter_history"), PARAMETER_PMFS, bucket)
+    key = parameter_history.HISTORY_KEY
+    return StandingTable(out.spark, out.path("parameter_history"), PARAMETER_PMFS, key)
 
 
 def merge_parameter_versions(

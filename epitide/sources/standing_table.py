@@ -8,6 +8,7 @@ rewritten, and earlier versions stay readable. A table takes one writer at a tim
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitide.errors import InputNotFound
+from epitide.errors import InputNotFound, JobError
 from epitide.sources.outputs import writing
 from epitide.sources.storage import Storage, join
 from epitide.sources.tables import no_rows
 
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.epitide.tableBuckets", "64"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -31,6 +34,7 @@ class _Version:
     number: int = 0
     batch_id: int = -1
     loads_by_partition: dict[str, list[str]] = field(default_factory=dict)
+    buckets: int | None = None
 
     def rows(self, spark: SparkSession, path: str, partitions: Iterable[str] | None) -> DataFrame:
         stored, schema = self.loads_by_partition, T.StructType.fromJson(self.schema)
@@ -46,12 +50,21 @@ def _version_file(path: str, number: int) -> str:
     return join(path, "versions", f"{number:010d}.json")
 
 
+def _last_number(storage: Storage, path: str) -> int:
+    """Versions are numbered without gaps, so doubling and halving finds the last in a few looks."""
+
+    def is_absent(number: int) -> bool:
+        return not storage.exists(_version_file(path, number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+
+
 def _find_version(storage: Storage, path: str, number: int | None = None) -> _Version | None:
-    numbers = [int(name.removesuffix(".json")) for name in storage.names(join(path, "versions"))]
-    number = max(numbers, default=None) if number is None else number
-    if number not in numbers:
-        return None
-    return _Version(**json.loads(storage.read_text(_version_file(path, number))))
+    file = _version_file(path, _last_number(storage, path) if number is None else number)
+    return _Version(**json.loads(storage.read_text(file))) if storage.exists(file) else None
 
 
 def read_standing_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -62,24 +75,29 @@ def read_standing_table(spark: SparkSession, path: str, version: int | None = No
     return found.rows(spark, path, None)
 
 
-def hash_bucket(*columns: str, buckets: int = 8) -> Column:
-    """A partition for tables without a date. Large partitions are still written as many files."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
-
-
 class StandingTable:
-    """The writer's view of a table, partitioned by an expression that gives a date or a bucket.
+    """The writer's view of a table, partitioned by an expression or in hash buckets of its key.
 
+    A new table takes its number of buckets from the `BUCKETS_SETTING` and keeps it from then on.
     Loads from a stream pass their `batch_id`. A batch that the table has already taken is then
     skipped, which makes the replay after a restart harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, partition: Column | list[str]
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition
         self._storage = Storage(spark)
+        self._buckets = None
+        if isinstance(partition, list):
+            stored = self._latest()
+            if stored.number and stored.buckets is None:
+                raise JobError(f"{path} was not written in buckets of {partition}; load it anew")
+            self._buckets = stored.buckets or int(spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+            partition = F.pmod(F.xxhash64(*partition), F.lit(self._buckets))
+        self._partition = partition
 
     def version(self) -> int:
         """The number of loads so far."""
@@ -120,6 +138,10 @@ class StandingTable:
         if batch_id is None or batch_id > base.batch_id:
             self._load(incoming, base, base.loads_by_partition, batch_id)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._load(rows, self._latest(), {}, None)
+
     def _latest(self) -> _Version:
         return _find_version(self._storage, self.path) or _Version(self.schema.jsonValue())
 
@@ -137,7 +159,8 @@ class StandingTable:
                 partition = name.removeprefix("part=")
                 loads[partition] = [*loads.get(partition, ()), load]
             last_batch = base.batch_id if batch_id is None else batch_id
-            after = _Version(self.schema.jsonValue(), base.number + 1, last_batch, loads)
+            schema = self.schema.jsonValue()
+            after = _Version(schema, base.number + 1, last_batch, loads, self._buckets)
             draft = join(folder, "_version.json")
             self._storage.write_text(draft, json.dumps(asdict(after)))
             self._storage.move(draft, _version_file(self.path, after.number))

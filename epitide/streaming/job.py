@@ -58,7 +58,9 @@ class StreamJob:
             batch.unpersist()
 
 
-def upserting(folder: str, changes: DataFrame, key: Sequence[str], partition: Column) -> StreamJob:
+def upserting(
+    folder: str, changes: DataFrame, key: Sequence[str], partition: Column | list[str]
+) -> StreamJob:
     """The job that mirrors a streaming aggregate in a standing table."""
     table = StandingTable(changes.sparkSession, join(folder, "table"), changes.schema, partition)
 

@@ -10,13 +10,14 @@ from epitide.domain import ACTIVE_PROPORTION
 from epitide.operators import configs, diagnostics
 from epitide.operators.facilities import FACILITY_KEY, days_needed, reporting_days
 from epitide.sources.schemas import DATE, LONG, STORED_FILES, STRING, record
-from epitide.sources.standing_table import StandingTable, hash_bucket
+from epitide.sources.standing_table import StandingTable
 from epitide.sources.storage import join
 from epitide.sources.tables import Tables
 from epitide.streaming.job import StreamJob, replay, upserting
 
 _ANNOUNCEMENTS = record(report_date=DATE, facility_id=LONG, batch_id=LONG)
 _TASK = ["job_id", "task_id"]
+_CHAIN = ["task_id", "chain"]
 
 
 def facility_activity_job(
@@ -39,7 +40,7 @@ def config_intake_job(files: DataFrame, folder: str) -> StreamJob:
     """Keep a table of the newest valid config of every task, and a table of invalid files."""
     spark, parsed = files.sparkSession, configs.parse(files)
     schema = T.StructType([*configs.valid_configs(parsed).schema, *record(n_files=LONG)])
-    tasks = StandingTable(spark, join(folder, "table"), schema, hash_bucket("job_id"))
+    tasks = StandingTable(spark, join(folder, "table"), schema, _TASK)
     quarantine = quarantine_table(spark, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +72,7 @@ def _newest_configs(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 def sampler_health_job(steps: DataFrame, folder: str, static: Tables) -> StreamJob:
     """Keep the acceptance, divergence and tree-depth measures of every chain, with an alert."""
     health = diagnostics.chain_health(diagnostics.chain_tallies(steps, static.task_configs))
-    return upserting(folder, health, ["task_id", "chain"], hash_bucket("task_id"))
+    return upserting(folder, health, _CHAIN, _CHAIN)
 
 
 def stream_facility_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from epitide.jobs.parameters import estimate_right_truncation, merge_parameter_v
 from epitide.operators import estimates
 from epitide.operators.merging import replace_by
 from epitide.sources.outputs import OutputFolder
-from epitide.sources.standing_table import StandingTable, read_standing_table
+from epitide.sources.standing_table import BUCKETS_SETTING, StandingTable, read_standing_table
 from epitide.sources.tables import Tables, read_parameters
 from tests import builders as make
 from tests.builders import REPORT, ago
@@ -42,6 +42,20 @@ def test_a_load_is_all_or_nothing_and_rewrites_only_its_partitions(spark, tmp_pa
         read_standing_table(spark, table.path, version=3)
 
 
+def test_an_update_of_one_key_rewrites_one_bucket(spark, setting, tmp_path):
+    rows = spark.range(100).withColumn("value", F.lit("old"))
+    setting(BUCKETS_SETTING, "10")
+    StandingTable(spark, str(tmp_path), rows.schema, ["id"]).append(rows)
+    setting(BUCKETS_SETTING, "3")
+    table = StandingTable(spark, str(tmp_path), rows.schema, ["id"])
+    for key in range(4):
+        before = set(table.read().inputFiles())
+        table.merge(rows.where(f"id = {key}").withColumn("value", F.lit("new")), replace_by(["id"]))
+        assert len(before) == 10 and len(before - set(table.read().inputFiles())) == 1
+        assert table.version() == key + 2
+    assert Rows(table.read()).curve("value", by="id") == ["new"] * 4 + ["old"] * 96
+
+
 def test_latest_counts_do_not_depend_on_the_order_of_loads(spark, two_reports, tmp_path):
     for report in (REPORT, LAST_WEEK, REPORT):
         table = count_jobs.upsert_latest_counts(spark, two_reports, str(tmp_path), [report])
