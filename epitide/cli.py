@@ -48,7 +48,8 @@ _JOB_OPTIONS = {
     "overwrite": {"action": argparse.BooleanOptionalAction, "help": "replace existing files"},
     "config_dir": {"help": "folder of JSON configs and outlier files, instead of stored_files"},
     "named_inputs": {"action": "store_true", "help": "read the files that each config names"},
-    "workbook_dir": {"help": "folder of .xlsx workbooks, instead of review_sheets"},
+    "input_dir": {"help": "folder of the files that configs name, instead of input_files"},
+    "keep_outlier_files": {"action": "store_true", "help": "use the outlier files as they stand"},
     "fit_dir": {"help": "folder of the sampler's tables, if not the data folder"},
     "job_id": {"help": "run only the configs whose path contains this"},
     "task_ids": {"nargs": "+", "help": "only these tasks"},

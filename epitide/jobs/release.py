@@ -1,19 +1,29 @@
 """Jobs that keep the current Rt estimates and release them.
 
-They start from a sampler's tables, which lie in `fit_dir` or else among the other data.
+They start from what runs have published, or from a sampler's tables, which lie in `fit_dir` or else
+among the other data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.functions.numbers import is_finite
+from epitide.jobs.publishing import flag_values
 from epitide.operators import estimates, review
+from epitide.operators.draws import BLOCK_DRAWS, RT
+from epitide.operators.order_statistics import quantile, share_above, sorted_slices
 from epitide.operators.tasks import low_count_flags
 from epitide.plans.inputs import candidate_estimates, current_estimates, reviewed_tasks
-from epitide.sources.outputs import OutputFolder
-from epitide.sources.scratch import materialize
+from epitide.sources.outputs import STORED_TASK, OutputFolder, Published
+from epitide.sources.scratch import materialize, materialize_with
 from epitide.sources.standing_table import StandingTable
 from epitide.sources.tables import Tables
 
+_WEEKLY_RELEASE = [
+    *("geo_value", "disease", "report_date", "request_id", "job_id", "kind"),
+    *("n_excluded", "low_case_count", "rt_mean", "rt_median", "p_growing", "category"),
+]
+
 
 def upsert_current_estimates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_dir: str | None = None
@@ -47,3 +57,48 @@ def released_estimates(
     reports = table.partitions_of(estimates.release_tasks(tables.task_configs))
     table.merge(released, lambda _, incoming: incoming, touched=reports)
     return table.read(reports)
+
+
+def release_published_runs(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write the public release from what the week's runs and reruns left in the output folder."""
+    return release_from(OutputFolder(spark, output_dir), Tables(spark, data_dir).review_sheets)
+
+
+def release_from(out: OutputFolder, sheets: DataFrame) -> DataFrame:
+    """Replace the standing table `weekly_release` by the latest Rt of each published series.
+
+    The median and the probability of growth come from the written draws of the window's last day.
+    States that the review excluded are left out and low-count series are withheld.
+    """
+    out = out.of_container(estimates.RELEASE_CONTAINER)
+    finished = out.finished().join(out.of_runs("started"), [*STORED_TASK, "job_id", "run"])
+    published = Published(out, estimates.last_published(finished))
+    flags = published.read("diagnostics").groupBy(STORED_TASK).agg(*flag_values())
+    winners = (
+        published.metadata.withColumn("report_date", F.to_date("report_date"))
+        .join(flags, STORED_TASK, "left")
+        .join(_latest_rt(published), STORED_TASK, "left")
+        .withColumn("low_case_count", F.col("low_case_count_flag") == 1)
+    )
+    exclusions = review.exclusions_by_decision(review.decisions(sheets))
+    shown = estimates.for_the_public(winners, exclusions, "rt_mean", "rt_median")
+    released = shown.select(_WEEKLY_RELEASE)
+    path = out.path("weekly_release")
+    table = StandingTable(out.spark, path, released.schema, F.col("report_date"))
+    table.replace(released)
+    return table.read()
+
+
+def _latest_rt(published: Published) -> DataFrame:
+    last_days = published.metadata.withColumn("reference_date", F.to_date("max_reference_date"))
+    strips, seen = materialize_with(
+        published.read("samples")
+        .where((F.col("_variable") == RT) & is_finite(F.col("value")))
+        .join(last_days, [*STORED_TASK, "reference_date"], "left_semi")
+        .groupBy(*STORED_TASK, F.ceil(F.col("_draw") / BLOCK_DRAWS).alias("block"))
+        .agg(F.collect_list("value").alias("values")),
+        blocks=F.max("block"),
+    )
+    slices = sorted_slices(strips, STORED_TASK, (seen["blocks"] or 0) * BLOCK_DRAWS)
+    figures = quantile(0.5).alias("rt_median"), share_above(1.0).alias("p_growing")
+    return slices.groupBy(STORED_TASK).agg(*figures)

@@ -1,7 +1,4 @@
-"""Turn the review's workbooks into exclusion files.
-
-The workbooks are the .xlsx files under `workbook_dir`, or else the rows of `review_sheets`.
-"""
+"""Turn the review's sheets into exclusion files, and read those files as people left them."""
 
 from collections.abc import Collection, Sequence
 from functools import partial, reduce
@@ -9,8 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitide.errors import UnreadableInput
+from epitide.functions.dates import iso_date
 from epitide.jobs.concurrency import together
 from epitide.operators import review
+from epitide.operators.exclusions import parse_outlier_files, usable_points
 from epitide.sources.exclusion_files import (
     LEGACY_FILE,
     POINT_FILE,
@@ -19,22 +19,20 @@ from epitide.sources.exclusion_files import (
     refuse_to_replace,
 )
 from epitide.sources.outputs import OutputFolder
+from epitide.sources.schemas import POINT_EXCLUSIONS
 from epitide.sources.scratch import materialize
-from epitide.sources.tables import Tables
+from epitide.sources.storage import Storage
+from epitide.sources.tables import Tables, no_rows, read_text_files
 
 
 def review_exclusions_by_decision(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    overwrite: bool = False,
-    workbook_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write a point file and a state file for each reviewed report, going by final decisions.
 
     Existing files are replaced only with `overwrite`. Returns what the files hold.
     """
-    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).sheets(workbook_dir)
+    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).review_sheets
     decided = materialize(review.decisions(sheets))
     reviewed, _ = _reports(decided)
     files = [(POINT_FILE, reviewed), (STATE_FILE, reviewed)]
@@ -43,18 +41,14 @@ def review_exclusions_by_decision(
 
 
 def review_exclusions_by_dates(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    overwrite: bool = True,
-    workbook_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, overwrite: bool = True
 ) -> DataFrame:
     """Write point, legacy and state files for each reviewed report, going by the dates listed.
 
-    A report without points gets no point file, since that file is what sets off a rerun. Returns
-    what the files hold.
+    A report without points gets no point file, since that file is what sets off a rerun. If it has
+    one from an earlier export, that is left with just its header. Returns what the files hold.
     """
-    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).sheets(workbook_dir)
+    out, sheets = OutputFolder(spark, output_dir), Tables(spark, data_dir).review_sheets
     return export_by_dates(out, sheets, [LEGACY_FILE, STATE_FILE], overwrite).drop("path")
 
 
@@ -64,10 +58,38 @@ def export_by_dates(
     """Write the point files and further kinds by the dates listed, and read them back."""
     decided = materialize(review.decisions(sheets, review.ANY_DATES))
     reviewed, with_points = _reports(decided)
-    files = [(POINT_FILE, with_points), *((file, reviewed) for file in besides_points)]
+    exists = Storage(out.spark).exists
+    listed = [day for day in reviewed if day in with_points or exists(POINT_FILE.path(out, day))]
+    files = [(POINT_FILE, listed), *((file, reviewed) for file in besides_points)]
     return _export(out, sheets, review.exclusions_by_dates(decided), files, overwrite)
 
 
+def store_new_outlier_files(out: OutputFolder, points: DataFrame) -> None:
+    """Write the lines of `points` to the outlier files that they name, unless a file is there."""
+    named = iso_date(F.regexp_extract("path", rf"\A{POINT_FILE.folder}/(.*)\.csv\z", 1))
+    lines = points.withColumns({"file": named, "kind": F.lit(POINT_FILE.kind)})
+    reports, exists = lines.agg(F.collect_set("file")).first()[0], Storage(out.spark).exists
+    absent = [day for day in reports if not exists(POINT_FILE.path(out, day))]
+    POINT_FILE.write(out, lines, absent, overwrite=False, filed_under="file")
+
+
+def standing_points(out: OutputFolder) -> DataFrame:
+    """The points of the folder's outlier files as they stand, shaped like `point_exclusions`.
+
+    A file that an edit has made unreadable stops the job, as its points would otherwise be lost.
+    """
+    folder = out.path(POINT_FILE.folder)
+    if not Storage(out.spark).exists(folder):
+        return no_rows(out.spark, POINT_EXCLUSIONS)
+    path = F.concat(F.lit(f"{POINT_FILE.folder}/"), "path")
+    files = read_text_files(out.spark, folder).withColumn("path", path)
+    parsed = materialize(parse_outlier_files(files))
+    broken = parsed.where(F.col("status") == UnreadableInput.code).first()
+    if broken:
+        raise UnreadableInput(f"{out.path(broken.path)} is not a valid outlier file")
+    return usable_points(parsed)
+
+
 def _reports(decided: DataFrame) -> tuple[list, list]:
     """The report dates that have review rows, and those that have a readable listed date."""
     dated = F.when(F.col("reference_date").isNotNull(), F.col("report_date"))

@@ -1,19 +1,24 @@
 """Run JSON configs as they lie in storage, turning every kind of failure into an outcome."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitide.errors import NoTasksFound
+from epitide.errors import JobError, NoTasksFound
 from epitide.jobs.concurrency import together
-from epitide.jobs.evaluation import LOGGED, evaluate, evaluate_on_named_files, prepare_from_counts
-from epitide.jobs.methods import METHODS
-from epitide.jobs.publishing import publish
+from epitide.jobs.evaluation import LOGGED, evaluate, prepare_from_counts, prepare_from_named_files
+from epitide.jobs.methods import model_and_publish
 from epitide.operators import configs
 from epitide.operators.exclusions import parse_outlier_files, usable_points
-from epitide.operators.tasks import is_ready
+from epitide.operators.tasks import is_ready, with_failed_fits
+from epitide.sources.named_files import NamedFiles, load_named_files
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.scratch import materialize
-from epitide.sources.tables import Tables
+from epitide.sources.tables import Tables, read_text_files
+
+_TASK = ["job_id", "task_id"]
+_FIGURES = ["n_excluded", "low_case_count", "rt_mean"]
 
 
 def run_stored_configs(
@@ -24,34 +29,84 @@ def run_stored_configs(
     job_id: str | None = None,
     method: str = "window",
     named_inputs: bool = False,
+    active_only: bool = False,
 ) -> DataFrame:
     """Run JSON configs; each ends as 'success', 'Run_failed' or 'Bad_config', never as a crash.
 
     Configs and the outlier files they name come from `config_dir`, or else from the table
     `stored_files`. With `job_id`, only configs whose path contains it run. Counts and distributions
     come from the tables in `data_dir`, or with `named_inputs` from the files under it that each
-    config names. If several successful files describe one task, the outputs are those of the file
-    modified last.
+    config names. `active_only` holds facilities to the active proportion in each config. If several
+    successful files describe one task, the outputs are those of the file modified last.
     """
+    if named_inputs and active_only:
+        raise JobError("named count files need not have facility ids, so all facilities must count")
     tables, out = Tables(spark, data_dir), OutputFolder(spark, output_dir)
-    parsed, outliers = _load(tables.files(config_dir), job_id)
-    tasks, points = configs.as_tasks(configs.valid_configs(parsed)), usable_points(outliers)
-    if named_inputs:
-        evaluated = evaluate_on_named_files(tasks, points, data_dir)
-    else:
-        prepared = prepare_from_counts(tasks, tables.facility_counts, points, tables.parameter_pmfs)
-        evaluated = evaluate(prepared)
-    published, invalid = _newest_ready(evaluated), configs.invalid_files(parsed)
-    outcomes = _outcomes(evaluated, outliers, invalid)
-    together(
-        spark,
-        lambda: publish(out, published, METHODS[method](published)),
+
+    def prepare(tasks: DataFrame, points: DataFrame) -> DataFrame:
+        if named_inputs:
+            return _on_named_files(out, tasks, points, load_named_files(tasks, data_dir))
+        counts, pmfs = tables.facility_counts, tables.parameter_pmfs
+        return prepare_from_counts(tasks, counts, points, pmfs, active_only)
+
+    outcomes = _run(out, tables.files(config_dir), job_id, prepare, method)
+    return outcomes.select("path", "outcome", *_TASK, *_FIGURES)
+
+
+def run_named_input_configs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config_dir: str | None = None,
+    input_dir: str | None = None,
+    job_id: str | None = None,
+    method: str = "window",
+) -> DataFrame:
+    """Run the sites' configs, each on the count and parameter files that it names.
+
+    Configs come from `config_dir` or else `site_files`, and their files from `input_dir` or else
+    `input_files`. A missing or unreadable file fails only the configs that name it, and is logged
+    with them. Each output_container gets a folder of its own.
+    """
+    tables, out = Tables(spark, data_dir), OutputFolder(spark, output_dir).with_containers_apart()
+
+    def prepare(tasks: DataFrame, points: DataFrame) -> DataFrame:
+        files = tables.input_files if input_dir is None else load_named_files(tasks, input_dir)
+        return _on_named_files(out, tasks, points, files)
+
+    texts = tables.site_files if config_dir is None else read_text_files(spark, config_dir)
+    outcomes = _run(out, texts, job_id, prepare, method)
+    return outcomes.select("path", "outcome", *_TASK, "failed_input", "file_error", *_FIGURES)
+
+
+def _run(
+    out: OutputFolder,
+    files: DataFrame,
+    job_id: str | None,
+    prepare: Callable[[DataFrame, DataFrame], DataFrame],
+    method: str,
+) -> DataFrame:
+    parsed, outliers = _load(files, job_id)
+    tasks = configs.as_tasks(configs.valid_configs(configs.with_active_proportion(parsed)))
+    evaluated = evaluate(prepare(tasks, usable_points(outliers)))
+    invalid = configs.invalid_files(parsed)
+    modelled, _ = together(
+        out.spark,
+        lambda: model_and_publish(out, _deciding(evaluated), method),
         lambda: out.quarantine("configs", invalid),
-        lambda: out.log("tasks", outcomes.select("path", "outcome", "reason", *LOGGED)),
-    )
-    return outcomes.select(
-        "path", "outcome", "job_id", "task_id", "n_excluded", "low_case_count", "rt_mean"
     )
+    failures = modelled.where(F.col("reason").isNotNull())
+    outcomes = _outcomes(with_failed_fits(evaluated, failures, ["path"]), outliers, invalid)
+    out.log("tasks", outcomes.select("path", "outcome", *LOGGED))
+    return outcomes
+
+
+def _on_named_files(
+    out: OutputFolder, tasks: DataFrame, points: DataFrame, files: DataFrame
+) -> DataFrame:
+    named = NamedFiles(tasks, files)
+    out.log("input_files", named.faults)
+    return prepare_from_named_files(named, points)
 
 
 def _load(files: DataFrame, job_id: str | None) -> tuple[DataFrame, DataFrame]:
@@ -67,11 +122,11 @@ def _load(files: DataFrame, job_id: str | None) -> tuple[DataFrame, DataFrame]:
     return parsed, outliers
 
 
-def _newest_ready(evaluated: DataFrame) -> DataFrame:
-    """Of the ready configs of each task, the one modified last."""
-    newest = Window.partitionBy("job_id", "task_id").orderBy(F.desc("modified_at"), F.desc("path"))
-    ranked = evaluated.where(is_ready()).withColumn("rank", F.row_number().over(newest))
-    return materialize(ranked.where("rank = 1").drop("rank"))
+def _deciding(evaluated: DataFrame) -> DataFrame:
+    """The config that speaks for each task: of the ready ones, if any, the one modified last."""
+    order = is_ready().desc(), F.desc("modified_at"), F.desc("path")
+    rank = F.row_number().over(Window.partitionBy(_TASK).orderBy(*order))
+    return materialize(evaluated.withColumn("rank", rank).where("rank = 1").drop("rank"))
 
 
 def _outcomes(evaluated: DataFrame, outliers: DataFrame, invalid: DataFrame) -> DataFrame:
@@ -86,6 +141,6 @@ def _outcomes(evaluated: DataFrame, outliers: DataFrame, invalid: DataFrame) ->
     bad_configs = invalid.select("path", "reason", F.lit("Bad_config").alias("outcome"))
     return (
         evaluated.join(faults, F.col("exclusions.path") == F.col("outlier_file"), "left")
-        .withColumns({"outcome": outcome, "reason": reason})
+        .withColumns({"outcome": outcome, "reason": F.coalesce("reason", reason)})
         .unionByName(bad_configs, allowMissingColumns=True)
     )

@@ -88,7 +88,7 @@ def daily_estimates(tasks: DataFrame) -> DataFrame:
     return derive(days, infection_date="date_sub(reference_date, delay_days)", **moments())
 
 
-def credible_intervals(estimates: DataFrame) -> DataFrame:
+def credible_intervals(estimates: DataFrame, *carried: str) -> DataFrame:
     """Median, central interval and probability of growth of `daily_estimates`, for each width."""
 
     @F.arrow_udf(_INTERVAL)
@@ -97,7 +97,7 @@ def credible_intervals(estimates: DataFrame) -> DataFrame:
         found = distributions.gamma_interval(shape, rate, width)
         return pa.StructArray.from_arrays(found, _INTERVAL.names)
 
-    key = ["task_id", "reference_date", "width"]
+    key = ["task_id", "reference_date", "width", *carried]
     return (
         estimates.withColumn("width", F.explode(interval_widths()))
         .select(*key, interval("shape", "rate", "width").alias("interval"))

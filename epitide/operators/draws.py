@@ -45,6 +45,8 @@ _APPROX_LEVELS = {"q_lower": 0.025, "q_median": 0.5, "q_upper": 0.975}
 BLOCK_DRAWS = 256
 BLOCK_KEY = ["task_id", "_chain", "block"]
 CELL_KEY = ["task_id", "_variable", "time"]
+# What an index tells of a block's fit: its number of draws, longest vectors and calendars.
+FIT_COLUMNS = ["fit_draws", "longest", "calendars"]
 # What a strip holds besides the columns of its task.
 STRIP_COLUMNS = [
     "_variable",
@@ -103,16 +105,22 @@ def in_blocks(draws: DataFrame) -> DataFrame:
 
 
 def block_index(draws: DataFrame, dates: DataFrame, tasks: DataFrame | None = None) -> DataFrame:
-    """One row per block: `first_draw`, the task's `calendars`, and the columns of `tasks`.
+    """One row per block: `first_draw`, its fit's `FIT_COLUMNS`, and the columns of `tasks`.
 
     Draws are numbered from 1 by chain, then iteration. Only block sizes pass through the window
     that does so, and task columns reach the draws by block, never by the skewed task id alone.
     With `tasks`, the blocks of all other tasks are left out.
     """
-    in_order = Window.partitionBy("task_id").orderBy("_chain", "block")
-    sizes = in_blocks(draws).groupBy(BLOCK_KEY).count()
-    first_draw = F.sum("count").over(in_order) - F.col("count") + 1
-    index = sizes.select(*BLOCK_KEY, first_draw.alias("first_draw"))
+    fit, vectors = Window.partitionBy("task_id"), [q.vector for q in QUANTITIES.values()]
+    longest = (F.max(F.array_size(vector)).alias(vector) for vector in vectors)
+    sizes = in_blocks(draws).groupBy(BLOCK_KEY).agg(F.count("*").alias("count"), *longest)
+    first_draw = F.sum("count").over(fit.orderBy("_chain", "block")) - F.col("count") + 1
+    index = sizes.select(
+        *BLOCK_KEY,
+        first_draw.alias("first_draw"),
+        F.sum("count").over(fit).alias("fit_draws"),
+        F.struct(*(F.max(vector).over(fit).alias(vector) for vector in vectors)).alias("longest"),
+    )
     if tasks is not None:
         index = index.join(tasks, "task_id")
     return index.join(calendars(dates), "task_id", "left")
@@ -157,7 +165,7 @@ def strips(
     def reaching(position: Column) -> Column:
         return F.zip_with("lengths", "iterations", lambda length, i: F.when(position < length, i))
 
-    kept = [name for name in blocks.columns if name not in ("rows", "calendars")]
+    kept = [name for name in blocks.columns if name not in ("rows", *FIT_COLUMNS)]
     longest, position = F.array_max("lengths"), F.col("position")
     ragged = F.when(F.array_min("lengths") < longest, F.transform(positions(longest), reaching))
     return (
@@ -232,38 +240,22 @@ def gather(draws: DataFrame, index: DataFrame) -> DataFrame:
             F.col("iteration").alias("_iteration"),
             "value",
             F.col("calendar")[time].alias("reference_date"),
-            *index.drop(*BLOCK_KEY, "first_draw", "calendars").columns,
+            *index.drop(*BLOCK_KEY, "first_draw", *FIT_COLUMNS).columns,
         )
     )
 
 
 def approx_summaries(draws: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Medians and 95% intervals within a rank error of 1 / `accuracy`, in bounded memory.
-
-    Large fits go through mergeable sketches. Of a fit with at most `accuracy` draws a sketch would
-    keep every value, and sorting these is three times cheaper.
-    """
-    large_fits = draw_counts(draws).where(F.col("n_draws") > accuracy)
-    small, large = (
-        finite_only(strips(draws.join(large_fits, "task_id", kind)))
-        for kind in ("left_anti", "left_semi")
-    )
-    levels, n_draws = list(_APPROX_LEVELS.values()), F.size("values")
-    ranked = (F.get("values", F.floor(n_draws * level).cast("int")) for level in levels)
-    by_sorting = (
-        small.groupBy(CELL_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("values"))
-        .select(*CELL_KEY, n_draws.alias("n_draws"), F.array(*ranked).alias("found"))
-        .where("n_draws > 0")
-    )
-    sketch = F.percentile_approx("value", levels, accuracy)
-    by_sketch = (
-        large.withColumn("value", F.explode("values"))
+    """Medians and 95% intervals within a rank error of 1 / `accuracy`, from mergeable sketches."""
+    sketch = F.percentile_approx("value", list(_APPROX_LEVELS.values()), accuracy)
+    found = (F.col("found")[position].alias(name) for position, name in enumerate(_APPROX_LEVELS))
+    return (
+        finite_only(strips(draws))
+        .withColumn("value", F.explode("values"))
         .groupBy(CELL_KEY)
         .agg(F.count("*").alias("n_draws"), sketch.alias("found"))
+        .select(*CELL_KEY, "n_draws", *found)
     )
-    found = (F.col("found")[position].alias(name) for position, name in enumerate(_APPROX_LEVELS))
-    return by_sketch.unionByName(by_sorting).select(*CELL_KEY, "n_draws", *found)
 
 
 def thin(draws: DataFrame, keep: int = 20, seed: int = 0) -> DataFrame:

@@ -55,10 +55,17 @@ def keep_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def release(estimates: DataFrame, flags: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The last observed day of each `current` estimate, as it may be shown to the public.
+    """The last observed day of each `current` estimate, as it may be shown `for_the_public`."""
+    last_days = estimates.where(F.col("reference_date") == F.col("max_reference_date"))
+    shown = for_the_public(last_days.join(flags, "task_id", "left"), exclusions, "rt_median")
+    return shown.select(*_SERIES, "task_id", "reference_date", "rt_median", "p_growing", "category")
+
+
+def for_the_public(estimates: DataFrame, exclusions: DataFrame, *figures: str) -> DataFrame:
+    """Estimates with `low_case_count` and `p_growing`, given their growth `category`.
 
     States that the review excluded are left out. A series with low counts, or with none, keeps
-    its row but is 'Not Estimated'.
+    its row but is 'Not Estimated', and `p_growing` and its other `figures` are withheld.
     """
     excluded = exclusions.where(F.col("kind") == "state").withColumnRenamed("state", "geo_value")
     trusted, p_growing = F.col("low_case_count").eqNullSafe(False), F.col("p_growing")
@@ -68,18 +75,20 @@ def release(estimates: DataFrame, flags: DataFrame, exclusions: DataFrame) -> Da
         .when(p_growing < DECLINING_BELOW, "Declining")
         .otherwise("Not Changing")
     )
-    return (
-        estimates.where(F.col("reference_date") == F.col("max_reference_date"))
-        .join(excluded.select(SERIES_KEY).distinct(), SERIES_KEY, "left_anti")
-        .join(flags, "task_id", "left")
-        .select(
-            *_SERIES,
-            "task_id",
-            "reference_date",
-            *(F.when(trusted, F.col(name)).alias(name) for name in ("rt_median", "p_growing")),
-            category.alias("category"),
-        )
-    )
+    shown = {name: F.when(trusted, F.col(name)) for name in (*figures, "p_growing")}
+    kept = estimates.join(excluded.select(SERIES_KEY).distinct(), SERIES_KEY, "left_anti")
+    return kept.withColumns({**shown, "category": category})
+
+
+def last_published(tasks: DataFrame) -> DataFrame:
+    """Of the published tasks meant for release, that which stands for each series.
+
+    A rerun beats a first run. After that the later request wins, or without one the later run.
+    """
+    ranks = F.col("exclusions_path") != "", "requested_at", "request_id", "run", "task_id"
+    standing = F.row_number().over(Window.partitionBy(SERIES_KEY).orderBy(*map(F.desc, ranks)))
+    meant = tasks.where(F.col("output_container") == RELEASE_CONTAINER)
+    return meant.withColumn("standing", standing).where("standing = 1").drop("standing")
 
 
 def week_on_week_changes(estimates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitide.domain import PARAMETERS, SERIES_KEY
 from epitide.functions.dates import iso_date
 from epitide.functions.pmf import pmf_status, total_variation
+from epitide.sources.schemas import PARAMETER_PMFS
 
 # Right truncation is kept per place and report; the other two hold for a disease everywhere.
 _LOCAL, _LOCAL_KEY = "right_truncation", [*SERIES_KEY, "as_of"]
@@ -20,14 +21,15 @@ def attach_parameters(
 
     `as_of` defaults to the day in the task's config. A status is the first of: 'not_specified'
     (the config gives no path), 'wrapped_error' (no readable as-of day), 'not_one_row_returned',
-    'not_a_pmf', 'invalid_pmf' and 'ok'. Only with 'ok' are there dates and a PMF.
+    'not_a_pmf', 'invalid_pmf' and 'ok'. Only with 'ok' are there dates and a PMF. Histories that
+    come in variants name them in further columns, which the tasks must have too.
     """
     if as_of is None:
         as_of = iso_date(F.substring("parameters.as_of_date", 1, 10))
-    dated = tasks.withColumn("as_of", as_of)
+    dated, variant = tasks.withColumn("as_of", as_of), pmfs.drop(*PARAMETER_PMFS.names).columns
     return (
-        dated.join(_shared_versions(dated, pmfs), _SHARED_KEY, "left")
-        .join(_local_versions(dated, pmfs), _LOCAL_KEY, "left")
+        dated.join(_shared_versions(dated, pmfs, variant), _SHARED_KEY + variant, "left")
+        .join(_local_versions(dated, pmfs, variant), _LOCAL_KEY + variant, "left")
         .withColumn(name, F.struct(*map(_lookup_result, PARAMETERS)))
         .drop("as_of", *PARAMETERS)
     )
@@ -47,28 +49,28 @@ def _candidates(lookups: DataFrame, pmfs: DataFrame, scope: list[str]) -> DataFr
     return lookups.distinct().join(versions, scope).where(in_force)
 
 
-def _shared_versions(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
+def _shared_versions(tasks: DataFrame, pmfs: DataFrame, variant: list[str]) -> DataFrame:
     """A column per shared distribution: its checked version, if exactly one is in force."""
     stored = pmfs.where(F.col("parameter").isin(*_SHARED) & F.col("geo_value").isNull())
     only = F.expr("if(sum(copies) = 1, first(version, true), NULL)")
     return (
-        _candidates(tasks.select(_SHARED_KEY), stored, ["disease"])
+        _candidates(tasks.select(_SHARED_KEY + variant), stored, ["disease", *variant])
         .withColumn("version", _checked_version())
-        .groupBy(_SHARED_KEY)
+        .groupBy(_SHARED_KEY + variant)
         .pivot("parameter", list(_SHARED))
         .agg(only)
     )
 
 
-def _local_versions(tasks: DataFrame, pmfs: DataFrame) -> DataFrame:
+def _local_versions(tasks: DataFrame, pmfs: DataFrame, variant: list[str]) -> DataFrame:
     """The checked version of the newest right-truncation estimate that a report can know."""
     stored = pmfs.where(F.col("parameter") == _LOCAL)
     return (
-        _candidates(tasks.select(_LOCAL_KEY), stored, ["disease", "geo_value"])
+        _candidates(tasks.select(_LOCAL_KEY + variant), stored, ["disease", "geo_value", *variant])
         .where("reference_date <= report_date OR reference_date IS NULL")
-        .groupBy(_LOCAL_KEY)
+        .groupBy(_LOCAL_KEY + variant)
         .agg(F.max("version").alias("version"))
-        .select(*_LOCAL_KEY, _checked_version().alias(_LOCAL))
+        .select(*_LOCAL_KEY, *variant, _checked_version().alias(_LOCAL))
     )
 
 

@@ -8,10 +8,10 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str | Column, per_core: int = 1) -> DataFrame:
-    """Hash rows over all cores; more partitions `per_core` even out work of unequal cost.
+def spread(rows: DataFrame, *keys: str | Column, pieces: int) -> DataFrame:
+    """Hash rows into as many partitions as the work has `pieces`, and at least one for each core.
 
     Adaptive execution sizes partitions by bytes. It would put thousands of tasks, each a few
     kilobytes that stand for a model run, into one partition; a stated number stays as it is.
     """
-    return rows.repartition(per_core * cores(rows), *keys)
+    return rows.repartition(max(pieces, cores(rows)), *keys)

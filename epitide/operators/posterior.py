@@ -1,5 +1,8 @@
 """The standard samples and summaries tables, and other views of a fit's posterior."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from epitide.operators import draws as reshape
 from epitide.operators.exclusions import reviewed_series
 from epitide.operators.order_statistics import group_size, quantile, sorted_slices
 from epitide.sources.schemas import SAMPLES, SUMMARIES
+from epitide.sources.scratch import materialize_with
 
 LABELS = ["geo_value", "model", "disease"]
 # The columns of a task that its strips carry into the outputs; see `interval_widths`.
@@ -17,6 +21,14 @@ _SUMMARY_DUST = 1e-12
 _RESIDUAL_DUST = 1e-9
 
 
+class StoredIndex(NamedTuple):
+    """A `block_index` with `TASK_LABELS`, how many draws it covers, and its tasks' reports."""
+
+    blocks: DataFrame
+    volume: reshape.Volume
+    reports: list[date]
+
+
 def interval_widths() -> Column:
     """The distinct entries of a task's quantile_width that lie strictly between 0 and 1."""
     return F.array_distinct(F.filter("quantile_width", lambda width: (width > 0) & (width < 1)))
@@ -31,6 +43,24 @@ def labelled_strips(
     return reshape.strips(draws, index, variables or tuple(reshape.QUANTITIES))
 
 
+def stored_index(tasks: DataFrame, draws: DataFrame, dates: DataFrame) -> StoredIndex:
+    """Index the draws of `tasks`. After this one pass, only the values need reading again."""
+    labels = tasks.withColumn("widths", interval_widths()).select(*TASK_LABELS, "report_date")
+    blocks, seen = materialize_with(
+        reshape.block_index(draws, dates, labels),
+        largest=F.max("fit_draws"),
+        total=F.sum(F.when(F.col("first_draw") == 1, F.col("fit_draws"))),
+        reports=F.collect_set("report_date"),
+    )
+    volume = reshape.Volume(seen["largest"] or 0, seen["total"] or 0)
+    return StoredIndex(blocks, volume, seen["reports"])
+
+
+def indexed_strips(draws: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `labelled_strips` of all quantities for the blocks of a `stored_index`."""
+    return reshape.strips(draws, blocks.drop("report_date"))
+
+
 def observations(tasks: DataFrame, times_of_day: Column) -> DataFrame:
     """Each `day` that the model saw, once per element of the array `times_of_day`, or timeless."""
     days = tasks.withColumn("day", F.explode_outer("days")).where(F.col("day").isNotNull())
@@ -45,20 +75,17 @@ def observations(tasks: DataFrame, times_of_day: Column) -> DataFrame:
     )
 
 
-def fitted_observations(tasks: DataFrame, draws: DataFrame, dates: DataFrame) -> DataFrame:
-    """The `observations` of the fitted tasks, at the times that their draws have for each day."""
-    lengths = draws.groupBy("task_id").agg(
-        *(F.max(F.array_size(q.vector)).alias(q.vector) for q in reshape.QUANTITIES.values())
-    )
+def fitted_observations(tasks: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The `observations` of the indexed tasks, at the times that their draws have for each day."""
 
     def dated_times(variable: str) -> Column:
-        longest = F.col(reshape.QUANTITIES[variable].vector)
+        longest = F.col("longest")[reshape.QUANTITIES[variable].vector]
         entries = F.map_entries(reshape.calendar_of(variable))
         return F.filter(entries, lambda entry: entry["key"].between(1, longest))
 
     in_use = F.flatten(F.array_compact(F.array(*map(dated_times, reshape.QUANTITIES))))
-    fitted = lengths.join(reshape.calendars(dates), "task_id", "left")
-    fitted = fitted.select("task_id", F.array_distinct(in_use).alias("dated_times"))
+    fits = blocks.where(F.col("first_draw") == 1)
+    fitted = fits.select("task_id", F.array_distinct(in_use).alias("dated_times"))
     day = F.col("day.reference_date")
     on_the_day = F.filter("dated_times", lambda entry: entry["value"] == day)
     return observations(tasks.join(fitted, "task_id"), on_the_day["key"])
@@ -70,10 +97,9 @@ def with_observations(strips: DataFrame, observed: DataFrame) -> DataFrame:
     return strips.drop("widths").unionByName(single, allowMissingColumns=True)
 
 
-def samples(tasks: DataFrame, draws: DataFrame, dates: DataFrame, observed: DataFrame) -> DataFrame:
-    """Every draw of `tasks` beside the observations, in the schema `SAMPLES`."""
-    index = reshape.block_index(draws, dates, tasks.select("task_id", *LABELS))
-    both = reshape.gather(draws, index).unionByName(observed, allowMissingColumns=True)
+def samples(draws: DataFrame, blocks: DataFrame, observed: DataFrame) -> DataFrame:
+    """Every draw of the indexed `blocks` beside the observations, in the schema `SAMPLES`."""
+    both = reshape.gather(draws, blocks).unionByName(observed, allowMissingColumns=True)
     return both.select(SAMPLES.names)
 
 

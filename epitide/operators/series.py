@@ -5,6 +5,8 @@ sums. So neither a very large place nor a very popular series costs more than on
 map-side aggregation.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ def reports_named_by(tasks: DataFrame, counts: DataFrame) -> DataFrame:
     The dates, at most one per calendar day, become a literal filter, which lets the scan skip the
     partitions and row groups of all other reports.
     """
-    dates = tasks.agg(F.collect_set("report_date")).first()[0]
+    return of_reports(counts, tasks.agg(F.collect_set("report_date")).first()[0])
+
+
+def of_reports(counts: DataFrame, dates: list[date]) -> DataFrame:
+    """The counts of some reports."""
     return counts.where(F.col("report_date").isin(dates))
 
 
@@ -37,9 +43,9 @@ def for_place_and_nation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("geo_value", F.explode(geographies))
 
 
-def point_totals(visits: DataFrame) -> DataFrame:
-    """`confirm`, the sum of `value`, per report, geo_value, disease and day."""
-    return visits.groupBy(POINT_KEY).agg(F.sum("value").alias("confirm"))
+def point_totals(visits: DataFrame, *variant: str) -> DataFrame:
+    """`confirm`, the sum of `value`, per report, geo_value, disease, day and `variant`."""
+    return visits.groupBy(*POINT_KEY, *variant).agg(F.sum("value").alias("confirm"))
 
 
 def place_series(counts: DataFrame) -> DataFrame:
@@ -52,8 +58,17 @@ def national_series(counts: DataFrame) -> DataFrame:
     return point_totals(visit_rows(counts).withColumn("geo_value", F.lit(NATION)))
 
 
-def all_series(counts: DataFrame) -> DataFrame:
-    """`place_series` and `national_series` together, from one scan and one shuffle."""
+def all_series(counts: DataFrame, *variant: str) -> DataFrame:
+    """`place_series` and `national_series` from one scan, apart by any `variant` columns.
+
+    The nation is added up from the sums of the places, so no facility row is handled twice.
+    """
+    by_place = point_totals(visit_rows(counts), *variant).withColumnRenamed("confirm", "value")
+    return point_totals(for_place_and_nation(by_place), *variant)
+
+
+def all_series_of_stream(counts: DataFrame) -> DataFrame:
+    """`all_series` as the single aggregation that a stream of updates is limited to."""
     return point_totals(for_place_and_nation(visit_rows(counts)))
 
 

@@ -100,6 +100,17 @@ def is_ready() -> Column:
     return F.expr(IS_READY)
 
 
+def with_failed_fits(tasks: DataFrame, failures: DataFrame | None, key: list[str]) -> DataFrame:
+    """Add the `reason` of the `failures`, which become 'failing_fit' and lose their figures."""
+    if failures is None:
+        return tasks.withColumn("reason", F.lit(None).cast("string"))
+    fitted = F.col("reason").isNull()
+    figures = {"n_days", "n_excluded", "low_case_count", "rt_mean"}.intersection(tasks.columns)
+    changes = {name: F.when(fitted, F.col(name)) for name in figures}
+    changes["status"] = F.when(fitted, F.col("status")).otherwise("failing_fit")
+    return tasks.join(failures.select(*key, "reason"), key, "left").withColumns(changes)
+
+
 def with_model_inputs(prepared: DataFrame) -> DataFrame:
     """Add `n_days` and the three distributions in the form the models need; null unless ready.
 

@@ -1,10 +1,12 @@
 """Queries on a sampler's fits: draws, summaries, diagnostics and scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitide.operators import diagnostics, draws, estimates, posterior, scoring
 from epitide.operators.series import all_series
-from epitide.plans.inputs import current_estimates, fitted_tasks
+from epitide.plans.inputs import current_estimates, fitted_tasks, reviewed_tasks
+from epitide.sources.scratch import materialize_with
 from epitide.sources.tables import Tables
 
 
@@ -14,24 +16,27 @@ def gather_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return draws.gather(tables.fit_draws, draws.block_index(tables.fit_draws, tables.fit_dates))
 
 
-def _observations(tables: Tables) -> DataFrame:
-    tasks = fitted_tasks(tables, tables.fit_draws)
-    return posterior.fitted_observations(tasks, tables.fit_draws, tables.fit_dates)
+def _indexed(tables: Tables) -> tuple[posterior.StoredIndex, DataFrame]:
+    """The index of the registered tasks' draws, and the observations of those tasks."""
+    index = posterior.stored_index(tables.task_configs, tables.fit_draws, tables.fit_dates)
+    fitted = tables.task_configs.join(index.blocks, "task_id", "left_semi")
+    tasks = reviewed_tasks(tables, fitted, index.reports)
+    return index, posterior.fitted_observations(tasks, index.blocks)
 
 
 def posterior_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard samples table: every draw beside the observations that the model saw."""
     tables = Tables(spark, data_dir)
-    fit = tables.fit_draws, tables.fit_dates
-    return posterior.samples(tables.task_configs, *fit, _observations(tables))
+    index, observed = _indexed(tables)
+    return posterior.samples(tables.fit_draws, index.blocks, observed)
 
 
 def posterior_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard summaries table: exact medians and intervals beside the observations."""
     tables = Tables(spark, data_dir)
-    strips = posterior.labelled_strips(tables.task_configs, tables.fit_draws, tables.fit_dates)
-    most_draws = draws.most_draws(tables.fit_draws)
-    return posterior.summaries(strips, _observations(tables), most_draws).drop("job_id")
+    index, observed = _indexed(tables)
+    strips = posterior.indexed_strips(tables.fit_draws, index.blocks)
+    return posterior.summaries(strips, observed, index.volume.largest).drop("job_id")
 
 
 def approx_posterior_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +63,15 @@ def split_rhat(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard diagnostics table: eight checks of each fitted task."""
     tables = Tables(spark, data_dir)
-    tasks = fitted_tasks(tables, tables.fit_draws)
-    return diagnostics.fit_diagnostics(tasks, tables.fit_draws, tables.sampler_steps)
+    fitted, seen = materialize_with(
+        draws.draw_counts(tables.fit_draws).join(tables.task_configs, "task_id"),
+        largest=F.max("n_draws"),
+        reports=F.collect_set("report_date"),
+    )
+    strips = draws.strips(tables.fit_draws.join(fitted, "task_id", "left_semi"))
+    rhat = diagnostics.split_rhat_of(strips, seen["largest"] or 0)
+    tasks = reviewed_tasks(tables, fitted, seen["reports"])
+    return diagnostics.fit_diagnostics(tasks, rhat, tables.sampler_steps)
 
 
 def observed_versus_expected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The registered tasks of a data folder at each stage of their preparation."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from epitide.domain import SERIES_KEY
 from epitide.operators import estimates
 from epitide.operators.draws import draw_counts
 from epitide.operators.exclusions import apply_exclusions, attach_exclusions
-from epitide.operators.series import all_series, attach_series
+from epitide.operators.series import all_series, attach_series, of_reports, reports_named_by
 from epitide.operators.tasks import prepare, runnable
 from epitide.sources.scratch import materialize
 from epitide.sources.tables import Tables
@@ -16,28 +19,48 @@ def observed_tasks(tables: Tables) -> DataFrame:
     return attach_series(tables.task_configs, all_series(tables.facility_counts))
 
 
-def reviewed_tasks(tables: Tables, tasks: DataFrame | None = None) -> DataFrame:
+def series_of(tables: Tables, tasks: DataFrame | None, reports: list[date] | None) -> DataFrame:
+    """All series, or just those of `tasks`, whose `reports` are found out if they are not given."""
+    counts = tables.facility_counts
+    if tasks is None:
+        return all_series(counts)
+    named = reports_named_by(tasks, counts) if reports is None else of_reports(counts, reports)
+    return all_series(named).join(tasks.select(SERIES_KEY), SERIES_KEY, "left_semi")
+
+
+def reviewed_tasks(
+    tables: Tables, tasks: DataFrame | None = None, reports: list[date] | None = None
+) -> DataFrame:
     """Every task, or each of `tasks`, with its series after exclusions."""
     chosen = tables.task_configs if tasks is None else tasks
     listed = attach_exclusions(chosen, tables.point_exclusions)
-    return apply_exclusions(attach_series(listed, all_series(tables.facility_counts)))
+    return apply_exclusions(attach_series(listed, series_of(tables, tasks, reports)))
+
+
+def with_draws(tables: Tables, draws: DataFrame) -> DataFrame:
+    """The configs of the tasks that have draws."""
+    return tables.task_configs.join(draw_counts(draws), "task_id", "left_semi")
+
+
+def with_outlier_file(tables: Tables) -> DataFrame:
+    """The configs of the tasks that name exclusions."""
+    return tables.task_configs.where("exclusions.path IS NOT NULL")
 
 
 def fitted_tasks(tables: Tables, draws: DataFrame) -> DataFrame:
     """The `reviewed_tasks` that have draws."""
-    fitted = tables.task_configs.join(draw_counts(draws), "task_id", "left_semi")
-    return reviewed_tasks(tables, fitted)
+    return reviewed_tasks(tables, with_draws(tables, draws))
 
 
-def prepared_tasks(tables: Tables) -> DataFrame:
-    """Every task with all its inputs and its status."""
-    series = all_series(tables.facility_counts)
-    return prepare(tables.task_configs, series, tables.point_exclusions, tables.parameter_pmfs)
+def prepared_tasks(tables: Tables, tasks: DataFrame | None = None) -> DataFrame:
+    """Every task, or each of `tasks`, with all its inputs and its status."""
+    chosen, series = tables.task_configs if tasks is None else tasks, series_of(tables, tasks, None)
+    return prepare(chosen, series, tables.point_exclusions, tables.parameter_pmfs)
 
 
-def runnable_tasks(tables: Tables) -> DataFrame:
-    """The ready tasks with their model inputs."""
-    return runnable(prepared_tasks(tables))
+def runnable_tasks(tables: Tables, tasks: DataFrame | None = None) -> DataFrame:
+    """The ready ones among all tasks, or among `tasks`, with their model inputs."""
+    return runnable(prepared_tasks(tables, tasks))
 
 
 def runnable_tasks_and_series(tables: Tables) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitide.operators import exclusions, series
 from epitide.operators.tasks import low_count_flags
-from epitide.plans.inputs import observed_tasks, reviewed_tasks
+from epitide.plans.inputs import observed_tasks, reviewed_tasks, with_outlier_file
 from epitide.sources.tables import Tables
 
 
@@ -44,7 +44,8 @@ def apply_point_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, the exclusions that took effect or matched nothing, and the visits removed."""
-    return exclusions.audit(reviewed_tasks(Tables(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return exclusions.audit(reviewed_tasks(tables, with_outlier_file(tables)))
 
 
 def low_case_count_flag(spark: SparkSession, data_dir: str) -> DataFrame:

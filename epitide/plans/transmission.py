@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from epitide.functions.arrays import total
 from epitide.functions.curves import by_day
 from epitide.models import deconvolution, nowcast, weekday_trend, window_draws, window_rt
-from epitide.operators.draws import PREDICTED_NOWCAST, RT, draw_counts, one_row_per_draw
+from epitide.operators.draws import PREDICTED_NOWCAST, RT, one_row_per_draw, volume_of
 from epitide.operators.facilities import series_for, with_min_days
 from epitide.operators.requests import production_tasks
 from epitide.operators.scoring import forecast_errors, nowcast_errors, rt_agreement
 from epitide.operators.series import reports_named_by
 from epitide.operators.tasks import prepare, with_model_inputs
-from epitide.plans.inputs import runnable_tasks, runnable_tasks_and_series
+from epitide.plans.inputs import (
+    runnable_tasks,
+    runnable_tasks_and_series,
+    with_draws,
+    with_outlier_file,
+)
 from epitide.sources.tables import Tables
 
 _TASK_DAY = ["task_id", "reference_date"]
@@ -22,6 +27,11 @@ def _tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runnable_tasks(Tables(spark, data_dir))
 
 
+def _draws_wanted(spark: SparkSession, data_dir: str) -> int:
+    asking = Tables(spark, data_dir).task_configs.where("sampler_opts.iter_sampling > 0")
+    return volume_of(asking, "sampler_opts.iter_sampling").total
+
+
 def _curves(tasks: DataFrame, *names: str) -> DataFrame:
     return by_day(tasks, *names).select(*_TASK_DAY, *names)
 
@@ -69,7 +79,8 @@ def rt_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusion_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dropping points changed each task's latest Rt and its low-count flag."""
-    return window_rt.exclusion_effect(_tasks(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    return window_rt.exclusion_effect(runnable_tasks(tables, with_outlier_file(tables)))
 
 
 def activity_filter_effect_on_rt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,21 +129,21 @@ def renewal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def rt_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sampler fit lies from the closed-form Rt, which shows up fits gone astray."""
     tables = Tables(spark, data_dir)
-    fitted = runnable_tasks(tables).join(draw_counts(tables.fit_draws), "task_id", "left_semi")
+    fitted = runnable_tasks(tables, with_draws(tables, tables.fit_draws))
     return rt_agreement(window_rt.daily_estimates(fitted), tables.fit_draws, tables.fit_dates)
 
 
 def rt_posterior_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible posterior draws of Rt for every task and day."""
     curves = window_rt.with_posteriors(nowcast.with_nowcast(_tasks(spark, data_dir)))
-    rows = one_row_per_draw(window_draws.strips(curves, RT))
+    rows = one_row_per_draw(window_draws.strips(curves, _draws_wanted(spark, data_dir), RT))
     return rows.select(*_TASK_DAY, F.col("_draw").cast("int"), "value")
 
 
 def predictive_case_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproducible draws of each day's final count, over the window and the horizon."""
     curves = window_draws.with_expected_nowcast(nowcast.with_nowcast(_tasks(spark, data_dir)))
-    strips = window_draws.strips(curves, PREDICTED_NOWCAST)
+    strips = window_draws.strips(curves, _draws_wanted(spark, data_dir), PREDICTED_NOWCAST)
     rows = one_row_per_draw(strips.withColumn("expected", F.get("expected_nowcast", "day")))
     return rows.select(*_TASK_DAY, F.col("_draw").cast("int"), "expected", "value")
 

@@ -1,7 +1,17 @@
 """Session settings. They affect speed only, and one that the user has set is never overridden."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# These can only be set before a session starts. The last three let later queries reuse the code
+# that earlier ones compiled.
+STARTUP_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 QUERY_DEFAULTS = {
     # Counts compress to about a byte per row. Spark sizes its tasks in bytes, and would leave
     # millions of rows to one core.
@@ -42,6 +52,8 @@ def tune(spark: SparkSession) -> None:
 
 def build_session(app_name: str = "epitide") -> SparkSession:
     """The session of the command line. Master, memory and checkpoint folder come from outside."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    given = SparkContext.getOrCreate(SparkConf().setAppName(app_name)).getConf()
+    unset = {key: value for key, value in STARTUP_DEFAULTS.items() if not given.contains(key)}
+    spark = SparkSession.builder.config(map=unset).getOrCreate()
     tune(spark)
     return spark

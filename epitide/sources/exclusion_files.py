@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epitide.errors import OutputExists
 from epitide.sources import schemas
-from epitide.sources.outputs import OutputFolder, writing
+from epitide.sources.outputs import NO_LOCAL_CHECKSUMS, OutputFolder, writing
 from epitide.sources.storage import Storage, join
 from epitide.sources.tables import no_rows
 
@@ -21,6 +21,7 @@ _EXCLUSION = schemas.record(
     reference_date=schemas.DATE,
     type=schemas.STRING,
 )
+_ORDER = ("state", "disease", "reference_date", "type")
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that text cannot hold, a bare empty field is null and a quoted one is not.
@@ -41,27 +42,33 @@ class ExclusionFile:
         return out.path(self.folder, f"{report_date}{self.suffix}")
 
     def write(
-        self, out: OutputFolder, exclusions: DataFrame, reports: Collection[date], overwrite: bool
+        self,
+        out: OutputFolder,
+        exclusions: DataFrame,
+        reports: Collection[date],
+        overwrite: bool,
+        filed_under: str = "report_date",
     ) -> None:
         """Write the sorted file of each of `reports`, just a header if it has no exclusions.
 
         A file is meant to be opened and corrected by hand, so it is a single one, made from one
         week's spreadsheet rows. Spark writes the files side by side into a staging folder; each
-        then takes its final name in one step.
+        then takes its final name in one step. The column `filed_under` names a row's report.
         """
         storage = Storage(out.spark)
+        order = [name for name in _ORDER if name in self.columns.values()]
         rows = (
             exclusions.where(F.col("kind") == self.kind)
-            .withColumn("report", F.col("report_date"))
+            .withColumn("report", F.col(filed_under))
+            .where(F.col("report").isin(list(reports)))
             .repartition("report")
-            .sortWithinPartitions("report", "state", "disease", "reference_date", "type")
+            .sortWithinPartitions("report", *order)
             .select("report", *(F.col(name).alias(head) for head, name in self.columns.items()))
         )
         with writing(out.path(self.folder)):
             staging = join(storage.temporary_folder(out.root, "_staging"), self.kind)
-            rows.write.partitionBy("report").option("maxRecordsPerFile", 0).csv(
-                staging, **_CSV, **_KEEP_PADDING
-            )
+            writer = rows.write.options(maxRecordsPerFile=0, **NO_LOCAL_CHECKSUMS)
+            writer.partitionBy("report").csv(staging, **_CSV, **_KEEP_PADDING)
             for report in reports:
                 folder = join(staging, f"report={report}")
                 if not storage.exists(folder):

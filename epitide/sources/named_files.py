@@ -1,47 +1,186 @@
-"""The count and parameter files that a task's config names, as opposed to the shared tables."""
+"""The count and parameter files that tasks name, as opposed to the shared tables.
 
-from functools import reduce
+Spark's own reader fails a whole scan for one bad file, or skips its rows in silence. Here executors
+decode each file from its bytes, so all files are read in one plan and each has its own verdict.
+"""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from epitide.domain import PARAMETERS
-from epitide.errors import InputNotFound, UnreadableInput
-from epitide.sources.schemas import FACILITY_COUNTS, PARAMETER_PMFS
-from epitide.sources.tables import no_rows, read_parameters, read_parquet, stored_type
+from epitide.errors import InputNotFound
+from epitide.sources import schemas
+from epitide.sources.scratch import materialize
+from epitide.sources.tables import no_rows, reading
+
+MISSING, UNREADABLE = "missing", "unreadable"
+
+# A task's inputs in the order in which they are checked, with the config setting that names each.
+_INPUTS = {"data": "data"} | {name: f"parameters.{name}" for name in PARAMETERS.values()}
+_TABLES = {"counts": schemas.FACILITY_COUNTS, "pmfs": schemas.PARAMETER_PMFS}
+_ARROW_TABLES = {name: to_arrow_schema(schema) for name, schema in _TABLES.items()}
+_OPTIONAL_COLUMN = "facility_id"
+
+
+class NamedFiles:
+    """The files of configs (tasks with a `path`) among `files`, rows shaped like `input_files`.
+
+    A name means the rows with its path and the container '', or else those in its own container.
+
+    `tasks` are the configs with their first `failed_input` and its `file_error`, and with the keys
+    `data_file` and `pmf_files` of their rows in `counts` and `pmfs`. `faults` lists every bad file
+    with each config that names it.
+    """
+
+    def __init__(self, tasks: DataFrame, files: DataFrame):
+        self._files = files.select(_key(F.col("container"), F.col("path")).alias("file"), "content")
+        named = materialize(_resolved(_names(tasks), self._files.select("file").distinct()))
+        needed = named.select("file", "table").distinct().join(self._files, "file")
+        checked = needed.mapInArrow(_check, "file string, table string, problem string")
+        verdicts = checked.groupBy("file", "table").agg(F.min("problem").alias("problem"))
+        self._verdicts = materialize(verdicts)
+
+        unreadable = F.when(F.col("problem").isNotNull(), UNREADABLE)
+        error = F.when(F.col("file").isNull(), MISSING).otherwise(unreadable)
+        judged = named.join(self._verdicts, ["file", "table"], "left").withColumn("error", error)
+        self.faults = judged.where(F.col("error").isNotNull()).drop("file", "table", "rank")
+        self.tasks = tasks.join(materialize(_by_config(judged)), "path")
+
+    def counts(self) -> DataFrame:
+        """The rows of all sound count files, each with its `data_file`."""
+        return self._rows("counts").withColumnRenamed("file", "data_file")
 
+    def pmfs(self) -> DataFrame:
+        """For each set of `pmf_files`, each distribution's versions from its own file."""
+        sources = F.map_from_arrays(F.lit(list(PARAMETERS)), "pmf_files")
+        sets = self.tasks.select("pmf_files").distinct()
+        wanted = sets.select("pmf_files", F.explode(sources).alias("parameter", "file"))
+        return self._rows("pmfs").join(wanted, ["parameter", "file"]).drop("file")
 
-def locations(root: str) -> Column:
-    """A struct of where a task's `data` and three distributions lie; null for those it leaves out.
+    def _rows(self, table: str) -> DataFrame:
+        sound = self._verdicts.where((F.col("table") == table) & F.col("problem").isNull())
+        schema = T.StructType([*_TABLES[table], *schemas.record(file=schemas.STRING)])
+        decode = partial(_decode, _ARROW_TABLES[table])
+        return self._files.join(sound, "file", "left_semi").mapInArrow(decode, schema)
 
-    Paths are relative to `root` and may be patterns. '{container}' in the root stands for each
-    file's blob_storage_container, as in 's3a://{container}'.
+
+def load_named_files(tasks: DataFrame, root: str) -> DataFrame:
+    """The files that tasks name under a folder, shaped like `input_files`.
+
+    A path may be a pattern or a folder of files of up to 2 GB each. '{container}' in the root
+    stands for a file's blob_storage_container, as in 's3a://{container}'.
     """
+    spark, found = tasks.sparkSession, [no_rows(tasks.sparkSession, schemas.INPUT_FILES)]
+    for container, name in _names(tasks).select("container", "name").dropna().distinct().collect():
+        location = f"{root.rstrip('/').replace('{container}', container)}/{name}"
+        try:
+            with reading(location):
+                files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        except InputNotFound:
+            continue
+        found.append(files.select(F.lit(name), F.lit(container), "content"))
+    return reduce(DataFrame.union, found)
+
+
+def _key(container: Column, path: Column) -> Column:
+    return F.to_json(F.array(container, path))
+
+
+def _names(tasks: DataFrame) -> DataFrame:
+    """One row per config and input that it needs; a null parameter path names nothing."""
+    inputs = (
+        F.struct(
+            F.lit(rank).alias("rank"),
+            F.lit(name).alias("input"),
+            F.lit("counts" if name == "data" else "pmfs").alias("table"),
+            F.coalesce(f"{setting}.blob_storage_container", F.lit("")).alias("container"),
+            F.col(f"{setting}.path").alias("name"),
+        )
+        for rank, (name, setting) in enumerate(_INPUTS.items())
+    )
+    rows = tasks.select("path", "job_id", "task_id", F.inline(F.array(*inputs)))
+    return rows.where("name IS NOT NULL OR input = 'data'")
+
+
+def _resolved(names: DataFrame, present: DataFrame) -> DataFrame:
+    """Add the `file` that each name means, null if there is none."""
+    name = F.col("name")
+    return (
+        names.join(present.toDF("local"), F.col("local") == _key(F.lit(""), name), "left")
+        .join(present.toDF("remote"), F.col("remote") == _key(F.col("container"), name), "left")
+        .select(*names.columns, F.coalesce("local", "remote").alias("file"))
+    )
+
+
+def _by_config(judged: DataFrame) -> DataFrame:
+    def file_of(name: str) -> Column:
+        return F.max(F.when(F.col("input") == name, F.col("file")))
+
+    rank_if_failed = F.when(F.col("error").isNotNull(), F.col("rank"))
+    return judged.groupBy("path").agg(
+        F.min_by("input", rank_if_failed).alias("failed_input"),
+        F.min_by("error", rank_if_failed).alias("file_error"),
+        file_of("data").alias("data_file"),
+        F.array(*map(file_of, PARAMETERS.values())).alias("pmf_files"),
+    )
+
+
+def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        problems = list(map(_problem, batch["content"], batch["table"].to_pylist()))
+        verdicts = batch.select(["file", "table"])
+        yield verdicts.append_column("problem", pa.array(problems, pa.string()))
+
+
+def _problem(content: pa.BinaryScalar, table: str) -> str | None:
+    """Why a file cannot be read to its end as a table; None if it can."""
+    try:
+        for batch in _batches(content, _ARROW_TABLES[table]):
+            batch.validate(full=True)
+    except (pa.ArrowException, OSError, ValueError) as error:
+        return ascii(error)
+    return None
+
+
+def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file, content in zip(batch["file"], batch["content"]):
+            for rows in _batches(content, schema):
+                yield rows.append_column("file", pa.repeat(file, rows.num_rows))
 
-    def location(setting: str) -> Column:
-        container = F.coalesce(f"{setting}.blob_storage_container", F.lit(""))
-        folder = F.replace(F.lit(root.rstrip("/") + "/"), F.lit("{container}"), container)
-        return F.concat(folder, f"{setting}.path")
 
-    pmfs = (location(f"parameters.{setting}").alias(name) for name, setting in PARAMETERS.items())
-    return F.struct(location("data").alias("data"), *pmfs)
+def _batches(content: pa.BinaryScalar, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+    stored = file.schema_arrow.names
+    lacking = [name for name in schema.names if stored.count(name) != 1]
+    if lacking not in ([], [_OPTIONAL_COLUMN]):
+        raise ValueError(f"the file lacks the columns {lacking}")
+    declared, found = schema.field("value").type, file.schema_arrow.field("value").type
+    if _is_number(declared) and not _is_number(found):
+        raise ValueError(f"the counts are {found}, not numbers")
+    if not _is_number(declared) and not (found.num_fields == 1 and _is_number(found.field(0).type)):
+        lacking.append("value")
+    for batch in file.iter_batches(use_threads=False):
+        columns = (
+            pa.nulls(len(batch), f.type) if f.name in lacking else _cast(batch[f.name], f.type)
+            for f in schema
+        )
+        yield pa.record_batch(list(columns), schema.names)
 
 
-def read_counts(spark: SparkSession, files: Row) -> DataFrame:
-    """The counts at one value of `locations`, stored as any kind of number."""
-    path = files["data"]
-    if path is None:
-        raise InputNotFound("the config has no data.path")
-    found = stored_type(spark, path, "value")
-    if not isinstance(found, T.NumericType):
-        raise UnreadableInput(f"value in {path} is {found.simpleString()}, not a number")
-    return read_parquet(spark, path, FACILITY_COUNTS, value=found)
+def _cast(values: pa.Array, declared: pa.DataType) -> pa.Array:
+    if pa.types.is_floating(values.type):
+        values = pc.if_else(pc.is_nan(values), None, pc.trunc(values))
+    return values.cast(declared)
 
 
-def read_pmfs(spark: SparkSession, files: Row) -> DataFrame:
-    """The versions at one value of `locations`, each distribution's from its own file."""
-    named = {name: files[name] for name in PARAMETERS if files[name] is not None}
-    opened = {path: read_parameters(spark, path) for path in set(named.values())}
-    parts = (opened[path].where(F.col("parameter") == name) for name, path in named.items())
-    return reduce(DataFrame.unionByName, parts, no_rows(spark, PARAMETER_PMFS))
+def _is_number(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or pa.types.is_floating(kind) or pa.types.is_decimal(kind)

@@ -1,18 +1,23 @@
-"""The output folder of jobs.
-
-    <root>/samples/job=<job_id>/task=<task_id>/part-*.zstd.parquet
-    <root>/summaries/...    <root>/diagnostics/...    the same
-    <root>/metadata/...     <root>/configs/...        the same, one JSON object per task
-    <root>/<logs, quarantine>/<topic>/run=<run id>/part-*.json
-
-Each dataset reads as one table, or by job and task. Writing replaces the tasks written and no
-others. Logs and quarantined inputs only ever grow.
+"""The output folder of jobs. Every run writes new folders and changes none that is there.
+
+    <root>/started/run=<run>/job=<job>/       the tasks that the run took on; written first
+    <root>/samples/run=<run>/job=<job>/       zstd Parquet, sorted by task
+    <root>/summaries/...  <root>/diagnostics/...   the same
+    <root>/metadata/run=<run>/job=<job>/      a JSON line per published task; written last
+    <root>/configs/run=<run>/job=<job>/task=<task>/
+    <root>/<logs, quarantine>/<topic>/run=<run>/
+
+A task belongs to the last run that started it, and is finished if that run wrote its metadata.
+Reading gives the results of finished tasks only. So a run replaces its own tasks and no others, one
+that stops or fails a task leaves nothing stale, and no step handles files task by task.
 """
 
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from datetime import UTC, datetime
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,28 +28,29 @@ from pyspark.sql import types as T
 from epitide.errors import OutputsNotWritten
 from epitide.functions.labels import folder_name
 from epitide.sources import schemas
-from epitide.sources.scratch import scratch_folder
+from epitide.sources.scratch import materialize, scratch_folder
 from epitide.sources.storage import Storage, join
 from epitide.sources.tables import no_rows, reading
 
-_FOLDERS = schemas.record(job=schemas.STRING, task=schemas.STRING)
-TASK_FOLDERS = _FOLDERS.names
+CONTAINER = "{container}"
+DEFAULT_CONTAINER = "default"
+RESULT_DATASETS = ("samples", "summaries", "diagnostics")
+# What identifies a task in the folder; `job` is the name under which its job is stored.
+STORED_TASK = ["job", "task_id"]
 
-# The datasets that are kept by task: their format, and the schema they are read back with.
+_FOLDERS = schemas.record(run=schemas.STRING, job=schemas.STRING)
+# The datasets that are kept by run and job: their format, and the schema they are read back with.
 _DATASETS = {
+    "started": ("parquet", schemas.STARTED),
     "samples": ("parquet", schemas.SAMPLES),
     "summaries": ("parquet", schemas.SUMMARIES),
     "diagnostics": ("parquet", schemas.DIAGNOSTICS),
     "metadata": ("json", schemas.METADATA),
-    "configs": ("json", schemas.CONFIG),
 }
-_FILE_LISTING = (
-    "path string, modificationTime timestamp, length long, content binary, job string, task string"
-)
 _WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "json": {"ignoreNullFields": "false"}}
 # On a local disk Hadoop keeps a checksum file beside each file. That doubles their number, and a
 # config or outlier list that someone has corrected by hand could no longer be read.
-_NO_LOCAL_CHECKSUMS = {
+NO_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -60,25 +66,67 @@ def writing(path: str) -> Iterator[None]:
         raise OutputsNotWritten(f"could not write {path}") from error
 
 
-def with_task_folders(rows: DataFrame) -> DataFrame:
-    """Add `TASK_FOLDERS`, the names under which a row's job and task are stored."""
-    return rows.withColumns({name: folder_name(F.col(f"{name}_id")) for name in TASK_FOLDERS})
+def with_job_folder(rows: DataFrame) -> DataFrame:
+    """Add `job`, the name under which a row's job is stored."""
+    return rows.withColumn("job", folder_name(F.col("job_id")))
 
 
-def job_folders(tasks: DataFrame) -> set[str]:
-    """The names under which the jobs of `tasks` are stored."""
-    return {row.job for row in with_task_folders(tasks).select("job").distinct().collect()}
+def read_outputs(
+    spark: SparkSession,
+    root: str,
+    dataset: str,
+    job_id: str | None = None,
+    task_id: str | None = None,
+) -> DataFrame:
+    """The current samples, summaries, diagnostics or metadata: all, or those of a job or task."""
+    wanted = F.lit(True)
+    if job_id is not None:
+        wanted &= F.col("job") == folder_name(F.lit(job_id))
+    if task_id is not None:
+        wanted &= F.col("task_id") == task_id
+    out = OutputFolder(spark, root)
+    return Published(out, out.finished().where(wanted)).read(dataset).where(wanted)
 
 
 class OutputFolder:
-    """One run's access to an output folder; without `root`, to a new scratch folder."""
+    """One run's access to an output folder; without `root`, to a new scratch folder.
+
+    '{container}' in the root stands for a task's output_container, as in 's3a://{container}/rt'.
+    Tasks without one, logs and exclusion files go to the `DEFAULT_CONTAINER`.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else scratch_folder(spark, "outputs")
+        self._pattern = str(root) if root else scratch_folder(spark, "outputs")
+        self._container = DEFAULT_CONTAINER
         started = datetime.now(UTC)
         self.run_at = started.strftime("%Y-%m-%dT%H:%M:%S%z")
-        self.run_id = f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.run_id = f"{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    @property
+    def root(self) -> str:
+        """Where this container's outputs lie."""
+        return self._pattern.replace(CONTAINER, self._container)
+
+    def with_containers_apart(self) -> Self:
+        """The same run, with a subfolder for each container unless the root places them already."""
+        routed = copy(self)
+        if CONTAINER not in self._pattern:
+            routed._pattern = join(self._pattern, CONTAINER)
+        return routed
+
+    def of_container(self, name: str) -> Self:
+        """The same run's access to one container."""
+        other = copy(self)
+        other._container = name
+        return other
+
+    def split(self, tasks: DataFrame) -> list[tuple[Self, DataFrame]]:
+        """The folder and the tasks of each container; one pair if containers are not kept apart."""
+        if CONTAINER not in self._pattern:
+            return [(self, tasks)]
+        names = tasks.agg(F.collect_set(_container_name())).first()[0]
+        return [(self.of_container(name), tasks.where(_container_name() == name)) for name in names]
 
     def path(self, *names: str) -> str:
         """A path inside the folder."""
@@ -88,53 +136,55 @@ class OutputFolder:
         """Whether anything has been written to a dataset."""
         return bool(Storage(self.spark).names(self.path(dataset)))
 
-    def result_paths(self) -> dict[str, Column]:
-        """Where the samples, summaries and diagnostics of a row's task lie."""
-        folders = [F.concat(F.lit(f"{n}="), folder_name(F.col(f"{n}_id"))) for n in TASK_FOLDERS]
+    def result_paths(self, run: str | None = None) -> dict[str, Column]:
+        """The folders in which this run, or the one named, puts the results of a row's task."""
+        root = F.replace(F.lit(self._pattern.rstrip("/")), F.lit(CONTAINER), _container_name())
+        job = F.concat(F.lit(f"run={run or self.run_id}/job="), folder_name(F.col("job_id")))
         return {
-            f"{dataset}_path": F.concat_ws("/", F.lit(self.path(dataset)), *folders)
-            for dataset in ("samples", "summaries", "diagnostics")
+            f"{dataset}_path": F.concat_ws("/", root, F.lit(dataset), job)
+            for dataset in RESULT_DATASETS
         }
 
     def write_by_task(self, dataset: str, rows: DataFrame, order: Sequence[str] = ()) -> None:
-        """Replace the dataset of the tasks in `rows`, with a file per task and Spark partition."""
+        """Write this run's part of a dataset, with a file per job and Spark partition."""
         file_format, schema = _DATASETS[dataset]
-        if "task" not in rows.columns:
-            rows = with_task_folders(rows)
-        rows = rows.select(*schema.names, *TASK_FOLDERS).sortWithinPartitions(*TASK_FOLDERS, *order)
-        self.write_partitions(dataset, rows, TASK_FOLDERS, file_format)
+        if "job" not in rows.columns:
+            rows = with_job_folder(rows)
+        rows = rows.select(*schema.names, "job").sortWithinPartitions(*STORED_TASK, *order)
+        self.write_new(dataset, rows, ["job"], file_format)
+
+    def write_new(self, dataset: str, rows: DataFrame, by: Sequence[str], file_format: str) -> None:
+        """Write the folder of this run within a dataset."""
+        writer = rows.write.options(**_WRITE_OPTIONS[file_format], **NO_LOCAL_CHECKSUMS)
+        with writing(self.path(dataset)):
+            writer.partitionBy(*by).save(self.path(dataset, f"run={self.run_id}"), file_format)
 
     def write_partitions(
         self, dataset: str, rows: DataFrame, by: Sequence[str], file_format: str = "parquet"
     ) -> None:
         """Replace the partitions of a dataset that `rows` has, and leave the others alone."""
-        writer = rows.write.options(**_WRITE_OPTIONS[file_format], **_NO_LOCAL_CHECKSUMS)
+        writer = rows.write.options(**_WRITE_OPTIONS[file_format], **NO_LOCAL_CHECKSUMS)
         writer = writer.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
         with writing(self.path(dataset)):
             writer.save(self.path(dataset), file_format, mode="overwrite")
 
-    def read(self, dataset: str, jobs: Collection[str] | None = None) -> DataFrame:
-        """The rows of a dataset with their `TASK_FOLDERS`; filters on these skip other tasks.
+    def started(self) -> DataFrame:
+        """Every `STORED_TASK` that some run has started, with the last such `run`."""
+        return self.of_runs("started").groupBy(STORED_TASK).agg(F.max("run").alias("run"))
+
+    def finished(self) -> DataFrame:
+        """The metadata of the tasks whose last run has published them."""
+        return self.of_runs("metadata").join(self.started(), [*STORED_TASK, "run"], "left_semi")
 
-        Given `job_folders`, the folders of all other jobs are not even listed.
-        """
+    def of_runs(self, dataset: str, runs: Sequence[str] | None = None) -> DataFrame:
+        """What all runs, or some, have written to a dataset, with the columns `run` and `job`."""
         file_format, schema = _DATASETS[dataset]
         schema, root = T.StructType([*schema, *_FOLDERS]), self.path(dataset)
-        folders = [
-            join(root, name)
-            for name in Storage(self.spark).names(root)
-            if jobs is None or name.removeprefix("job=") in jobs
-        ]
-        if not folders:
+        folders = [root] if runs is None else [join(root, f"run={run}") for run in runs]
+        if not folders or (runs is None and not Storage(self.spark).exists(root)):
             return no_rows(self.spark, schema)
-        return self.spark.read.load(folders, file_format, schema, basePath=root)
-
-    def tasks_with(self, dataset: str) -> DataFrame:
-        """The `TASK_FOLDERS` that hold files of a dataset, readable or not."""
-        if not self.holds(dataset):
-            return no_rows(self.spark, _FOLDERS)
-        files = self.spark.read.load(self.path(dataset), "binaryFile", _FILE_LISTING)
-        return files.select(TASK_FOLDERS).distinct()
+        with reading(root):
+            return self.spark.read.load(folders, file_format, schema, basePath=root)
 
     def log(self, topic: str, rows: DataFrame) -> None:
         """Keep what this run has to report on a topic."""
@@ -147,3 +197,21 @@ class OutputFolder:
     def _append(self, folder: str, rows: DataFrame) -> None:
         with writing(folder):
             rows.write.json(join(folder, f"run={self.run_id}"), "append", ignoreNullFields=False)
+
+
+class Published:
+    """The outputs of some `finished` tasks. Only the folders of their runs are ever listed."""
+
+    def __init__(self, out: OutputFolder, finished: DataFrame):
+        self.metadata = materialize(finished)
+        self._out, self._runs = out, self.metadata.agg(F.collect_set("run")).first()[0]
+
+    def read(self, dataset: str) -> DataFrame:
+        """These tasks' rows of a dataset."""
+        rows = self._out.of_runs(dataset, self._runs)
+        return rows.join(self.metadata, [*STORED_TASK, "run"], "left_semi").select(rows.columns)
+
+
+def _container_name() -> Column:
+    name = F.col("output_container")
+    return F.when(name != "", folder_name(name)).otherwise(DEFAULT_CONTAINER)

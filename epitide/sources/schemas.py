@@ -104,7 +104,9 @@ CONFIG = record(
     }
 )
 
-STORED_FILES = record(path=STRING, modified_at=UTC_TIME, content=STRING)
+STORED_FILES = SITE_FILES = record(path=STRING, modified_at=UTC_TIME, content=STRING)
+
+INPUT_FILES = record(path=STRING, container=STRING, content=T.BinaryType())
 
 POINT_EXCLUSIONS = record(
     path=STRING, reference_date=DATE, report_date=DATE, state=STRING, disease=STRING, note=STRING
@@ -183,6 +185,18 @@ DIAGNOSTICS = record(
     model=STRING,
 )
 
+# What a run notes of each task that it takes on; null where a run does not know it.
+STARTED = record(
+    task_id=STRING,
+    job_id=STRING,
+    output_container=STRING,
+    request_id=LONG,
+    kind=STRING,
+    requested_at=UTC_TIME,
+    n_excluded=LONG,
+    rt_mean=DOUBLE,
+)
+
 METADATA = record(
     task_id=STRING,
     job_id=STRING,

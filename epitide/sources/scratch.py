@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from epitide.errors import JobError
 from epitide.sources.storage import Storage, join
@@ -22,6 +22,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and aggregates of the rows that are taken on the way at no further cost."""
+    observation, named = Observation(), [value.alias(name) for name, value in measures.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -54,8 +54,10 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small text file that does not exist yet."""
+        """Create a small text file that does not exist yet, without a local checksum file."""
         system, location = self._locate(path)
+        if system.getScheme() == "file":
+            system = self._hadoop.FileSystem.getLocal(self._conf).getRawFileSystem()
         stream = system.create(location, False)
         try:
             stream.write(bytearray(text.encode()))

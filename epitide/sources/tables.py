@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitide.errors import InputNotFound, NotAPmf, UnreadableInput
-from epitide.session import tune
 from epitide.sources import schemas
 from epitide.sources.storage import Storage, join
-from epitide.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +119,6 @@ class Tables:
     """A folder that holds each input table as a file or dataset named `<table>.parquet`.
 
     A table is opened when it is first used, so a folder needs only those that its jobs read.
-    Every job starts here, so this is also where the session gets its defaults; see `tune`.
     """
 
     spark: SparkSession
@@ -132,6 +129,8 @@ class Tables:
     job_requests = _table("job_requests", schemas.JOB_REQUESTS)
     task_configs = _table("task_configs", schemas.TASK_CONFIGS)
     stored_files = _table("stored_files", schemas.STORED_FILES)
+    site_files = _table("site_files", schemas.SITE_FILES)
+    input_files = _table("input_files", schemas.INPUT_FILES)
     point_exclusions = _table("point_exclusions", schemas.POINT_EXCLUSIONS)
     review_sheets = _table("review_sheets", schemas.REVIEW_SHEETS)
     pmf_updates = _table("pmf_updates", schemas.PMF_UPDATES)
@@ -139,9 +138,6 @@ class Tables:
     fit_dates = _table("fit_dates", schemas.FIT_DATES)
     sampler_steps = _table("sampler_steps", schemas.SAMPLER_STEPS)
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     @cached_property
     def parameter_pmfs(self) -> DataFrame:
         """The version history of the distributions; see `read_parameters`."""
@@ -156,13 +152,6 @@ class Tables:
         """The text files under `folder` if one is given, else those of `stored_files`."""
         return self.stored_files if folder is None else read_text_files(self.spark, folder)
 
-    def sheets(self, folder: str | None = None) -> DataFrame:
-        """The rows of the workbooks under `folder` if one is given, else `review_sheets`."""
-        if folder is None:
-            return self.review_sheets
-        with reading(folder):
-            return read_workbooks(self.spark, folder)
-
     def path(self, table: str) -> str:
         """Where a table lies."""
         return join(self.folder, f"{table}.parquet")

@@ -24,7 +24,12 @@ from epitide.functions.low_counts import is_low, last_two_weeks
 from epitide.models.nowcast import with_nowcast
 from epitide.models.window_rt import with_latest
 from epitide.operators.merging import replace_by, tagged_union
-from epitide.operators.series import all_series, for_place_and_nation, place_series, visit_rows
+from epitide.operators.series import (
+    all_series_of_stream,
+    for_place_and_nation,
+    place_series,
+    visit_rows,
+)
 from epitide.operators.tasks import (
     status_without_counts,
     with_model_inputs,
@@ -152,7 +157,8 @@ def rt_updates_job(counts: DataFrame, folder: str, static: Tables) -> StreamJob:
 
     The tasks' distributions and exclusions are looked up once, when the job is defined.
     """
-    spark, report, points = counts.sparkSession, F.col("report_date"), all_series(counts)
+    spark, report = counts.sparkSession, F.col("report_date")
+    points = all_series_of_stream(counts)
     series = StandingTable(spark, join(folder, "series"), points.schema, report)
     estimates = StandingTable(spark, join(folder, "table"), _ESTIMATES, report)
     tasks = with_static_inputs(static.task_configs, static.point_exclusions, static.parameter_pmfs)

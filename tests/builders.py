@@ -18,6 +18,8 @@ TABLES = [
     "job_requests",
     "task_configs",
     "stored_files",
+    "site_files",
+    "input_files",
     "point_exclusions",
     "review_sheets",
     "parameter_pmfs",

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from epitide import catalog
@@ -63,6 +64,12 @@ def files_under(folder: Path) -> dict[str, int]:
     }
 
 
+def parquet_rows(folder: Path) -> Rows:
+    """The rows of all Parquet files under a folder, in the order of the files' names."""
+    files = sorted(folder.rglob("*.parquet"))
+    return Rows(row for file in files for row in pq.ParquetFile(file).read().to_pylist())
+
+
 def json_records(folder: Path) -> Rows:
     """The records of all JSON-lines files under a folder."""
     texts = (path.read_text() for path in folder.rglob("*.json"))

@@ -1,13 +1,16 @@
 """From review workbooks to exclusion files."""
 
-import zipfile
 from pathlib import Path
 
 import pytest
 
-from epitide.errors import OutputExists
-from epitide.jobs.review import review_exclusions_by_dates, review_exclusions_by_decision
-from epitide.sources.workbooks import read_workbooks
+from epitide.errors import OutputExists, UnreadableInput
+from epitide.jobs.review import (
+    review_exclusions_by_dates,
+    review_exclusions_by_decision,
+    standing_points,
+)
+from epitide.sources.outputs import OutputFolder
 from tests import builders as make
 from tests.builders import REPORT, ago
 from tests.results import Rows, files_under, json_records
@@ -78,26 +81,25 @@ def test_files_by_dates(spark, data_dir, tmp_path):
     ]
 
 
-def test_workbooks_are_read_by_cell_position(spark, tmp_path):
-    relations = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    parts = {
-        "workbook.xml": f"""<workbook xmlns:r="{relations}">
-            <sheets><sheet name="Rt_Review_RSV" r:id="a"/></sheets></workbook>""",
-        "_rels/workbook.xml.rels": '<all><Relationship Id="a" Target="worksheets/1.xml"/></all>',
-        "sharedStrings.xml": "<sst><si><r><t>Drop </t></r><r><t>Point</t></r></si></sst>",
-        "worksheets/1.xml": """<worksheet><sheetData>
-            <row r="1"><c r="D1" t="inlineStr"><is><t>heading</t></is></c></row>
-            <row r="4"><c r="A4" t="s"><v>0</v></c><c r="C4"><v>20260102</v></c></row>
-            </sheetData></worksheet>""",
-    }
-    with zipfile.ZipFile(tmp_path / "review_20260107.xlsx", "w") as workbook:
-        for name, text in parts.items():
-            workbook.writestr(f"xl/{name}", text)
-    # Made up for the test: a file that is no workbook at all.
-    (tmp_path / "review_20251231.xlsx").write_text("not a zip archive")
-    rows = Rows(read_workbooks(spark, str(tmp_path)))
-    assert rows.pick("report_date", "sheet", "row_num", "cells") == [
-        (ago(7), "", 1, []),
-        (REPORT, "Rt_Review_RSV", 1, [None, None, None, "heading"]),
-        (REPORT, "Rt_Review_RSV", 4, ["Drop Point", None, "20260102", None]),
-    ]
+def test_withdrawn_points_no_longer_apply(spark, data_dir, make_data, tmp_path):
+    review_exclusions_by_dates(spark, data_dir, str(tmp_path))
+    out = OutputFolder(spark, str(tmp_path))
+    assert standing_points(out).count() == 4
+    second_thoughts = make_data(review_sheets=make.sheet([make.decision("AA", "Keep")]))
+    assert review_exclusions_by_dates(spark, second_thoughts, out.root).isEmpty()
+    assert len(lines(tmp_path / f"outliers-v2/{REPORT}.csv")) == 1
+    assert standing_points(out).isEmpty()
+
+
+def test_files_that_were_edited_by_hand_read_back(spark, data_dir, tmp_path):
+    review_exclusions_by_decision(spark, data_dir, str(tmp_path))
+    out = OutputFolder(spark, str(tmp_path))
+    for report in (REPORT, QUIET_REPORT):
+        with (tmp_path / f"outliers-v2/{report}.csv").open("a") as file:
+            file.write(f"{ago(1, report)},{report},ZZ,RSV\r\n")
+    added = Rows(standing_points(out)).where(state="ZZ")
+    assert added.pick("report_date") == [QUIET_REPORT, REPORT]
+    # Made up for the test: an edit that breaks the file.
+    (tmp_path / f"outliers-v2/{REPORT}.csv").write_text("state\nZZ\n")
+    with pytest.raises(UnreadableInput, match=str(REPORT)):
+        standing_points(out)

@@ -16,7 +16,7 @@ from epitide.operators.requests import TaskSettings
 from epitide.sources import schemas
 from tests import builders as make
 from tests.builders import REPORT, ago
-from tests.results import Rows, files_under, json_records, side_by_side
+from tests.results import Rows, files_under, json_records, parquet_rows, side_by_side
 
 SPIKE_AGE = 3
 # The configs of a folder -> their changes, and the outcome and status that these lead to.
@@ -87,7 +87,7 @@ def results(spark, data_dir, input_dir, out):
 
 
 def written(folder: Path, dataset: str) -> Rows:
-    (file,) = (folder / dataset / "job=weekly/task=1_AA_RSV").glob("*.parquet")
+    (file,) = (folder / dataset).glob("run=*/job=weekly/*.parquet")
     stored = pq.ParquetFile(file)
     assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
     assert stored.schema_arrow.names == getattr(schemas, dataset.upper()).names
@@ -104,6 +104,8 @@ def test_a_failing_task_gets_a_config_and_a_log_record_but_no_results(results, o
     assert log.one(status="ready")["findings"][0]["finding"] == "no_exclusions"
     of_failed_task = [name for name in files_under(out / "weekly") if "1_BB_RSV" in name]
     assert [name.split("/")[0] for name in of_failed_task] == ["configs"]
+    for dataset in ("samples", "summaries", "diagnostics"):
+        assert set(written(out / "weekly", dataset).pick("task_id")) == {"1_AA_RSV"}
     refused = json_records(out / "weekly/quarantine/requests").one()
     assert refused["job_id"] == "typo" and "report_date" in refused["reason"]
 
@@ -120,7 +122,7 @@ def test_samples_and_summaries_hold_the_run_s_own_draws(results, out):
     assert median == pytest.approx(sum(last_rt.pick("value")[24:26]) / 2)
     assert median == pytest.approx(results["weekly"].one(status="ready")["rt_mean"], rel=0.02)
     metadata = json_records(out / "weekly/metadata").one()
-    assert Path(metadata["samples_path"]) == out / "weekly/samples/job=weekly/task=1_AA_RSV"
+    assert [Path(metadata["samples_path"])] == list(out.glob("weekly/samples/run=*/job=weekly"))
 
 
 def test_the_rerun_drops_the_spike_and_leaves_the_first_run_alone(spark, data_dir, results, out):
@@ -149,7 +151,8 @@ def test_each_config_runs_on_the_files_that_it_names(results, out, name):
     _, outcome, status = STORED[name]
     assert results["stored"].one(path=f"{name}.json")["outcome"] == outcome
     assert json_records(out / "stored/logs/tasks").one(path=f"{name}.json")["status"] == status
-    assert (out / f"stored/summaries/job=job/task={name}").exists() == (outcome == "success")
+    summaries = parquet_rows(out / "stored/summaries").where(task_id=name)
+    assert bool(summaries) == (outcome == "success")
 
 
 def test_a_config_s_outlier_file_applies_and_a_bad_config_is_kept(results, out):

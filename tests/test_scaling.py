@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
@@ -37,6 +38,16 @@ def test_counts_are_filtered_and_pruned_at_the_scan(spark, awkward_dir, capsys):
     assert re.search(r"PushedFilters: .*In\(report_date", plan_of(named, capsys))
 
 
+@pytest.mark.parametrize(
+    "name", ["posterior_samples", "posterior_summaries", "fit_diagnostics", "exclusion_audit"]
+)
+def test_queries_on_a_few_tasks_read_only_their_reports(spark, awkward_dir, capsys, name):
+    parts = plan_of(catalog.QUERIES[name](spark, awkward_dir), capsys).split("\n\n")
+    scans = [part for part in parts if "facility_counts.parquet" in part]
+    assert scans and all(re.search(r"(In|EqualTo)\(report_date", scan) for scan in scans)
+    assert sum("fit_draws.parquet" in part for part in parts) <= 1
+
+
 @pytest.mark.parametrize("name", ["task_status", "job_config_listing", "forecast_crps"])
 def test_no_join_needs_a_broadcast_or_pairs_all_rows(spark, awkward_dir, setting, capsys, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -90,8 +101,9 @@ def test_a_dominant_fit_is_shared_among_writers_and_stays_in_order(spark, make_d
     tables = Tables(spark, data_dir)
     results = fit_results(fitted_tasks(tables, tables.fit_draws), tables.fits)
     write_samples(OutputFolder(spark, str(tmp_path)), results)
-    files = sorted((tmp_path / "samples/job=job/task=hot").glob("*.parquet"))
-    parts = [pq.ParquetFile(file).read(["time", "_draw"]).to_pylist() for file in files]
+    files = (pq.ParquetFile(file).read() for file in sorted(tmp_path.rglob("*.parquet")))
+    hot = (file.filter(pc.field("task_id") == "hot") for file in files)
+    parts = [part.select(["time", "_draw"]).to_pylist() for part in hot]
     assert max(map(len, parts)) < 0.4 * sum(map(len, parts))
     in_order = [{"time": time, "_draw": draw + 1} for time in (1, 2) for draw in range(12_000)]
     assert [row for part in parts for row in part] == in_order
