@@ -36,7 +36,8 @@ def test_quotes_and_their_announcements_go_and_all_else_stays():
 
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)]
-    rows += [(2, 0, "user", "> Monday suits me.\n> Said later.\nWhy?"), (2, 1, "user", "Said later.")]
+    rows.append((2, 0, "user", "> Monday suits me.\n> Said later.\nWhy?"))
+    rows.append((2, 1, "user", "Said later."))
     found = Rows(thread_messages(messages(spark, rows)))
     thread = found.where(conv_id=1)
     assert thread.curve("turn", by="position") == [0, 1, 3, 4, 2]
