@@ -13,7 +13,7 @@ from tokenizers import Regex, normalizers
 
 from epitide.llm.batches import flatten, map_texts, offsets_of, unflatten
 from epitide.llm.corpus import valid_text
-from epitide.llm.encoders import ID_TYPE, Encoder
+from epitide.llm.encoders import BYTE_SYMBOLS, ID_TYPE, Encoder, packed
 from epitide.llm.token_automaton import NO_TOKEN, Merge, compile_merges
 
 # The usual byte-level split into words, over one stand-in for each character: ASCII letters, space
@@ -36,7 +36,7 @@ class AutomatonCodec(Encoder):
         super().__init__(path)
         config = json.loads(self.definition)
         _require_plain_byte_level(config)
-        vocabulary, byte_of = config["model"]["vocab"], _byte_of_symbol()
+        vocabulary, byte_of = config["model"]["vocab"], dict(zip(BYTE_SYMBOLS, range(256)))
         labels = [b""] * self.vocabulary_size
         for token in vocabulary.keys() - self.added.keys():
             labels[vocabulary[token]] = bytes(map(byte_of.__getitem__, token))
@@ -50,7 +50,7 @@ class AutomatonCodec(Encoder):
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         data, offsets = flatten(pa.array(chunks, pa.string()))
         joined = _CHUNK_BREAK.join(chunks)
         classes = self._stand_in[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
@@ -63,7 +63,7 @@ class AutomatonCodec(Encoder):
         tokens = self.automaton.encode(data, bounds[:-1][~is_added], bounds[1:][~is_added])
         tokens[bounds[1:][is_added] - 1] = [self.added[match[0]] for match in added]
         token_ends = np.flatnonzero(tokens != NO_TOKEN)
-        return tokens[token_ends], np.searchsorted(token_ends, offsets)
+        return packed(tokens[token_ends], np.searchsorted(token_ends, offsets))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The arc labels of each row's ids, joined. Unknown ids are skipped."""
@@ -106,8 +106,8 @@ def unpack_ids(ids: str | Column) -> Column:
     """A packed column as an array of integers; null gives an empty array."""
 
     @F.arrow_udf("array<int>")
-    def unpacked(packed: pa.Array) -> pa.Array:
-        data, offsets = flatten(packed)
+    def unpacked(rows: pa.Array) -> pa.Array:
+        data, offsets = flatten(rows)
         bounds = pa.array(offsets // ID_TYPE.itemsize, pa.int32())
         return pa.ListArray.from_arrays(bounds, data.view("<i4"))
 
@@ -126,18 +126,11 @@ def _require_plain_byte_level(config: dict) -> None:
         or not split.get("use_regex", True)
         or any(map(model.get, variants))
         or any(token[edge] for token in config["added_tokens"] for edge in edges)
-        or not _byte_of_symbol().keys() <= model["vocab"].keys()
+        or not set(BYTE_SYMBOLS) <= model["vocab"].keys()
     ):
         raise ValueError("only plain byte-level BPE can be compiled; use LibraryEncoder for others")
 
 
-def _byte_of_symbol() -> dict[str, int]:
-    """Vocabulary files spell visible Latin-1 bytes as they are, and the others from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(0x100 + at): b for at, b in enumerate(others)}
-
-
 def _stand_ins() -> np.ndarray:
     """The stand-in of every code point, by the Unicode version that `tokenizers` was built with."""
     points = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")

@@ -2,9 +2,12 @@
 
 import json
 import os
-from collections.abc import Sequence
+import re
+import struct
+from collections.abc import Iterator, Sequence
 from copy import copy
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, digits
 from types import SimpleNamespace
@@ -19,11 +22,22 @@ from epitide.llm.batches import flatten, offsets_of, stretches, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
+# Vocabulary files spell visible Latin-1 bytes as they are, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = [chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)]
+
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _CHARS_PER_CALL = 2048
 _REMEMBERED_CHUNKS = 690_000
 _REMEMBERED_LENGTH = 40
-_WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_WORD = re.compile(r"[ \t\n\r]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+# The splitting step of tokenizers that keep words, digits and marks, and drop white space.
+_WORDS_ONLY = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -71,20 +85,17 @@ class Encoder:
         ids, id_offsets = flatten(self._look_up(chunks.dictionary).take(chunks.indices))
         return unflatten(ids, id_offsets[np.searchsorted(bounds, offsets)], pa.binary())
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks in one array, and the offsets of each chunk's ids."""
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk."""
         raise NotImplementedError
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = self._known.value
+        chunks, known = distinct.to_numpy(zero_copy_only=False).tolist(), self._known.value
         found = list(map(known.get, chunks))
         missing = [at for at, ids in enumerate(found) if ids is None]
         if missing:
-            ids, offsets = self.encode_chunks([chunks[at] for at in missing])
-            packed, bounds = ids.astype(ID_TYPE).tobytes(), (offsets * ID_TYPE.itemsize).tolist()
-            for at, start, end in zip(missing, bounds, bounds[1:]):
-                found[at] = packed[start:end]
+            for at, ids in zip(missing, self.encode_chunks([chunks[at] for at in missing])):
+                found[at] = ids
             for at in missing[: _REMEMBERED_CHUNKS - len(known)]:
                 if len(chunks[at]) <= _REMEMBERED_LENGTH:
                     known[chunks[at]] = found[at]
@@ -94,6 +105,16 @@ class Encoder:
 class LibraryEncoder(Encoder):
     """Any tokenizer of the `tokenizers` library, without special ids, truncation or padding."""
 
+    def __init__(self, path: str | Path):
+        super().__init__(path)
+        config = json.loads(self.definition)
+        self._lower_cases = {"type": "Lowercase"} in _steps(config["normalizer"])
+        self._drops_spaces = (
+            _splits_at_words(config)
+            and _WORDS_ONLY in _steps(config["pre_tokenizer"])
+            and not any(token.isspace() or _LATIN_WORD.fullmatch(token) for token in self.added)
+        )
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -103,14 +124,33 @@ class LibraryEncoder(Encoder):
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        plain = [self._drops_spaces and _LATIN_WORD.fullmatch(chunk) for chunk in chunks]
+        others = self._through_all_steps([c for c, word in zip(chunks, plain) if not word])
+        words = self._through_the_model([word[1] for word in plain if word])
+        return [next(words if word else others) for word in plain]
+
+    def _through_all_steps(self, chunks: list[str]) -> Iterator[bytes]:
         for start, end in stretches([len(chunk) for chunk in chunks], _CHARS_PER_CALL):
             words = chunks[start:end]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))
-        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+            yield from packed(np.array(encoding.ids), offsets)
+
+    def _through_the_model(self, words: list[str]) -> Iterator[bytes]:
+        """Latin-1 words need no composing or splitting, which take most of the library's time."""
+        tokenize = self._tokenizer.model.tokenize
+        text = " ".join(words).lower() if self._lower_cases else " ".join(words)
+        spelled = text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        for word in spelled.split(BYTE_SYMBOLS[ord(" ")]):
+            ids = [token.id for token in tokenize(word)]
+            yield struct.pack(f"<{len(ids)}I", *ids)
+
+
+def packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The ids between each two offsets, as bytes."""
+    content = ids.astype(ID_TYPE).tobytes()
+    return [content[start:end] for start, end in pairwise((offsets * ID_TYPE.itemsize).tolist())]
 
 
 def _cuts_by_byte_pair(added_tokens: Sequence[str]) -> np.ndarray:
@@ -126,19 +166,20 @@ def _cuts_by_byte_pair(added_tokens: Sequence[str]) -> np.ndarray:
     return cuts
 
 
+def _steps(stage: dict | None) -> list[dict]:
+    """The steps of a normalizer or pre-tokenizer, which may be a sequence, one step or absent."""
+    return stage.get("normalizers", stage.get("pretokenizers", [stage])) if stage else []
+
+
 def _splits_at_words(config: dict) -> bool:
     """Whether a tokenizer is known to give chunks the same ids on their own as within a text."""
 
-    def steps(stage: str, members: str) -> list[dict]:
-        return (config[stage] or {members: []}).get(members, [config[stage]])
-
     def is_local(step: dict) -> bool:
         squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
         return step["type"] in ("NFC", "Lowercase") or step == squeeze
 
-    words_only = dict(type="Split", pattern={"Regex": _WORDS_ONLY}, behavior="Removed", invert=True)
-    normalizers = steps("normalizer", "normalizers")
-    *splits, last = steps("pre_tokenizer", "pretokenizers") or [{"type": None}]
+    normalizers = _steps(config["normalizer"])
+    *splits, last = _steps(config["pre_tokenizer"]) or [{"type": None}]
     edges = ("lstrip", "rstrip", "single_word")
     if (
         last["type"] != "ByteLevel"
@@ -148,6 +189,6 @@ def _splits_at_words(config: dict) -> bool:
         or (normalizers and any(token["normalized"] for token in config["added_tokens"]))
     ):
         return False
-    if splits == [words_only]:
+    if splits == [_WORDS_ONLY]:
         return all(map(is_local, normalizers))
     return not splits and not normalizers and last.get("use_regex", True)
