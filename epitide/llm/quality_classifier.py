@@ -18,6 +18,7 @@ from epitide.llm.corpus import quality_labels, valid_text
 from epitide.llm.passages import FEATURES, passage_features
 from epitide.sources.scratch import materialize
 
+_LONG_BAG = 128
 _PASSAGE_BYTES = 4 * FEATURES
 
 
@@ -92,7 +93,10 @@ def score_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
 def fit(
     features: np.ndarray, bags: np.ndarray, targets: np.ndarray, settings: TrainingSettings
 ) -> AttentionModel:
-    """Minimise the bags' cross-entropy with Adam, at a rate that falls to zero."""
+    """Minimise the bags' cross-entropy with Adam, at a rate that falls to zero.
+
+    Very long bags are drawn less often, and always whole, so that a few cannot take all the time.
+    """
     random = np.random.default_rng(settings.seed)
     hidden, inner = settings.hidden_units, settings.attention_units
     model = AttentionModel(
@@ -103,9 +107,10 @@ def fit(
         np.zeros(hidden),
         np.zeros(1),
     )
+    odds = 1 / np.maximum(np.diff(bags), _LONG_BAG)
     moments = [np.zeros((2, *weights.shape)) for weights in model]
     for step in range(1, settings.steps + 1 if len(targets) else 0):
-        chosen = random.integers(len(targets), size=settings.batch_documents)
+        chosen = np.unique(random.choice(len(odds), settings.batch_documents, p=odds / odds.sum()))
         starts, ends = bags[chosen], bags[chosen + 1]
         batch = features[ranges(starts, ends)], offsets_of(ends - starts), targets[chosen]
         rate = settings.learning_rate * min(1, 2 - 2 * step / settings.steps)
