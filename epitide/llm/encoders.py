@@ -4,7 +4,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from copy import copy
 from functools import cached_property
 from itertools import pairwise
@@ -52,8 +52,8 @@ class Encoder:
     """Encodes a word once and remembers it, up to about a hundred megabytes of words.
 
     Texts are cut into chunks where the tokenizer would split them anyway: before the white space
-    in front of a word, and between a word and a full stop or comma. Tokenizers that are not known
-    to split there get their texts whole. The file is read where the job starts and travels with it.
+    in front of a word, and between letters and a digit, full stop or comma. Tokenizers that are not
+    known to split there get their texts whole. The file is read where the job starts.
     """
 
     def __init__(self, path: str | Path):
@@ -61,7 +61,7 @@ class Encoder:
         config = json.loads(self.definition)
         self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
         self.vocabulary_size = max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
-        self._cuts = _cuts_by_byte_pair(list(self.added)) * _splits_at_words(config)
+        self._cuts = _cuts_by_byte_pair(config) * _splits_at_words(config)
         self._known = SimpleNamespace(value={})
 
     def for_job(self, spark: SparkSession) -> Self:
@@ -153,15 +153,18 @@ def packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [content[start:end] for start, end in pairwise((offsets * ID_TYPE.itemsize).tolist())]
 
 
-def _cuts_by_byte_pair(added_tokens: Sequence[str]) -> np.ndarray:
+def _cuts_by_byte_pair(config: dict) -> np.ndarray:
     """Where two neighbouring bytes allow a cut; never inside an added token or next to one."""
+    letters, numerals = list(ascii_letters.encode()), list(digits.encode())
     # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    word_starts = [*(ascii_letters + digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+    word_starts = [*letters, *numerals, *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
     cuts = np.zeros((256, 256), np.uint8)
     cuts[np.ix_(list(b" \t\n\r"), word_starts)] = _CUT_BEFORE
-    cuts[np.ix_(list(ascii_letters.encode()), list(b".,"))] = _CUT_BETWEEN
-    for token in added_tokens:
-        spelling = list(token.encode())
+    cuts[np.ix_(letters, [*b".,", *numerals])] = cuts[np.ix_(numerals, letters)] = _CUT_BETWEEN
+    if _WORDS_ONLY in _steps(config["pre_tokenizer"]):
+        cuts[np.ix_(numerals, numerals)] = _CUT_BETWEEN
+    for token in config["added_tokens"]:
+        spelling = list(token["content"].encode())
         cuts[:, spelling[0]] = cuts[spelling[:-1], spelling[1:]] = cuts[spelling[-1]] = 0
     return cuts
 

@@ -24,7 +24,7 @@ from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.results import Rows
 
 PARTS = [*" \n\t\r.,'aZé😀7٣  \u0085\x1ć՘Σ", "'s", "'ll", "  ", "the", " of"]
-PARTS += ["<|endoftext|>", "<|startoftext|>", "<|", "\n\n", "漢字", "!!!"]
+PARTS += ["<|endoftext|>", "<|startoftext|>", "<|", "\n\n", "漢字", "!!!", "09", "ß", "Ÿ", "ÿ", "É"]
 
 
 def library(name: str) -> Tokenizer:
