@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from epitide.llm.batches import flatten, offsets_of, stretches, unflatten
+from epitide.llm.batches import flatten, stretches, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
