@@ -13,6 +13,7 @@ from epitide import catalog
 from epitide.jobs.concurrency import together
 from epitide.jobs.publishing import fit_results, write_samples
 from epitide.operators.order_statistics import SLICE_LIMIT_SETTING, sorted_slices
+from epitide.operators.partitioning import spread
 from epitide.operators.series import reports_named_by
 from epitide.plans.inputs import fitted_tasks
 from epitide.sources.outputs import OutputFolder
@@ -61,6 +62,15 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, awkward_dir, capsys, name
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
+def test_approximate_summaries_take_one_path_for_fits_of_any_size(spark, awkward_dir, capsys):
+    plan = plan_of(catalog.QUERIES["approx_posterior_summaries"](spark, awkward_dir), capsys)
+    assert "percentile_approx" in plan and not re.search("Join|Union", plan)
+
+
+def test_partitions_grow_with_the_work(spark, capsys):
+    assert ", 5000)" in plan_of(spread(spark.range(1), "id", pieces=5000), capsys)
+
+
 def test_a_huge_group_is_cut_into_bounded_slices_even_if_most_values_are_equal(spark, setting):
     limit, noise = 500, np.random.default_rng(2)
     setting(SLICE_LIMIT_SETTING, str(limit))

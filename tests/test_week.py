@@ -90,6 +90,17 @@ def test_a_run_on_active_facilities_repeats_from_its_own_configs(spark, week_dir
     assert Rows(again).pick("job_id", "rt_mean") == first.pick("job_id", "rt_mean")
 
 
+def test_the_default_chains_are_long_enough_to_pass_their_diagnostics(spark, make_data):
+    noisy = np.random.default_rng(1).negative_binomial(30, 0.2, 56).tolist()
+    data_dir = make_data(
+        facility_counts=make.counts(noisy),
+        jurisdictions=make.places("AA"),
+        job_requests=[make.request(1)],
+        parameter_pmfs=WEEKLY_PMFS,
+    )
+    assert Rows(runs.run_bayesian_production_job(spark, data_dir)).one()["diagnostic_flag"] == 0
+
+
 def test_a_collapsed_fit_withdraws_its_task_and_changes_no_other(spark, make_data, tmp_path):
     """The count of 10^15 is made up for the test."""
 
