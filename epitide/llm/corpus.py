@@ -37,8 +37,11 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `row_key` is not among the `unwanted`."""
-    keys = unwanted.select("row_key")
+    """The rows of `docs`, with all their columns, whose `row_key` is not among the `unwanted`.
+
+    These keys grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    """
+    keys = unwanted.select("row_key").hint("shuffle_hash")
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
 
 
