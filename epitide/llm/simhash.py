@@ -47,9 +47,11 @@ def drop_near_duplicates(
     """
     order = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
     first = _members(docs, shingle_words, radius).groupBy("group").agg(F.min(order).alias("first"))
-    rows = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
-    kept = rows.join(first.select("first.row_key"), "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key"]).select("row.*")
+    # A plain key, computed before the join, lets the join's partitioning serve the last step too.
+    key = computed_once(row_key(docs).cast("string")).alias("key")
+    wanted = first.select(F.col("first.row_key").cast("string").alias("key")).hint("shuffle_hash")
+    kept = docs.select(key, F.struct("*").alias("row")).join(wanted, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -87,7 +87,7 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     assert found.where(root=1000).pick("node") == [*range(1001, 3000), 5000]
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(spark, capsys):
     rows = [(3, prose(1)), (2, prose(1)), (None, prose(1)), (None, prose(2)), (None, prose(2))]
     rows += [(4, prose(3)), (4, prose(3)), (4, prose(4)), (6, ""), (5, None)]
     docs = documents(spark, rows)
@@ -95,3 +95,6 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
     assert Rows(kept).pick("doc_id", "text") == in_order(rows[at] for at in (1, 3, 5, 7, 9))
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    drop_near_duplicates(docs).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|valueSet)#", plan)) == 1
