@@ -31,18 +31,22 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def row_key(docs: DataFrame) -> Column:
-    """What identifies a row even where ids are null or repeat: its id with a hash of its text."""
-    return F.struct(docs["doc_id"], F.xxhash64(text_or_empty(docs["text"])).alias("text_hash"))
+def row_key(docs: DataFrame, *context: str) -> Column:
+    """What identifies a row even where ids are null or repeat: its id with a hash of its text.
+
+    The hash also covers the `context` columns, for decisions that depend on more than the text.
+    """
+    content = F.xxhash64(text_or_empty(docs["text"]), *(docs[name] for name in context))
+    return F.struct(docs["doc_id"], content.alias("content_hash"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+def without(docs: DataFrame, unwanted: DataFrame, *context: str) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `row_key` is not among the `unwanted`.
 
     These keys grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
     """
     keys = unwanted.select("row_key").hint("shuffle_hash")
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+    return docs.join(keys, row_key(docs, *context) == keys["row_key"], "left_anti")
 
 
 def quality_labels(labels: DataFrame) -> DataFrame:

@@ -99,9 +99,12 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, holdout: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
+    """The rows of `docs` that `judge_quality` keeps, with all their columns.
+
+    Rows that agree in id and text but lie in different strata each get their own verdict.
+    """
     rejected = judge_quality(docs, holdout, stratum, limit).filter(~F.col("kept"))
-    return without(docs, materialize(rejected.select("row_key")))
+    return without(docs, materialize(rejected.select("row_key")), stratum)
 
 
 def measure(docs: DataFrame, stratum: str) -> DataFrame:
@@ -111,7 +114,7 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
     """
     text = text_or_empty()
     split = docs.select(
-        row_key(docs).alias("row_key"),
+        row_key(docs, stratum).alias("row_key"),
         F.struct(F.col(stratum).alias("name")).alias("stratum"),
         text.alias("text"),
         computed_once(words(text)).alias("words"),

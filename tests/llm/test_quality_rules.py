@@ -96,6 +96,16 @@ def test_a_cutoff_needs_enough_distinct_good_texts(spark, distinct, certified):
     assert found.one(doc_id=200)["kept"] != certified
 
 
+def test_a_text_in_two_strata_gets_the_verdict_of_each(spark):
+    """Only prose has enough labels for a cutoff, so the same junk stays as code."""
+    junk = with_symbols(0, 90)
+    twins = [(doc_id, junk, lang) for doc_id in (None, 101) for lang in ("prose", "code")]
+    rows = [*((at, prose(at), "prose") for at in range(100)), (100, junk, "prose"), *twins]
+    holdout = labels(spark, [(at, int(at < 100)) for at in range(101)])
+    kept = Rows(drop_low_quality(documents(spark, rows), holdout))
+    assert kept.where(text=junk).pick("doc_id", "lang") == [(None, "code"), (101, "code")]
+
+
 def test_the_filter_keeps_whole_rows_and_runs_no_python(spark, capsys):
     rows = [(1, prose(1)), (1, "short"), (None, prose(2)), (None, None), *[(2, prose(3))] * 2]
     docs = documents(spark, rows)
