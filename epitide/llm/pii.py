@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitide.llm import crf
-from epitide.llm.batches import flatten, map_texts, offsets_of, unflatten, word_bounds
+from epitide.llm.batches import flatten, map_texts, offsets_of, slices, unflatten, word_bounds
 from epitide.llm.corpus import valid_text
+from epitide.llm.spans import redact
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
@@ -35,6 +36,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
+_SPANS_DDL = "array<struct<start: int, end: int, kind: string>>"
 _CLOSING_MARKS = ".,;:!?"
 _MIN_WORD_COUNT = 5
 _SHAPE_LENGTH = 32
@@ -107,13 +109,23 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Spans of the `BASE_KINDS` come from the patterns and may overlap each other. A span of the
     tagger is added unless it overlaps one of them. Null and empty texts have no spans.
     """
+    texts = docs.select("doc_id", valid_text())
+    return map_texts(texts, lambda batch: [_all_spans(tagger, batch)], f"spans {_SPANS_DDL}")
 
-    def find(texts: pa.Array) -> list[pa.Array]:
-        based = map(pattern_spans, texts.to_pylist())
-        return [pa.array(list(map(_combined, based, tagged_spans(tagger, texts))), SPANS)]
 
-    returns = "spans array<struct<start: int, end: int, kind: string>>"
-    return map_texts(docs.select("doc_id", valid_text()), find, returns)
+def redact_personal_data(docs: DataFrame, tagger: Tagger, marker: str = "<personal>") -> DataFrame:
+    """All rows and columns of `docs`, with `marker` in place of what `find_personal_data` finds.
+
+    Overlapping spans share one marker. Null texts stay null, and bytes that are not UTF-8 become
+    U+FFFD. Only the texts travel to Python, and nothing is shuffled.
+    """
+
+    def find(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        return pa.concat_arrays([_all_spans(tagger, part["text"]) for part in parts])
+
+    spans = F.arrow_udf(find, _SPANS_DDL)(valid_text())
+    return docs.withColumn("text", redact(F.make_valid_utf8("text"), spans, marker))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -148,6 +160,11 @@ def tagged_spans(tagger: Tagger, texts: pa.Array) -> list[list[Span]]:
     return found
 
 
+def _all_spans(tagger: Tagger, texts: pa.Array) -> pa.Array:
+    based = map(pattern_spans, texts.to_pylist())
+    return pa.array(list(map(_combined, based, tagged_spans(tagger, texts))), SPANS)
+
+
 def _is_ip(match: str) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match.split("."))
 

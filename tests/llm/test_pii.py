@@ -13,11 +13,12 @@ from epitide.llm.pii import (
     BASE_KINDS,
     find_personal_data,
     pattern_spans,
+    redact_personal_data,
     tagged_spans,
     train_tagger,
 )
 from epitide.llm.pii_examples import starter_examples
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.results import Rows
 
 
@@ -122,6 +123,19 @@ def test_tagged_spans_are_added_to_those_of_the_patterns(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).isEmpty()
 
 
+def test_redaction_replaces_the_spans_and_leaves_all_else(spark, tagger):
+    long_line = prose(1, 30_000).replace("\n", " ")
+    cleaned = {
+        "😀 ask Dr. Zoé Quillon, who lives at 12 Marlow Street.": "😀 ask Dr. #, who lives at #.",
+        f"{long_line} or nobody@10.0.0.1 today": f"{long_line} or # today",
+    }
+    docs = documents(spark, odd_rows(*cleaned))
+    redacted = redact_personal_data(docs, tagger, "#")
+    assert redacted.schema == docs.schema
+    assert Rows(redacted).pick("doc_id", "text") == in_order(odd_rows(*cleaned.values()))
+    assert redact_personal_data(documents(spark, []), tagger).isEmpty()
+
+
 def test_without_examples_only_the_patterns_find_anything(spark):
     untaught = train_tagger(starter_examples(spark, 1).limit(0))
     docs = documents(spark, [(1, "Dr. Ann Lee at 10.0.0.1"), (2, None)])
