@@ -2,12 +2,12 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitide.domain import SERIES_KEY
-from epitide.functions.arrays import bind, median
+from epitide.functions.arrays import bind, median, total
 from epitide.functions.dates import report_lag
 from epitide.functions.numbers import share_true
 from epitide.operators.review import drops_points
@@ -66,8 +66,11 @@ def score(training: DataFrame, unseen: DataFrame) -> DataFrame:
     as_vector = {"features": array_to_vector("features")}
     labelled = training.withColumns({**as_vector, "label": F.col("dropped").cast("double")})
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    scored = model.transform(unseen.withColumns(as_vector))
-    return scored.select(*unseen.columns, vector_to_array("probability")[1].alias("score"))
+    # The model's own `transform` ships its training summary, and with it the session, which cannot
+    # be serialised once any query has observed metrics.
+    weights = F.lit(model.coefficients.toArray().tolist())
+    log_odds = total(F.zip_with("features", weights, lambda x, w: x * w)) + model.intercept
+    return unseen.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epitide.jobs.learning import learn_count_backfill, learn_review_triage
+from epitide.sources.scratch import materialize_with
 from tests import builders as make
 from tests.awkward import awkward_tables
 from tests.builders import ago
-from tests.results import json_records, side_by_side
+from tests.results import Rows, json_records, side_by_side
 
 EXAMPLE = "facility_id", "disease", "reference_date"
 
@@ -85,3 +87,9 @@ def test_held_out_decisions_do_not_influence_triage_scores(results):
 
 def test_triage_scores_are_equal_if_nothing_was_ever_dropped(results):
     assert len(set(results["never_before"].pick("score"))) == 1
+
+
+def test_triage_runs_in_a_session_that_has_observed_metrics(spark, make_data):
+    materialize_with(spark.range(1), n_rows=F.count("*"))
+    scored = Rows(learn_review_triage(spark, make_data(**reviewed_reports("Drop Point(s)"))))
+    assert len(scored) == 12 and all((row["score"] > 0.5) == row["dropped"] for row in scored)
