@@ -1,8 +1,9 @@
 """The input tables, read with their declared schemas."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from epitide.sources.storage import Storage, join
 
 log = logging.getLogger(__name__)
 
+SPLIT_SETTING, DEFAULT_SPLIT = "spark.epitide.denseSplitBytes", "4m"
+
 # Spark's error conditions for a file that is there but cannot be read as declared.
 _UNREADABLE = (
     "FAILED_READ_FILE",
@@ -56,6 +59,27 @@ def read_parquet(
     return rows.select(schema.names)
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that `read` opens, with no more to a task than `SPLIT_SETTING` or a row group.
+
+    Counts compress to about a byte per row, so a split of the usual size would put tens of millions
+    of running sums in one task. Spark takes that size from the session that opened the files. They
+    are therefore opened in a copy of the session, which leaves all other scans as they are.
+    """
+    opener, view = spark.newSession(), f"dense_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        # Settings of the whole application cannot be set, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            opener.conf.set(key, value)
+    split = spark.conf.get(SPLIT_SETTING, DEFAULT_SPLIT)
+    opener.conf.set("spark.sql.files.maxPartitionBytes", split)
+    read(opener).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def stored_type(spark: SparkSession, path: str, column: str) -> T.DataType:
     """The type that the footers of Parquet files give a column; the null type if they lack it."""
     with reading(path):
@@ -124,7 +148,6 @@ class Tables:
     spark: SparkSession
     folder: str
 
-    facility_counts = _table("facility_counts", schemas.FACILITY_COUNTS)
     jurisdictions = _table("jurisdictions", schemas.JURISDICTIONS)
     job_requests = _table("job_requests", schemas.JOB_REQUESTS)
     task_configs = _table("task_configs", schemas.TASK_CONFIGS)
@@ -138,6 +161,12 @@ class Tables:
     fit_dates = _table("fit_dates", schemas.FIT_DATES)
     sampler_steps = _table("sampler_steps", schemas.SAMPLER_STEPS)
 
+    @cached_property
+    def facility_counts(self) -> DataFrame:
+        """The facility feed, `in_small_splits`."""
+        path, schema = self.path("facility_counts"), schemas.FACILITY_COUNTS
+        return in_small_splits(self.spark, lambda spark: read_parquet(spark, path, schema))
+
     @cached_property
     def parameter_pmfs(self) -> DataFrame:
         """The version history of the distributions; see `read_parameters`."""
