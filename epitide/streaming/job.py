@@ -14,6 +14,7 @@ from epitide.operators.merging import replace_by
 from epitide.sources.scratch import scratch_folder
 from epitide.sources.standing_table import StandingTable
 from epitide.sources.storage import Storage, join
+from epitide.sources.tables import in_small_splits
 
 MAX_BATCH_BYTES = 256 * 2**30
 REPLAY_DELIVERIES = 3
@@ -21,8 +22,12 @@ REPLAY_DELIVERIES = 3
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The Parquet files that land anywhere under a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(folder, recursiveFileLookup=True)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return reader.parquet(folder, recursiveFileLookup=True)
+
+    return in_small_splits(spark, read)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitide.sources.schemas import FACILITY_COUNTS
 from epitide.sources.tables import SPLIT_SETTING, Tables
+from epitide.streaming.job import StreamJob, read_landing
 from tests import builders as make
 from tests.results import Rows
 
@@ -33,3 +35,13 @@ def test_counts_are_read_in_small_splits_and_other_files_as_before(spark, counts
     counts = Tables(spark, str(counts_folder.parent)).facility_counts
     assert counts.sparkSession is spark and rows_by_task(counts) == [ROWS_PER_FILE] * FILES
     assert rows_by_task(spark.read.parquet(str(counts_folder))) == [ROWS_PER_FILE * FILES]
+
+
+def test_landed_counts_are_read_in_small_splits(spark, counts_folder, tmp_path):
+    stream, seen = read_landing(spark, str(counts_folder), FACILITY_COUNTS), []
+
+    def note(batch: DataFrame, _: int) -> None:
+        seen.extend(rows_by_task(batch))
+
+    StreamJob(str(tmp_path / "job"), stream, note, lambda: stream).catch_up()
+    assert seen == [ROWS_PER_FILE] * FILES
