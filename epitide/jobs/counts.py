@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epitide.domain import NATION, TEST_DISEASE, VISITS_METRIC
 from epitide.operators import revisions
+from epitide.operators.partitioning import spread
 from epitide.sources import schemas
 from epitide.sources.outputs import OutputFolder
 from epitide.sources.scratch import materialize
@@ -15,6 +16,8 @@ from epitide.sources.standing_table import StandingTable
 from epitide.sources.tables import Tables, no_rows, read_parquet
 
 TEST_SERIES_DAYS = 150
+# This many rows are sorted in some 150 megabytes.
+_ROWS_PER_MERGE = 1_000_000
 
 
 def write_reports(out: OutputFolder, counts: DataFrame) -> None:
@@ -63,10 +66,22 @@ def latest_counts_table(out: OutputFolder) -> StandingTable:
 
 
 def merge_reports(table: StandingTable, counts: DataFrame) -> None:
-    """Merge whole reports into the table as one load."""
+    """Merge whole reports into the table as one load.
+
+    Stored and incoming rows are shuffled once, by facility, then summed, merged and written in
+    place. They compress too well to be partitioned by bytes, so they are counted first.
+    """
     touched = table.partitions_of(counts) if table.version() else []
-    totals = revisions.facility_day_totals(counts)
-    table.merge(totals, revisions.keep_latest_report, touched=touched)
+    pieces = (counts.count() + table.read(touched).count()) // _ROWS_PER_MERGE
+
+    def by_facility(rows: DataFrame) -> DataFrame:
+        return spread(rows, *revisions.FACILITY_SERIES_KEY, pieces=pieces)
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return revisions.keep_latest_report(by_facility(stored), incoming)
+
+    totals = revisions.facility_day_totals(by_facility(counts))
+    table.merge(totals, combine, touched=touched, rebalance=False)
 
 
 def upsert_latest_counts(

@@ -14,7 +14,8 @@ from epitide.functions.numbers import sum_or_zero
 from epitide.operators.merging import tagged_union
 from epitide.operators.series import visit_rows
 
-FACILITY_DAY_KEY = ["facility_id", "disease", "metric", "reference_date"]
+FACILITY_SERIES_KEY = ["facility_id", "disease", "metric"]
+FACILITY_DAY_KEY = [*FACILITY_SERIES_KEY, "reference_date"]
 
 HISTORY_DAYS = 14
 MIN_HISTORY = 7

@@ -118,10 +118,12 @@ class StandingTable:
         combine: Combine,
         batch_id: int | None = None,
         touched: Sequence[str] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace the partitions that `incoming` touches with combine(their rows, incoming).
 
-        Passing `touched` saves evaluating `incoming` once more to find these partitions.
+        Passing `touched` saves evaluating `incoming` once more to find these partitions. Without
+        `rebalance` the merged rows are written from where they are, a file per task and partition.
         """
         base = self._latest()
         if batch_id is not None and batch_id <= base.batch_id:
@@ -130,7 +132,7 @@ class StandingTable:
             touched = self.partitions_of(incoming) if base.loads_by_partition else []
         untouched = {p: loads for p, loads in base.loads_by_partition.items() if p not in touched}
         merged = combine(base.rows(self.spark, self.path, touched), incoming)
-        self._load(merged, base, untouched, batch_id)
+        self._load(merged, base, untouched, batch_id, rebalance)
 
     def append(self, incoming: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without reading or rewriting any that are there."""
@@ -146,15 +148,20 @@ class StandingTable:
         return _find_version(self._storage, self.path) or _Version(self.schema.jsonValue())
 
     def _load(
-        self, rows: DataFrame, base: _Version, kept: dict[str, list[str]], batch_id: int | None
+        self,
+        rows: DataFrame,
+        base: _Version,
+        kept: dict[str, list[str]],
+        batch_id: int | None,
+        rebalance: bool = True,
     ) -> None:
         load = f"{base.number + 1}-{uuid.uuid4().hex}"
         folder, loads = join(self.path, "loads", load), dict(kept)
         with writing(self.path):
             parts = rows.select(*self.schema.names, self._partition.alias("part"))
-            parts.hint("rebalance", "part").write.parquet(
-                folder, partitionBy="part", compression="zstd"
-            )
+            if rebalance:
+                parts = parts.hint("rebalance", "part")
+            parts.write.parquet(folder, partitionBy="part", compression="zstd")
             for name in self._storage.names(folder):
                 partition = name.removeprefix("part=")
                 loads[partition] = [*loads.get(partition, ()), load]

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from epitide import catalog
 from epitide.jobs.concurrency import together
+from epitide.jobs.counts import upsert_latest_counts
 from epitide.jobs.publishing import fit_results, write_samples
 from epitide.operators.order_statistics import SLICE_LIMIT_SETTING, sorted_slices
 from epitide.operators.partitioning import spread
@@ -123,3 +124,16 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1).select(F.lit(1)).coalesce(1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_a_merge_shuffles_each_side_once(spark, make_data, monkeypatch, capsys):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        shuffles.append(len(re.findall(r"\(\d+\) Exchange", plan_of(writer._df, capsys))))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    counts = [make.count(1, 4, report_date=make.ago(7)), make.count(8, 5), make.count(8, 1)]
+    table = Rows(upsert_latest_counts(spark, make_data(facility_counts=counts)))
+    assert table.pick("value", "first_report") == [(6, make.ago(7))] and shuffles == [1, 2]
