@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitide.functions.arrays import finite_values, length_or_zero, positions
+from epitide.operators.partitioning import spread
 
 
 class Quantity(NamedTuple):
@@ -41,6 +42,9 @@ QUANTITIES = {
 CALENDARS = list(dict.fromkeys(quantity.calendar for quantity in QUANTITIES.values()))
 
 _APPROX_LEVELS = {"q_lower": 0.025, "q_median": 0.5, "q_upper": 0.975}
+# A draw is some 350 numbers, and a million of these are sketched without spilling.
+_DRAWS_PER_SKETCHER = 3000
+_CHAINS_PER_SKETCH = 8
 
 BLOCK_DRAWS = 256
 BLOCK_KEY = ["task_id", "_chain", "block"]
@@ -143,9 +147,15 @@ def strips(
     Where a draw's vector does not reach that time, both its value and its iteration are null.
     Given a `block_index`, strips also get its columns and their `reference_date`.
     """
+    return _strips(in_blocks(draws).repartition(*BLOCK_KEY), BLOCK_KEY, index, variables)
+
+
+def _strips(
+    dealt: DataFrame, key: list[str], index: DataFrame | None, variables: Sequence[str]
+) -> DataFrame:
     vectors = [QUANTITIES[variable].vector for variable in variables]
     rows = F.sort_array(F.collect_list(F.struct("iteration", *vectors)))
-    blocks = in_blocks(draws).repartition(*BLOCK_KEY).groupBy(BLOCK_KEY).agg(rows.alias("rows"))
+    blocks = dealt.groupBy(key).agg(rows.alias("rows"))
     if index is not None:
         blocks = with_index(blocks, index)
 
@@ -246,11 +256,19 @@ def gather(draws: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def approx_summaries(draws: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Medians and 95% intervals within a rank error of 1 / `accuracy`, from mergeable sketches."""
+    """Medians and 95% intervals within a rank error of 1 / `accuracy`, from mergeable sketches.
+
+    Spark sorts the values on their way into the sketches. They come in order already, and few
+    enough to a task to stay in memory. Neighbouring chains go together and share their sketches.
+    """
+    blocked = in_blocks(draws).withColumn("chains", F.ceil(F.col("_chain") / _CHAINS_PER_SKETCH))
+    pieces = draws.count() // _DRAWS_PER_SKETCHER
+    dealt = spread(blocked, "task_id", "chains", "block", pieces=pieces)
     sketch = F.percentile_approx("value", list(_APPROX_LEVELS.values()), accuracy)
     found = (F.col("found")[position].alias(name) for position, name in enumerate(_APPROX_LEVELS))
     return (
-        finite_only(strips(draws))
+        finite_only(_strips(dealt, [*BLOCK_KEY, "chains"], None, tuple(QUANTITIES)))
+        .sortWithinPartitions(*CELL_KEY)
         .withColumn("value", F.explode("values"))
         .groupBy(CELL_KEY)
         .agg(F.count("*").alias("n_draws"), sketch.alias("found"))

@@ -13,6 +13,7 @@ from epitide import catalog
 from epitide.jobs.concurrency import together
 from epitide.jobs.counts import upsert_latest_counts
 from epitide.jobs.publishing import fit_results, write_samples
+from epitide.operators.draws import approx_summaries
 from epitide.operators.order_statistics import SLICE_LIMIT_SETTING, sorted_slices
 from epitide.operators.partitioning import spread
 from epitide.operators.series import reports_named_by
@@ -137,3 +138,11 @@ def test_a_merge_shuffles_each_side_once(spark, make_data, monkeypatch, capsys):
     counts = [make.count(1, 4, report_date=make.ago(7)), make.count(8, 5), make.count(8, 1)]
     table = Rows(upsert_latest_counts(spark, make_data(facility_counts=counts)))
     assert table.pick("value", "first_report") == [(6, make.ago(7))] and shuffles == [1, 2]
+
+
+def test_sketching_tasks_grow_with_the_draws_and_get_them_in_order(spark, make_data, capsys):
+    one = Tables(spark, make_data(fit_draws=[make.draw(1, 1, "t", rt=[1.0])])).fit_draws
+    many = one.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(900_000))))
+    plan = plan_of(approx_summaries(many), capsys)
+    assert re.search(r"hashpartitioning\(task_id.*, 300\)", plan)
+    assert re.search(r"task_id#\d+ ASC NULLS FIRST, _variable#\d+ ASC NULLS FIRST, time", plan)
