@@ -91,9 +91,12 @@ def release_from(out: OutputFolder, sheets: DataFrame) -> DataFrame:
 
 def _latest_rt(published: Published) -> DataFrame:
     last_days = published.metadata.withColumn("reference_date", F.to_date("max_reference_date"))
+    # As a literal filter, these dates keep the draws of all other days out of the joins.
+    dates = last_days.agg(F.collect_set("reference_date")).first()[0]
     strips, seen = materialize_with(
         published.read("samples")
         .where((F.col("_variable") == RT) & is_finite(F.col("value")))
+        .where(F.col("reference_date").isin(dates))
         .join(last_days, [*STORED_TASK, "reference_date"], "left_semi")
         .groupBy(*STORED_TASK, F.ceil(F.col("_draw") / BLOCK_DRAWS).alias("block"))
         .agg(F.collect_list("value").alias("values")),

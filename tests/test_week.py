@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from epitide.jobs import release as release_jobs
 from epitide.jobs import runs
 from epitide.jobs.fitting import bayesian_renewal_fit
 from epitide.jobs.release import release_published_runs
@@ -151,3 +152,15 @@ def test_impossible_settings_fail_their_fit_with_a_reason(spark, make_data, tmp_
 def test_one_matrix_without_a_factor_does_not_stop_its_batch():
     factors = _cholesky(np.array([4 * np.eye(2), -np.eye(2), np.eye(2)]))
     assert np.isnan(factors[1]).all() and factors[[0, 2], 0, 0].tolist() == [2, 1]
+
+
+def test_the_release_scans_only_the_draws_of_last_days(spark, week_dir, monkeypatch, capsys):
+    store = release_jobs.materialize_with
+
+    def explain_and_store(rows, **measures):
+        rows.explain("formatted")
+        return store(rows, **measures)
+
+    monkeypatch.setattr(release_jobs, "materialize_with", explain_and_store)
+    assert runs.run_weekly_release(spark, week_dir).count() == 3
+    assert f"EqualTo(reference_date,{ago(1)})" in capsys.readouterr().out
