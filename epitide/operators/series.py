@@ -71,13 +71,19 @@ def all_series(counts: DataFrame, *variant: str) -> DataFrame:
 
     The nation is added up from the sums of the places, so no facility row is handled twice.
     """
-    by_place = point_totals(visit_rows(counts), *variant).withColumnRenamed("confirm", "value")
+    return series_of_visits(visit_rows(counts), *variant)
+
+
+def series_of_visits(visits: DataFrame, *variant: str) -> DataFrame:
+    """`all_series` from `visit_rows`."""
+    by_place = point_totals(visits, *variant).withColumnRenamed("confirm", "value")
     return point_totals(for_place_and_nation(by_place), *variant)
 
 
-def all_series_of_stream(counts: DataFrame) -> DataFrame:
-    """`all_series` as the single aggregation that a stream of updates is limited to."""
-    return point_totals(for_place_and_nation(visit_rows(counts)))
+def packed(series: DataFrame) -> DataFrame:
+    """A row per series, with its (reference_date, confirm) points in `observed`, in any order."""
+    points = F.collect_list(F.struct("reference_date", "confirm")).alias("observed")
+    return series.groupBy(series.drop("reference_date", "confirm").columns).agg(points)
 
 
 def attach_series(tasks: DataFrame, series: DataFrame) -> DataFrame:
@@ -87,14 +93,17 @@ def attach_series(tasks: DataFrame, series: DataFrame) -> DataFrame:
     that follows for the task needs no further shuffle. Series that come in variants name them in
     further columns, which the tasks must have too.
     """
-    key = series.drop("reference_date", "confirm").columns
-    points = F.collect_list(F.struct("reference_date", "confirm"))
-    packed = series.groupBy(key).agg(points.alias("observed"))
+    return attach_packed(tasks, packed(series))
+
+
+def attach_packed(tasks: DataFrame, series: DataFrame) -> DataFrame:
+    """`attach_series` for series that are `packed` already."""
+    key = series.drop("observed").columns
     in_window = """filter(
         coalesce(observed, array()),
         day -> day.reference_date >= min_reference_date AND day.reference_date <= max_reference_date
     )"""
-    return tasks.join(packed, key, "left").withColumn("observed", F.expr(in_window))
+    return tasks.join(series, key, "left").withColumn("observed", F.expr(in_window))
 
 
 def task_series(tasks: DataFrame) -> DataFrame:

@@ -36,12 +36,16 @@ class StreamJob:
 
     `folder` holds the checkpoint and the job's tables, which belong together: the tables know
     which batches they have taken, so a batch that is replayed after a stop counts once.
+
+    A job whose tables hold its running sums needs no state in Spark. It streams plain rows, and
+    `condense` sums each batch of them for `apply`.
     """
 
     folder: str
     changes: DataFrame
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream, with a trigger such as processingTime='1 minute'."""
@@ -53,7 +57,7 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = (self.condense(batch) if self.condense else batch).persist()
         try:
             # Spark saves a batch's state only when all its rows are computed, also in a replay
             # that the tables skip.

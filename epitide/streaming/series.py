@@ -1,7 +1,7 @@
 """Streams of facility counts that keep series, flags and Rt current.
 
-All of them start from running sums per series point, which Spark keeps as state. Each batch gives
-the new totals of the points that changed, and these are merged into standing tables.
+All of them start from running sums per series point. Either Spark keeps these as state and each
+batch gives the new totals, or a batch's own sums are added to those in a standing table.
 """
 
 from functools import partial
@@ -23,11 +23,12 @@ from epitide.functions.labels import recode
 from epitide.functions.low_counts import is_low, last_two_weeks
 from epitide.models.nowcast import with_nowcast
 from epitide.models.window_rt import with_latest
-from epitide.operators.merging import replace_by, tagged_union
+from epitide.operators.merging import tagged_union
 from epitide.operators.series import (
-    all_series_of_stream,
     for_place_and_nation,
+    packed,
     place_series,
+    series_of_visits,
     visit_rows,
 )
 from epitide.operators.tasks import (
@@ -62,6 +63,8 @@ _FLAGS = record(
     low_case_count=BOOLEAN,
     days=array_of(reference_date=DATE, confirm=LONG),
 )
+_POINTS = array_of(reference_date=DATE, confirm=LONG)
+_SERIES = record(report_date=DATE, geo_value=STRING, disease=STRING, observed=_POINTS)
 _ESTIMATES = record(
     task_id=STRING, report_date=DATE, status=STRING, n_days=LONG, rt_mean=DOUBLE, rt_sd=DOUBLE
 )
@@ -155,19 +158,20 @@ def _refreshed_flags(stored: DataFrame, points: DataFrame) -> DataFrame:
 def rt_updates_job(counts: DataFrame, folder: str, static: Tables) -> StreamJob:
     """Keep the status and latest Rt of the tasks in `static`, redoing those that get new counts.
 
-    The tasks' distributions and exclusions are looked up once, when the job is defined.
+    The tasks' distributions and exclusions are looked up once, when the job is defined. The
+    counts so far are stored as one row per series, to which each batch adds its own sums.
     """
     spark, report = counts.sparkSession, F.col("report_date")
-    points = all_series_of_stream(counts)
-    series = StandingTable(spark, join(folder, "series"), points.schema, report)
+    dated = visit_rows(counts).dropna(subset=["report_date", "reference_date"])
+    series = StandingTable(spark, join(folder, "series"), _SERIES, report)
     estimates = StandingTable(spark, join(folder, "table"), _ESTIMATES, report)
     tasks = with_static_inputs(static.task_configs, static.point_exclusions, static.parameter_pmfs)
     tasks = materialize(tasks)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         reports = series.partitions_of(changed)
-        series.merge(changed, replace_by(POINT_KEY), batch_id, reports)
-        touched = tasks.join(changed.select(SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+        series.merge(changed, _added_series, batch_id, reports)
+        touched = tasks.join(changed, SERIES_KEY, "left_semi")
         prepared = with_model_inputs(with_series_and_status(touched, series.read(reports)))
         refreshed = derive(with_latest(with_nowcast(prepared)), n_days="bigint(size(observed))")
 
@@ -182,7 +186,17 @@ def rt_updates_job(counts: DataFrame, folder: str, static: Tables) -> StreamJob:
         unseen = waiting.selectExpr("task_id", "status", "0L AS n_days")
         return known.unionByName(unseen, allowMissingColumns=True)
 
-    return StreamJob(folder, points, apply, every_task)
+    visits = dated.select(*POINT_KEY, "value")
+    return StreamJob(folder, visits, apply, every_task, lambda new: packed(series_of_visits(new)))
+
+
+def _added_series(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add `packed` series day by day. A day's count stays null until either side has one."""
+    old, new = (F.map_from_entries(name) for name in ("observed", "added"))
+    sums = F.map_zip_with(old, new, lambda _, known, more: F.coalesce(known + more, known, more))
+    both = stored.join(incoming.withColumnRenamed("observed", "added"), SERIES_KEY, "full")
+    observed = F.coalesce(F.map_entries(sums).cast(_POINTS), "observed", "added")
+    return both.select(*SERIES_KEY, observed.alias("observed"))
 
 
 def stream_case_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,19 @@ def test_new_counts_refresh_their_place_and_the_nation(spark, make_data, counts,
     assert after_catching_up(job).curve("rt_mean", by="task_id") == pytest.approx([1.0, 1.0, 1.5])
 
 
+def test_rt_updates_add_each_batch_once_without_state(spark, make_data, counts, tmp_path):
+    data_dir = make_data(
+        task_configs=[make.task("a", min_reference_date=ago(15))],
+        parameter_pmfs=[make.pmf("generation_interval", [0.0, 1.0])],
+    )
+    job = series.rt_updates_job(counts.stream, str(tmp_path / "job"), Tables(spark, data_dir))
+    counts.receive(*make.counts([25] * 14))
+    stop_after_writing(job)
+    counts.receive(make.count(1, 100), make.count(2, None), make.count(15, None))
+    assert after_catching_up(job).pick("n_days", "rt_mean") == [(15, pytest.approx(1.5))]
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
+
+
 def test_a_facility_is_announced_once_in_the_batch_that_makes_it_active(counts, tmp_path):
     job = monitors.facility_activity_job(counts.stream, str(tmp_path / "job"))
     counts.receive(*make.counts([1] * 53), *make.counts([1] * 52, facility_id=2))
