@@ -5,8 +5,11 @@ import io
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from epitide.jobs.stored_configs import run_named_input_configs
+from epitide.sources.named_files import NamedFiles
+from epitide.sources.tables import Tables
 from tests import builders as make
 from tests.results import Rows, json_records
 
@@ -90,3 +93,18 @@ def test_bad_files_are_logged_with_their_tasks_and_containers_kept_apart(run):
     assert faults.where(name="hollow").pick("task_id") == ["hollow", "two_faults"]
     assert json_records(run[1] / "x/metadata").pick("task_id") == ["east"]
     assert json_records(run[1] / "default/metadata").pick("task_id") == ["local_first", "west"]
+
+
+def test_files_are_decoded_by_several_tasks_and_keyed_by_number(spark, make_data, monkeypatch):
+    names, content = [f"site {number}" for number in range(8)], parquet(FLAT)
+    data_dir = make_data(
+        task_configs=[make.task(name, data=named(name)) for name in names],
+        input_files=[dict(path=name, container="", content=content) for name in names],
+    )
+    monkeypatch.setattr("epitide.sources.named_files._BYTES_PER_TASK", len(content))
+    tables = Tables(spark, data_dir)
+    files = NamedFiles(tables.task_configs.withColumn("path", F.col("task_id")), tables.input_files)
+    rows = Rows(files.counts().select("data_file", F.spark_partition_id().alias("at")))
+    keys = Rows(files.tasks.select("data_file").distinct()).pick("data_file")
+    assert len(keys) == len(names) and all(isinstance(key, int) for key in keys)
+    assert rows.pick("data_file") == sorted(keys * len(FLAT)) and len(set(rows.pick("at"))) > 1
