@@ -44,6 +44,14 @@ from epitide.sources.storage import join
 from epitide.sources.tables import Tables
 from epitide.streaming.job import StreamJob, replay, upserting
 
+_TOTALS = record(
+    report_date=DATE,
+    geo_value=STRING,
+    disease=STRING,
+    reference_date=DATE,
+    confirm=LONG,
+    n_rows=LONG,
+)
 _LATEST = record(
     geo_value=STRING,
     disease=STRING,
@@ -72,12 +80,24 @@ _ESTIMATES = record(
 
 def case_series_job(counts: DataFrame, folder: str) -> StreamJob:
     """Keep the place and national series, with the number of rows behind each point."""
-    points = (
-        for_place_and_nation(visit_rows(counts))
-        .groupBy(POINT_KEY)
-        .agg(F.sum("value").alias("confirm"), F.count("*").alias("n_rows"))
-    )
-    return upserting(folder, points, POINT_KEY, F.col("report_date"))
+    report = F.coalesce(F.col("report_date").cast("string"), F.lit("undated"))
+    table = StandingTable(counts.sparkSession, join(folder, "table"), _TOTALS, report)
+
+    def by_place(visits: DataFrame) -> DataFrame:
+        sums = F.sum("value").alias("confirm"), F.count("*").alias("n_rows")
+        return visits.groupBy(POINT_KEY).agg(*sums)
+
+    def apply(totals: DataFrame, batch_id: int) -> None:
+        table.merge(totals, _added_totals, batch_id)
+
+    visits = visit_rows(counts).select(*POINT_KEY, "value")
+    return StreamJob(folder, visits, apply, table.read, by_place)
+
+
+def _added_totals(stored: DataFrame, by_place: DataFrame) -> DataFrame:
+    """Add a batch's totals to those of their places and of the nation."""
+    both = stored.unionByName(for_place_and_nation(by_place))
+    return both.groupBy(POINT_KEY).agg(*(F.sum(name).alias(name) for name in ("confirm", "n_rows")))
 
 
 def cleaned_series_job(counts: DataFrame, exclusions: DataFrame, folder: str) -> StreamJob:

@@ -60,6 +60,16 @@ def test_a_replayed_batch_counts_once(counts, tmp_path):
     assert totals == [("AA", 7, 2), ("US", 8, 3)]
 
 
+def test_case_series_are_added_up_in_their_table_without_state(counts, tmp_path):
+    job = series.case_series_job(counts.stream, str(tmp_path / "job"))
+    counts.receive(make.count(3, None), make.count(2, None), make.count(1, 4))
+    job.catch_up()
+    counts.receive(make.count(3, None), make.count(2, 6), make.count(1, None))
+    table = after_catching_up(job).where(geo_value="AA")
+    assert table.curve("confirm") == [None, 6, 4] and table.curve("n_rows") == [2, 2, 2]
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
+
+
 def test_late_rows_of_an_older_report_do_not_change_the_latest_count(counts, tmp_path):
     job = series.latest_series_job(counts.stream, str(tmp_path / "job"))
     columns = "report_date", "confirm", "first_report", "first_confirm"
