@@ -3,6 +3,9 @@
 Facility rows are summed before anything else happens to them, and every task is served from those
 sums. So neither a very large place nor a very popular series costs more than one scan with
 map-side aggregation.
+
+Sums are kept by *stretch*, a run of calendar days of one series with a column for each day. A key
+takes ten times the room of a sum, so sharing it saves most of the memory and of the shuffled rows.
 """
 
 from datetime import date
@@ -14,6 +17,10 @@ from epitide.domain import DISEASE_BY_FEED_LABEL, NATION, POINT_KEY, SERIES_KEY,
 from epitide.functions.dates import every_day
 from epitide.functions.labels import is_place
 
+STRETCH_KEY = [*SERIES_KEY, "first_day"]
+
+_STRETCH_DAYS = 16
+_DAY_SUMS = [f"day_{offset}" for offset in range(_STRETCH_DAYS)]
 # However many tasks there are, no more numbers than this are sent to every executor.
 _SERIES_SLOTS = 1 << 22
 
@@ -54,9 +61,38 @@ def for_place_and_nation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("geo_value", F.explode(geographies))
 
 
+def with_stretch(rows: DataFrame) -> DataFrame:
+    """Add the `first_day` of the stretch that a row's day lies in, and its `offset` from there."""
+    offset = F.coalesce(F.pmod(F.unix_date("reference_date"), _STRETCH_DAYS), F.lit(0))
+    return rows.withColumns({"first_day": F.date_sub("reference_date", offset), "offset": offset})
+
+
+def stretch_totals(visits: DataFrame, *variant: str) -> DataFrame:
+    """Each day's sum of `value` per stretch and `variant`; `seen` has a bit per day with rows."""
+    sums = (f"sum(if(offset = {at}, value, NULL)) AS {day}" for at, day in enumerate(_DAY_SUMS))
+    stretches = with_stretch(visits).groupBy(*STRETCH_KEY, *variant)
+    return stretches.agg(F.expr("bit_or(shiftleft(1, offset)) AS seen"), *map(F.expr, sums))
+
+
+def points_of(stretches: DataFrame, *carried: str) -> DataFrame:
+    """A row with `confirm` for each day that `stretch_totals` have seen."""
+    sums = F.posexplode(F.array(*_DAY_SUMS)).alias("offset", "confirm")
+    return (
+        stretches.select(*STRETCH_KEY, *carried, "seen", sums)
+        .where(F.getbit("seen", "offset") == 1)
+        .withColumn("reference_date", F.date_add("first_day", "offset"))
+        .select(*POINT_KEY, *carried, "confirm")
+    )
+
+
 def point_totals(visits: DataFrame, *variant: str) -> DataFrame:
-    """`confirm`, the sum of `value`, per report, geo_value, disease, day and `variant`."""
-    return visits.groupBy(*POINT_KEY, *variant).agg(F.sum("value").alias("confirm"))
+    """`confirm`, the sum of `value`, per report, geo_value, disease, day and `variant`.
+
+    A stream keeps its state by point, so that a late row updates just its own day.
+    """
+    if visits.isStreaming:
+        return visits.groupBy(*POINT_KEY, *variant).agg(F.sum("value").alias("confirm"))
+    return points_of(stretch_totals(visits, *variant), *variant)
 
 
 def place_series(counts: DataFrame) -> DataFrame:
@@ -79,8 +115,10 @@ def all_series(counts: DataFrame, *variant: str) -> DataFrame:
 
 def series_of_visits(visits: DataFrame, *variant: str) -> DataFrame:
     """`all_series` from `visit_rows`."""
-    by_place = point_totals(visits, *variant).withColumnRenamed("confirm", "value")
-    return point_totals(for_place_and_nation(by_place), *variant)
+    parts = for_place_and_nation(stretch_totals(visits, *variant))
+    sums = (F.expr(f"sum({day}) AS {day}") for day in _DAY_SUMS)
+    totals = parts.groupBy(*STRETCH_KEY, *variant).agg(F.bit_or("seen").alias("seen"), *sums)
+    return points_of(totals, *variant)
 
 
 def series_read_by(tasks: DataFrame, counts: DataFrame) -> DataFrame:
