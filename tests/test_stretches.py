@@ -66,3 +66,9 @@ def test_completeness_keeps_no_sum_under_a_key_of_its_own(run):
     rows, moved = run("task_completeness")
     assert rows.pick("observed_days", "missing_dates") == [(DAYS, [make.ago(DAYS + 1)])]
     assert max(moved) < POINTS / 4
+
+
+def test_low_count_flags_keep_no_sum_under_a_key_of_its_own(run):
+    rows, moved = run("low_case_count_flag")
+    assert rows.pick("last_week", "previous_week") == [(6 * FACILITIES, 7 * FACILITIES)]
+    assert max(moved) < POINTS / 4
