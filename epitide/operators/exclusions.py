@@ -13,7 +13,13 @@ from epitide.functions.csv_text import csv_records
 from epitide.functions.dates import iso_date
 from epitide.functions.labels import is_place
 from epitide.functions.numbers import sum_or_zero
-from epitide.operators.series import point_totals, visit_rows
+from epitide.operators.series import (
+    STRETCH_KEY,
+    points_of,
+    stretch_totals,
+    visit_rows,
+    with_stretch,
+)
 
 # The columns that an outlier file must have.
 OUTLIER_COLUMNS = ["reference_date", "report_date", "state", "disease"]
@@ -146,9 +152,12 @@ def reconcile_nation(counts: DataFrame, points: DataFrame) -> DataFrame:
     """Split each national point into visits of kept places, excluded places and no place."""
     day = ["report_date", "disease", "reference_date"]
     listed = points.withColumnRenamed("state", "geo_value").select(POINT_KEY).distinct()
-    totals = point_totals(visit_rows(counts))
-    marked = totals.join(listed.withColumn("listed", F.lit(True)), POINT_KEY, "left")
-    confirm, excluded = F.col("confirm"), is_place() & F.col("listed").isNotNull()
+    dates = F.collect_list("reference_date").alias("listed_dates")
+    by_stretch = with_stretch(listed).groupBy(STRETCH_KEY).agg(dates)
+    totals = stretch_totals(visit_rows(counts))
+    marked = points_of(totals.join(by_stretch, STRETCH_KEY, "left"), "listed_dates")
+    is_listed = F.expr("array_contains(listed_dates, reference_date) IS TRUE")
+    confirm, excluded = F.col("confirm"), is_place() & is_listed
     parts = marked.groupBy(day).agg(
         sum_or_zero(confirm).alias("national"),
         sum_or_zero(F.when(is_place() & ~excluded, confirm)).alias("kept_visits"),

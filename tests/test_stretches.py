@@ -72,3 +72,11 @@ def test_low_count_flags_keep_no_sum_under_a_key_of_its_own(run):
     rows, moved = run("low_case_count_flag")
     assert rows.pick("last_week", "previous_week") == [(6 * FACILITIES, 7 * FACILITIES)]
     assert max(moved) < POINTS / 4
+
+
+def test_reconciliation_joins_exclusions_to_whole_stretches(run, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, moved = run("national_reconciliation")
+    parts = rows.where(n_excluded_places=1).pick("reference_date", "excluded_visits", "kept_visits")
+    assert len(rows) == DAYS and parts == [(make.ago(2), FACILITIES, (PLACES - 1) * FACILITIES)]
+    assert max(moved) < POINTS / 4
