@@ -80,3 +80,9 @@ def test_reconciliation_joins_exclusions_to_whole_stretches(run, setting):
     parts = rows.where(n_excluded_places=1).pick("reference_date", "excluded_visits", "kept_visits")
     assert len(rows) == DAYS and parts == [(make.ago(2), FACILITIES, (PLACES - 1) * FACILITIES)]
     assert max(moved) < POINTS / 4
+
+
+def test_anomalies_move_single_days_only_once_they_are_summed(run):
+    rows, moved = run("reporting_anomaly_candidates")
+    assert rows.pick("geo_value", "confirm", "direction") == [("P0", 31 * FACILITIES, "spike")]
+    assert POINTS <= sum(moved) < POINTS + POINTS / 4
