@@ -47,7 +47,7 @@ def run_stored_configs(
         if named_inputs:
             return _on_named_files(out, tasks, points, load_named_files(tasks, data_dir))
         counts, pmfs = tables.facility_counts, tables.parameter_pmfs
-        return prepare_from_counts(tasks, counts, points, pmfs, active_only)
+        return prepare_from_counts(tasks, counts, points, pmfs, active_only, tables.count_splits)
 
     outcomes = _run(out, tables.files(config_dir), job_id, prepare, method)
     return outcomes.select("path", "outcome", *_TASK, *_FIGURES)
