@@ -8,6 +8,16 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def widest_shuffle(rows: DataFrame) -> int:
+    """The most partitions that Spark writes to directly, or the session's own number if higher.
+
+    To fill more than those, each writing task first gathers its rows in memory and sorts them.
+    """
+    settings = rows.sparkSession.conf
+    direct = settings.get("spark.shuffle.sort.bypassMergeThreshold", "200")
+    return max(int(direct), int(settings.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str | Column, pieces: int) -> DataFrame:
     """Hash rows into as many partitions as the work has `pieces`, and at least one for each core.
 

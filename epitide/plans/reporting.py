@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitide.domain import SERIES_KEY
 from epitide.operators import facilities, revisions
+from epitide.operators.partitioning import spread, widest_shuffle
 from epitide.operators.series import place_series
 from epitide.sources.tables import Tables
 
@@ -44,4 +46,7 @@ def revision_driving_facilities(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reporting_anomaly_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes and dips in each place's series, proposed for the anomaly review."""
-    return revisions.anomaly_candidates(place_series(Tables(spark, data_dir).facility_counts))
+    tables = Tables(spark, data_dir)
+    series = place_series(tables.facility_counts)
+    pieces = min(tables.count_splits, widest_shuffle(series))
+    return revisions.anomaly_candidates(spread(series, *SERIES_KEY, pieces=pieces))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitide import catalog
-from epitide.sources.tables import SPLIT_SETTING
+from epitide.sources.tables import SPLIT_SETTING, Tables
 from tests import builders as make
 from tests.results import Rows
 
@@ -62,3 +62,18 @@ def test_low_count_flags_of_a_larger_feed_are_shared_more_widely(fullest_partiti
 def test_chosen_series_of_a_larger_feed_are_shared_more_widely(fullest_partitions):
     small, large = fullest_partitions("exclusion_audit", n_applied=1, visits_removed=30)
     assert large < 2 * small
+
+
+def test_anomalies_of_a_larger_feed_are_shared_more_widely(fullest_partitions):
+    small, large = fullest_partitions("reporting_anomaly_candidates", baseline=1, score=29)
+    assert large < 2 * small
+
+
+@pytest.mark.parametrize("session_partitions, expected", [(8, 200), (300, 300)])
+def test_anomalies_of_a_huge_feed_keep_to_the_widest_shuffle(
+    spark, feeds, setting, monkeypatch, session_partitions, expected
+):
+    setting("spark.sql.shuffle.partitions", str(session_partitions))
+    monkeypatch.setattr(Tables, "count_splits", 5000)
+    query = catalog.QUERIES["reporting_anomaly_candidates"](spark, feeds[min(feeds)])
+    assert query.rdd.getNumPartitions() == expected
